@@ -27,6 +27,8 @@ RAW_TABLES = (
     "plan_catalog",
     "product_features",
     "utm_channels",
+    "supplier",
+    "part",
 )
 
 
