@@ -23,7 +23,7 @@ from tidemark.functions import (
     utc_date,
 )
 from tidemark.functions.time import _as_date
-from tidemark.operators.lookups import attach_channel, bounded_broadcast, plan_limits
+from tidemark.operators.lookups import attach_channel, prepared_plans
 
 C = F.col
 
@@ -150,7 +150,8 @@ def mrr_daily(changes: DataFrame, loaded_at: dt.datetime, opening: DataFrame | N
     running = F.sum(cents(C("net_mrr_change"))).over(w)
     base = changes
     if opening is not None:
-        base = base.join(bounded_broadcast(opening), "product", "left")
+        # One row per product: adaptive execution broadcasts it from its measured size.
+        base = base.join(opening, "product", "left")
         running = running + F.coalesce(C("opening_cents"), F.lit(0))
     with_total = base.withColumn("cumulative_mrr", from_cents(running))
     return with_total.select(
@@ -308,7 +309,7 @@ def dim_subscriptions(subs: DataFrame, plan_catalog: DataFrame, as_of: dt.date |
     Plans match on product, plan name and billing period (never on the plan
     id); off-catalogue plans get NULL limits.
     """
-    plans = bounded_broadcast(plan_limits(plan_catalog))
+    plans = prepared_plans(plan_catalog)
     joined = subs.join(
         plans,
         (subs["product"] == plans["plan_product"])

@@ -37,9 +37,34 @@ def channel_rules(utm_channels: DataFrame) -> DataFrame:
     return rules.groupBy("rule_source", "rule_medium").agg(F.min("channel").alias("rule_channel"))
 
 
+def prepared_channels(utm_channels: DataFrame) -> DataFrame:
+    """Channel rules ready to join: keyed, de-duplicated and broadcast when small."""
+    if "rule_source" in utm_channels.columns:
+        return utm_channels
+    return bounded_broadcast(channel_rules(utm_channels))
+
+
+def prepared_plans(plan_catalog: DataFrame) -> DataFrame:
+    """Plan limits ready to join: keyed, de-duplicated and broadcast when small."""
+    if "plan_product" in plan_catalog.columns:
+        return plan_catalog
+    return bounded_broadcast(plan_limits(plan_catalog))
+
+
+def prepared_features(product_features: DataFrame) -> DataFrame:
+    """Feature flags ready to join: keyed, de-duplicated and broadcast when small."""
+    if "flag_product" in product_features.columns:
+        return product_features
+    return bounded_broadcast(feature_flags(product_features))
+
+
 def attach_channel(df: DataFrame, utm_channels: DataFrame, name: str = "acquisition_channel") -> DataFrame:
-    """Add the channel of each row's ``utm_source`` and ``utm_medium``; ``other`` if none matches."""
-    rules = bounded_broadcast(channel_rules(utm_channels))
+    """Add the channel of each row's ``utm_source`` and ``utm_medium``; ``other`` if none matches.
+
+    ``utm_channels`` is the raw lookup or its ``prepared_channels`` form; a
+    model graph prepares it once so the size check runs once.
+    """
+    rules = prepared_channels(utm_channels)
     joined = df.join(
         rules,
         (F.coalesce(df["utm_source"], F.lit("")) == rules["rule_source"])

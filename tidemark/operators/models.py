@@ -69,7 +69,7 @@ def churn_propensity(features: DataFrame, statuses: DataFrame, seed: int = 7) ->
         .withColumn("label", (C("account_status") == F.lit("churned")).cast("double"))
         .withColumn("held_out", (C("user_id") % HOLDOUT_MODULUS) == 0)
     )
-    learner = GBTClassifier(featuresCol="features", labelCol="label", maxIter=40, maxDepth=4, seed=seed)
+    learner = GBTClassifier(featuresCol="features", labelCol="label", maxIter=20, maxDepth=4, seed=seed)
     model = Pipeline(stages=[*_feature_stages(NUMERIC), learner]).fit(data.filter(~C("held_out")))
     scored = model.transform(data).withColumn("churn_score", vector_to_array(C("probability"))[1])
     held = scored.filter(C("held_out"))
@@ -83,7 +83,7 @@ def revenue_model(features: DataFrame, seed: int = 7) -> tuple[DataFrame, float
     """Predict each customer's total revenue from the other features; return (predictions, held-out RMSE)."""
     numeric = tuple(c for c in NUMERIC if c not in REVENUE_TARGETS)
     data = _one_row_per_user(features).withColumn("held_out", (C("user_id") % HOLDOUT_MODULUS) == 0)
-    learner = GBTRegressor(featuresCol="features", labelCol="total_revenue", maxIter=40, maxDepth=4, seed=seed)
+    learner = GBTRegressor(featuresCol="features", labelCol="total_revenue", maxIter=20, maxDepth=4, seed=seed)
     model = Pipeline(stages=[*_feature_stages(numeric), learner]).fit(data.filter(~C("held_out")))
     predicted = model.transform(data)
     held = predicted.filter(C("held_out"))

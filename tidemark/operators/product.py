@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions import month_diff, month_start, round_half_away, surrogate_key, utc_date
-from tidemark.operators.lookups import bounded_broadcast, feature_flags
+from tidemark.operators.lookups import prepared_features
 
 C = F.col
 
@@ -81,7 +81,7 @@ def feature_adoption_report(adoption: DataFrame, users: DataFrame, product_featu
         round_half_away(F.avg("usage_count"), 1).alias("avg_usage_per_user"),
     )
     flagged = F.broadcast(product_user_counts(users))
-    flags = bounded_broadcast(feature_flags(product_features))
+    flags = prepared_features(product_features)
     joined = per_feature.join(flagged, per_feature["product"] == flagged["users_product"], "left").join(
         flags,
         (C("product") == flags["flag_product"]) & (C("feature_name") == flags["flag_feature_name"]),

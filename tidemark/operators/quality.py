@@ -88,10 +88,11 @@ def active_with_end(subs: DataFrame) -> DataFrame:
 
 
 def _union_all(frames: Sequence[DataFrame]) -> DataFrame:
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    """Union frames with identical column order, pairwise as a balanced tree (shallow plans analyse fast)."""
+    level = list(frames)
+    while len(level) > 1:
+        level = [level[i].union(level[i + 1]) if i + 1 < len(level) else level[i] for i in range(0, len(level), 2)]
+    return level[0]
 
 
 def unique_report(targets: Sequence[tuple[str, str, DataFrame]]) -> DataFrame:
@@ -326,6 +327,54 @@ def _row_level_failures(check: Check) -> Column:
     raise ValueError(check.kind)
 
 
+def _key_text(check: Check) -> Column:
+    """The checked key of one row as text; NULL where a uniqueness check ignores the row."""
+    if check.kind == "unique":
+        return C(check.columns[0]).cast("string")
+    # Composite keys group NULLs together, so every row has a key.
+    return F.to_json(F.struct(*[C(c) for c in check.columns]))
+
+
+def _repeated_keys(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """Repeated key values for several uniqueness checks of one relation in one shuffle.
+
+    Each row is fanned out once per check as (check number, key text); the
+    counts per (check, key) are combined map-side, so all checks share one
+    scan and one exchange.
+    """
+    fanned = df.select(
+        F.inline(
+            F.array(*[F.struct(F.lit(i).alias("check_no"), _key_text(c).alias("key")) for i, c in enumerate(checks)])
+        )
+    ).filter(C("key").isNotNull())
+    repeated = (
+        fanned.groupBy("check_no", "key")
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .filter(C("rows") > 1)
+        .agg(*[F.count_if(C("check_no") == i).alias(f"c{i}") for i in range(len(checks))])
+    )
+    return _stack(repeated, checks)
+
+
+def _stack(counts: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """One report row per check from a one-row frame of failure counts ``c0, c1, ...``."""
+    return counts.select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(c.relation).alias("table_name"),
+                        F.lit(c.check_name).alias("check_name"),
+                        F.lit(c.column_label).alias("column_name"),
+                        C(f"c{i}").cast("long").alias("failures"),
+                    )
+                    for i, c in enumerate(checks)
+                ]
+            )
+        )
+    )
+
+
 def run_checks(spark: SparkSession, checks: Sequence[Check], relations: Mapping[str, DataFrame]) -> DataFrame:
     """Grade every check: ``table_name, check_name, column_name, failures, status``.
 
@@ -343,47 +392,21 @@ def run_checks(spark: SparkSession, checks: Sequence[Check], relations: Mapping[
             continue
         by_relation.setdefault(check.relation, []).append(check)
 
-    def labelled(df: DataFrame, check: Check) -> DataFrame:
-        return df.select(
-            F.lit(check.relation).alias("table_name"),
-            F.lit(check.check_name).alias("check_name"),
-            F.lit(check.column_label).alias("column_name"),
-            C("failures").cast("long").alias("failures"),
-        )
-
     for relation, rel_checks in by_relation.items():
         df = relations[relation]
         row_level = [c for c in rel_checks if c.kind in ROW_LEVEL]
         if row_level:
             agg = df.agg(*[_row_level_failures(c).alias(f"c{i}") for i, c in enumerate(row_level)])
-            stacked = agg.select(
-                F.inline(
-                    F.array(
-                        *[
-                            F.struct(
-                                F.lit(c.relation).alias("table_name"),
-                                F.lit(c.check_name).alias("check_name"),
-                                F.lit(c.column_label).alias("column_name"),
-                                C(f"c{i}").cast("long").alias("failures"),
-                            )
-                            for i, c in enumerate(row_level)
-                        ]
-                    )
-                )
-            )
-            frames.append(stacked)
+            frames.append(_stack(agg, row_level))
+        grouped = [c for c in rel_checks if c.kind in ("unique", "unique_combination")]
+        if grouped:
+            frames.append(_repeated_keys(df, grouped))
         for check in rel_checks:
-            if check.kind == "unique":
-                n = duplicate_values(df, check.columns[0]).agg(F.count(F.lit(1)).alias("failures"))
-            elif check.kind == "unique_combination":
-                n = repeated_grain(df, check.columns).agg(F.count(F.lit(1)).alias("failures"))
-            elif check.kind == "relationship":
+            if check.kind == "relationship":
                 n = orphans(df, check.columns[0], relations[check.parent], check.parent_field).agg(
-                    F.count(F.lit(1)).alias("failures")
+                    F.count(F.lit(1)).alias("c0")
                 )
-            else:
-                continue
-            frames.append(labelled(n, check))
+                frames.append(_stack(n, [check]))
 
     report = _union_all(frames).withColumn("status", _status(C("failures"))) if frames else None
     if skipped:

@@ -15,7 +15,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.operators import analyses, finance, marketing, product, staging
+from tidemark.operators import analyses, finance, lookups, marketing, product, staging
+from tidemark.plans.store import write_table
 from tidemark.sources import Sources
 
 
@@ -81,17 +82,18 @@ class Models:
     def stg_identifies(self) -> DataFrame:
         return staging.stg_identifies(self.sources.identify_calls)
 
+    # Lookups are keyed, size-checked and broadcast once per model graph.
     @cached_property
     def plan_catalog(self) -> DataFrame:
-        return self.sources.plan_catalog
+        return lookups.prepared_plans(self.sources.plan_catalog)
 
     @cached_property
     def product_features(self) -> DataFrame:
-        return self.sources.product_features
+        return lookups.prepared_features(self.sources.product_features)
 
     @cached_property
     def utm_channels(self) -> DataFrame:
-        return self.sources.utm_channels
+        return lookups.prepared_channels(self.sources.utm_channels)
 
     # finance
     @cached_property
@@ -194,6 +196,36 @@ class Models:
         )
 
 
+    def materialize(self, names, folder: str, transform=None) -> dict[str, DataFrame]:
+        """Write the named relations below ``folder`` and use the stored copies from then on.
+
+        ``names`` must be in dependency order: each relation is computed from
+        the stored copies of those written before it, so no shuffle of an
+        upstream relation runs twice. ``transform(name, df)`` may adjust a
+        relation before it is written (for example, enforce its contract).
+        """
+        stored = {}
+        for name in names:
+            df = getattr(self, name)
+            if transform is not None:
+                df = transform(name, df)
+            stored[name] = write_table(df, f"{folder.rstrip('/')}/{name}")
+            self.__dict__[name] = stored[name]
+        return stored
+
+
+# Aggregated relations, in dependency order; each is worth storing once instead of recomputing.
+DERIVED = (
+    "subscription_events",
+    "daily_mrr_changes",
+    "revenue_attribution",
+    "user_engagement_daily",
+    "user_feature_usage",
+    "usage_cohorts",
+    "user_acquisition_channels",
+    "campaign_attribution",
+)
+
 # Marts a nightly build publishes, in dependency order.
 MARTS = (
     "dim_customers",

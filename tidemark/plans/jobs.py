@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tidemark.operators import history, identity, marketing, models, product, quality
 from tidemark.operators.quality import FreshnessPolicy, enforce_contract
 from tidemark.plans import contracts
-from tidemark.plans.build import MARTS, BuildParameters, Models, utc_session
+from tidemark.plans.build import DERIVED, MARTS, BuildParameters, Models, utc_session
 from tidemark.plans.mrr import build_mrr_daily
 from tidemark.plans.store import VersionedTable, new_workspace, write_table
 from tidemark.sources import Sources, read_source
@@ -543,7 +543,12 @@ def quality_relations(m: Models) -> dict[str, DataFrame]:
 
 
 def quality_suite(spark: SparkSession, root: str) -> DataFrame:
-    """All 108 declared checks graded in one report; CRM checks are skipped when CRM tables are absent."""
+    """All 108 declared checks graded in one report; CRM checks are skipped when CRM tables are absent.
+
+    The report is a single plan, so a relation that several checks read (the
+    engagement aggregate, the customer dimension, ...) is computed once: its
+    shuffles are planned once and reused by every check that needs them.
+    """
     m = _models(spark, root)
     return quality.run_checks(spark, quality.declared_checks(), quality_relations(m))
 
@@ -551,21 +556,22 @@ def quality_suite(spark: SparkSession, root: str) -> DataFrame:
 def full_build(spark: SparkSession, root: str, params: BuildParameters | None = None) -> DataFrame:
     """Nightly build: stage, publish every mart and both histories, then grade all checks.
 
-    Marts are written once and the checks read the stored tables, so no mart
-    is recomputed for its checks. Returns the check report.
+    Intermediates and marts are written once, in dependency order, each from
+    the stored copies of its inputs; marts are checked against their contracts
+    before they are written, and the checks read the stored tables. Returns the
+    check report, itself stored.
     """
     m = _models(spark, root, params)
     workspace = new_workspace(spark, "nightly")
-    stored: dict[str, DataFrame] = {}
-    for name in MARTS:
-        df = getattr(m, name)
-        if name in contracts.CONTRACTS:
-            df = enforce_contract(df, contracts.CONTRACTS[name], name)
-        stored[name] = write_table(df, f"{workspace}/marts/{name}")
+
+    def contracted(name: str, df: DataFrame) -> DataFrame:
+        return enforce_contract(df, contracts.CONTRACTS[name], name) if name in contracts.CONTRACTS else df
+
+    m.materialize(DERIVED, f"{workspace}/intermediate")
+    m.materialize(MARTS, f"{workspace}/marts", contracted)
     pricing = VersionedTable(spark, f"{workspace}/history/subscription_pricing_history")
     pricing.write(history.subscription_pricing_history(pricing.read(), m.sources.subscription_extracts))
     plans = VersionedTable(spark, f"{workspace}/history/user_plan_history")
     plans.write(history.user_plan_history(plans.read(), m.stg_users))
-    relations = quality_relations(m)
-    relations.update(stored)
-    return write_table(quality.run_checks(spark, quality.declared_checks(), relations), f"{workspace}/check_report")
+    report = quality.run_checks(spark, quality.declared_checks(), quality_relations(m))
+    return write_table(report, f"{workspace}/check_report")

@@ -10,7 +10,7 @@ columns a query uses and pushes its filters into the scan.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,15 +80,19 @@ def read_source(spark: SparkSession, root: str, table: str, schema: T.StructType
 class Sources:
     """Lazy access to the raw tables under one source folder.
 
-    Each attribute read returns a fresh schema-checked DataFrame; nothing is
-    cached, so Catalyst sees one plan per query and prunes every scan.
+    Each table is listed and schema-checked once; later reads return the same
+    DataFrame, so every use shares one scan node. No rows are cached: Catalyst
+    still prunes each query's scan to the columns and row groups it needs.
     """
 
     spark: SparkSession
     root: str
+    _frames: dict = field(default_factory=dict, repr=False)
 
     def table(self, name: str) -> DataFrame:
-        return read_source(self.spark, self.root, name)
+        if name not in self._frames:
+            self._frames[name] = read_source(self.spark, self.root, name)
+        return self._frames[name]
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in SOURCES:
