@@ -206,21 +206,22 @@ def fct_events(usage: DataFrame, tracks: DataFrame) -> DataFrame:
 def daily_active_users(usage: DataFrame) -> DataFrame:
     """Distinct users with usage per UTC day and product, plus one all-products row per day.
 
-    The (day, product, user) triples are de-duplicated once (map-side first);
-    both counts are taken from that much smaller relation.
+    One scan: each event is fanned out to its product and to the all-products
+    group, the (day, group, user) triples are de-duplicated (map-side first,
+    so a hot user collapses inside each task) and counted per (day, group).
     """
-    triples = usage.select(
-        utc_date(C("event_timestamp")).alias("activity_date"), "product", "user_id"
-    ).distinct()
-    per_product = triples.groupBy("activity_date", "product").agg(F.count("user_id").alias("active_users"))
-    per_day = (
-        triples.select("activity_date", "user_id")
-        .distinct()
-        .groupBy("activity_date")
-        .agg(F.count("user_id").alias("active_users"))
-        .select("activity_date", F.lit(None).cast("string").alias("product"), "active_users")
+    everyone = "\u0000all"
+    fanned = usage.select(
+        utc_date(C("event_timestamp")).alias("activity_date"),
+        "user_id",
+        F.explode(F.array(C("product"), F.lit(everyone))).alias("_group"),
+    )
+    counts = fanned.distinct().groupBy("activity_date", "_group").agg(F.count("user_id").alias("active_users"))
+    return counts.select(
+        "activity_date",
+        F.when(C("_group") == F.lit(everyone), F.lit(None).cast("string")).otherwise(C("_group")).alias("product"),
+        "active_users",
     )
-    return per_product.unionByName(per_day)
 
 
 def approx_daily_active_users(usage: DataFrame, lg_config_k: int = 14) -> DataFrame:
