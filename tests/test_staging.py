@@ -6,8 +6,7 @@ import datetime as dt
 
 import pytest
 from conftest import frame
-from pyspark.errors import PySparkException
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql import types as T
 
 from tidemark.operators import staging
 from tidemark.sources import SchemaDriftError, conform, schemas
@@ -85,5 +84,31 @@ def test_crm_accounts_drop_null_and_true_deleted_flags(spark):
 def test_conform_reports_missing_and_mistyped_columns(spark):
     df = spark.createDataFrame([(1, "x")], "id string, extra string")
     with pytest.raises(SchemaDriftError) as err:
-        conform(df, schemas.UTM_CHANNELS.add("id", "long"), "t")
+        declared = T.StructType([*schemas.UTM_CHANNELS.fields, T.StructField("id", T.LongType())])
+        conform(df, declared, "t")
     assert "missing column utm_source" in str(err.value) and "column id is string" in str(err.value)
+
+
+def test_seed_csv_reads_blank_keys_as_null(spark, tmp_path):
+    from tidemark.sources import load_seed
+
+    path = tmp_path / "utm_channels.csv"
+    # A made-up lookup in the seed file format.
+    path.write_text("utm_source,utm_medium,channel\ngoogle,cpc,paid_search\ndirect,,direct\n")
+    rows = load_seed(spark, str(path), schemas.UTM_CHANNELS).collect()
+    assert [tuple(r) for r in rows] == [("google", "cpc", "paid_search"), ("direct", None, "direct")]
+
+
+def test_publish_namespaces_and_views(spark):
+    from tidemark.plans.store import new_workspace, publish_table, publish_view, schema_name
+
+    assert schema_name("marts", "prod", "analytics") == "analytics_marts"
+    assert schema_name("marts", "dev", "analytics") == "marts"
+    assert schema_name(None, "prod", "analytics") == "analytics"
+    df = spark.createDataFrame([(1,)], "x long")
+    root = new_workspace(spark, "publish")
+    publish_table(df, root, "t", layer="marts", env="prod")
+    stored = publish_table(df.union(df), root, "t", layer="marts", env="prod")
+    assert stored.count() == 2
+    publish_view(stored, "published_t")
+    assert spark.sql("SELECT count(*) FROM published_t").first()[0] == 2

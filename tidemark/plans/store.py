@@ -97,3 +97,28 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to a new folder and return it read back (cuts the lineage)."""
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def schema_name(layer: str | None, env: str | None, default: str) -> str:
+    """Namespace of a published table: ``<default>_<layer>`` in prod, ``<layer>`` elsewhere, ``<default>`` without a layer."""
+    if not layer:
+        return default
+    return f"{default}_{layer}" if env == "prod" else layer
+
+
+def publish_table(
+    df: DataFrame, root: str, name: str, layer: str | None = None, env: str | None = None, default: str = "analytics"
+) -> DataFrame:
+    """Replace table ``name`` in its namespace below ``root`` with ``df`` and return it as stored.
+
+    The table is a ``VersionedTable``: the new content becomes visible only once
+    it is completely written, and readers of the previous version are unaffected.
+    """
+    table = VersionedTable(df.sparkSession, f"{root.rstrip('/')}/{schema_name(layer, env, default)}/{name}")
+    return table.write(df)
+
+
+def publish_view(df: DataFrame, name: str) -> DataFrame:
+    """Expose a relation to SQL under ``name`` without storing it."""
+    df.createOrReplaceTempView(name)
+    return df

@@ -4,10 +4,20 @@ from tidemark.sources.reader import (
     SchemaDriftError,
     Sources,
     conform,
+    load_seed,
     read_source,
     schema_problems,
     source_path,
 )
 from tidemark.sources import schemas
 
-__all__ = ["SchemaDriftError", "Sources", "conform", "read_source", "schema_problems", "source_path", "schemas"]
+__all__ = [
+    "SchemaDriftError",
+    "Sources",
+    "conform",
+    "load_seed",
+    "read_source",
+    "schema_problems",
+    "source_path",
+    "schemas",
+]

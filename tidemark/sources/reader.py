@@ -76,6 +76,14 @@ def read_source(spark: SparkSession, root: str, table: str, schema: T.StructType
     return conform(raw, declared, table)
 
 
+def load_seed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a small lookup kept as CSV with a header row, typed by ``schema``.
+
+    Empty fields read as NULL, which the lookups use for "absent" keys.
+    """
+    return spark.read.csv(path, schema=schema, header=True, enforceSchema=False, mode="FAILFAST")
+
+
 @dataclass
 class Sources:
     """Lazy access to the raw tables under one source folder.
