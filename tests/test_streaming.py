@@ -35,6 +35,8 @@ def test_engagement_and_active_users_survive_restart(spark):
         job(spark, f"{landing}/*", out, ck, max_files=1).awaitTermination()
         job(spark, f"{landing}/*", out, ck, max_files=1).awaitTermination()  # nothing new: no change
 
+    jobs.snapshot_changes(spark, f"{work}/eng", jobs.ENGAGEMENT_KEY)
+    jobs.snapshot_changes(spark, f"{work}/eng", jobs.ENGAGEMENT_KEY)
     all_events = staging.stg_usage_events(batches[0].unionByName(batches[1]).unionByName(batches[2]))
     want = sorted(map(tuple, product.user_engagement_daily(all_events).collect()), key=str)
     got = jobs.read_latest(spark, f"{work}/eng", jobs.ENGAGEMENT_KEY).select(

@@ -22,7 +22,7 @@ from tidemark.operators.quality import FreshnessPolicy, enforce_contract
 from tidemark.plans import contracts
 from tidemark.plans.build import DERIVED, MARTS, BuildParameters, Models, utc_session
 from tidemark.plans.mrr import build_mrr_daily
-from tidemark.plans.store import VersionedTable, new_workspace, write_table
+from tidemark.plans.store import HistoryTable, VersionedTable, new_workspace, write_table
 from tidemark.sources import Sources, read_source
 from tidemark.sources.schemas import SOURCES, TIME_TEXT_COLUMNS
 
@@ -319,16 +319,16 @@ def ltv_model(spark: SparkSession, root: str) -> DataFrame:
 def subscription_pricing_history(spark: SparkSession, root: str, table_root: str | None = None) -> DataFrame:
     """Merge all captured subscription rows into the stored pricing history and store it."""
     utc_session(spark)
-    table = VersionedTable(spark, table_root or f"{new_workspace(spark, 'history')}/subscription_pricing_history")
-    merged = history.subscription_pricing_history(table.read(), Sources(spark, root).subscription_extracts)
-    return table.write(merged)
+    table = HistoryTable(spark, table_root or f"{new_workspace(spark, 'history')}/subscription_pricing_history")
+    merged = history.subscription_pricing_history(table.read_open(), Sources(spark, root).subscription_extracts)
+    return table.write_merged(merged)
 
 
 def user_plan_history(spark: SparkSession, root: str, table_root: str | None = None) -> DataFrame:
     """Take a snapshot of the staged users into the stored plan history and store it."""
     m = _models(spark, root)
-    table = VersionedTable(spark, table_root or f"{new_workspace(spark, 'history')}/user_plan_history")
-    return table.write(history.user_plan_history(table.read(), m.stg_users))
+    table = HistoryTable(spark, table_root or f"{new_workspace(spark, 'history')}/user_plan_history")
+    return table.write_merged(history.user_plan_history(table.read_open(), m.stg_users))
 
 
 def subscription_movements(spark: SparkSession, root: str) -> DataFrame:
@@ -569,9 +569,7 @@ def full_build(spark: SparkSession, root: str, params: BuildParameters | None =
 
     m.materialize(DERIVED, f"{workspace}/intermediate")
     m.materialize(MARTS, f"{workspace}/marts", contracted)
-    pricing = VersionedTable(spark, f"{workspace}/history/subscription_pricing_history")
-    pricing.write(history.subscription_pricing_history(pricing.read(), m.sources.subscription_extracts))
-    plans = VersionedTable(spark, f"{workspace}/history/user_plan_history")
-    plans.write(history.user_plan_history(plans.read(), m.stg_users))
+    subscription_pricing_history(spark, root, f"{workspace}/history/subscription_pricing_history")
+    user_plan_history(spark, root, f"{workspace}/history/user_plan_history")
     report = quality.run_checks(spark, quality.declared_checks(), quality_relations(m))
     return write_table(report, f"{workspace}/check_report")

@@ -21,6 +21,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 VERSION_PATTERN = re.compile(r"^v(\d{6})$")
+CLOSED_PART_PATTERN = re.compile(r"^from_v(\d{6})_[0-9a-f]+$")
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -43,6 +44,7 @@ def new_workspace(spark: SparkSession, purpose: str) -> str:
 
 
 def _fs(spark: SparkSession, path: str):
+    """Hadoop file system and path object for ``path`` (any scheme the cluster supports)."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
@@ -122,3 +124,61 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Expose a relation to SQL under ``name`` without storing it."""
     df.createOrReplaceTempView(name)
     return df
+
+
+class HistoryTable:
+    """A type-2 history stored as append-only closed versions plus the current open versions.
+
+    Closed versions never change, so a merge rewrites only the open versions
+    (one row per key) and appends the versions it closes as a new part; its
+    cost follows the open set and the batch, not the whole history.
+
+    Layout below ``root``: ``open/`` is a ``VersionedTable``; ``closed/`` holds
+    parts named ``from_v<n>_<id>``, each written before open version ``n + 1``
+    and counted only once that version is committed. A merge retried after a
+    failure recomputes the same part; one committed part per ``n`` is read.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.open = VersionedTable(spark, f"{self.root}/open")
+
+    def _closed_parts(self, below: int) -> list[str]:
+        fs, p = _fs(self.spark, f"{self.root}/closed")
+        if not fs.exists(p):
+            return []
+        chosen: dict[int, str] = {}
+        for status in sorted(fs.listStatus(p), key=lambda s: s.getPath().getName()):
+            m = CLOSED_PART_PATTERN.match(status.getPath().getName())
+            if not m or not fs.exists(status.getPath().suffix("/_SUCCESS")):
+                continue
+            n = int(m.group(1))
+            if n < below and n not in chosen:
+                chosen[n] = status.getPath().toString()
+        return [chosen[n] for n in sorted(chosen)]
+
+    def read_open(self) -> DataFrame | None:
+        return self.open.read()
+
+    def read(self) -> DataFrame | None:
+        """The whole history: committed closed parts and the current open versions."""
+        versions = self.open.versions()
+        if not versions:
+            return None
+        current = self.open.read()
+        parts = self._closed_parts(below=versions[-1])
+        if not parts:
+            return current
+        closed = self.spark.read.parquet(*parts).select(*current.columns)
+        return closed.unionByName(current)
+
+    def write_merged(self, merged: DataFrame) -> DataFrame:
+        """Store the result of merging a batch into the open versions; return the whole history."""
+        versions = self.open.versions()
+        n = versions[-1] if versions else 0
+        merged.filter(merged["valid_to"].isNotNull()).write.mode("errorifexists").parquet(
+            f"{self.root}/closed/from_v{n:06d}_{uuid.uuid4().hex[:12]}"
+        )
+        self.open.write(merged.filter(merged["valid_to"].isNull()))
+        return self.read()

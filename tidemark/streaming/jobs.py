@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions import utc_date
 from tidemark.operators import history, staging
-from tidemark.plans.store import VersionedTable
+from tidemark.plans.store import HistoryTable, _fs
 from tidemark.sources.schemas import SUBSCRIPTION_EXTRACTS, TRACK_EVENTS, USAGE_EVENTS
 
 C = F.col
@@ -97,14 +97,49 @@ def _write_changes(table: str):
     return write
 
 
+def _committed_ids(spark: SparkSession, table: str, prefix: str) -> list[int]:
+    fs, p = _fs(spark, table)
+    if not fs.exists(p):
+        return []
+    out = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if name.startswith(prefix) and fs.exists(status.getPath().suffix("/_SUCCESS")):
+            out.append(int(name[len(prefix):]))
+    return sorted(out)
+
+
 def read_latest(spark: SparkSession, table: str, key: Sequence[str]) -> DataFrame:
-    """Current content of a changes table: the row of the newest batch per key."""
+    """Current content of a changes table: the row of the newest batch per key.
+
+    Reads the newest snapshot (see ``snapshot_changes``) and only the batches
+    written after it; older batch folders are pruned by their path.
+    """
+    snapshots = _committed_ids(spark, table, "snapshot=")
     changes = spark.read.option("basePath", table).parquet(f"{table}/batch=*")
+    if snapshots:
+        changes = changes.filter(C("batch") > snapshots[-1]).drop("batch").unionByName(
+            spark.read.parquet(f"{table}/snapshot={snapshots[-1]:012d}")
+        )
     value_cols = [c for c in changes.columns if c not in (*key, "_batch", "batch")]
     latest = changes.groupBy(*key).agg(F.max_by(F.struct(*value_cols), C("_batch")).alias("v"))
     return latest.select(*key, *[C(f"v.{c}").alias(c) for c in value_cols])
 
 
+def snapshot_changes(spark: SparkSession, table: str, key: Sequence[str]) -> None:
+    """Fold all batches written so far into one snapshot folder, so reads stay short.
+
+    The snapshot is named by the last batch it contains; taking it twice
+    writes nothing new. Batch folders are kept.
+    """
+    batches = _committed_ids(spark, table, "batch=")
+    if not batches or batches[-1] in _committed_ids(spark, table, "snapshot="):
+        return
+    last = batches[-1]
+    current = read_latest(spark, table, key).withColumn("_batch", F.lit(last).cast("long"))
+    current.write.mode("errorifexists").parquet(f"{table}/snapshot={last:012d}")
+
+
 def engagement_daily(
     spark: SparkSession,
     landing: str,
@@ -183,12 +218,12 @@ def merge_history(
 ) -> StreamingQuery:
     """Merge each batch of captured subscription rows into the stored pricing history."""
     extracts = _file_stream(spark, landing, SUBSCRIPTION_EXTRACTS, max_files)
-    table = VersionedTable(spark, table_root)
+    table = HistoryTable(spark, table_root)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        table.write(history.subscription_pricing_history(table.read(), batch))
+        table.write_merged(history.subscription_pricing_history(table.read_open(), batch))
 
     writer = extracts.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
     return _run(writer, available_now)
