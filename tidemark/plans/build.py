@@ -10,6 +10,7 @@ in executor memory unless a job asks for it.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -196,25 +197,32 @@ class Models:
         )
 
 
-    def materialize(self, names, folder: str, transform=None) -> dict[str, DataFrame]:
-        """Write the named relations below ``folder`` and use the stored copies from then on.
+    def materialize(self, levels, folder_of, transform=None, threads: int = 4) -> dict[str, DataFrame]:
+        """Write relations level by level and use the stored copies from then on.
 
-        ``names`` must be in dependency order: each relation is computed from
-        the stored copies of those written before it, so no shuffle of an
-        upstream relation runs twice. ``transform(name, df)`` may adjust a
-        relation before it is written (for example, enforce its contract).
+        ``levels`` is a sequence of groups of relation names; a relation may
+        depend only on relations of earlier levels, so each is computed from
+        the stored copies of its inputs and no upstream shuffle runs twice. The
+        relations of one level are written concurrently as separate Spark jobs.
+        ``folder_of(name)`` gives the target folder and ``transform(name, df)``
+        may adjust a relation before it is written (for example, enforce its
+        contract).
         """
-        stored = {}
-        for name in names:
-            df = getattr(self, name)
-            if transform is not None:
-                df = transform(name, df)
-            stored[name] = write_table(df, f"{folder.rstrip('/')}/{name}")
-            self.__dict__[name] = stored[name]
+        stored: dict[str, DataFrame] = {}
+        with ThreadPoolExecutor(max_workers=threads) as pool:
+            for level in levels:
+                plans = {}
+                for name in level:
+                    df = getattr(self, name)
+                    plans[name] = transform(name, df) if transform is not None else df
+                futures = {name: pool.submit(write_table, df, folder_of(name)) for name, df in plans.items()}
+                for name, future in futures.items():
+                    stored[name] = future.result()
+                    self.__dict__[name] = stored[name]
         return stored
 
 
-# Aggregated relations, in dependency order; each is worth storing once instead of recomputing.
+# Aggregated relations worth storing once instead of recomputing.
 DERIVED = (
     "subscription_events",
     "daily_mrr_changes",
@@ -241,3 +249,30 @@ MARTS = (
     "fct_customer_acquisition",
     "rpt_marketing_roi",
 )
+
+# Intermediates and marts grouped so that each depends only on earlier groups.
+BUILD_LEVELS = (
+    (
+        "subscription_events",
+        "user_engagement_daily",
+        "user_feature_usage",
+        "user_acquisition_channels",
+        "revenue_attribution",
+        "dim_customers",
+        "dim_subscriptions",
+        "fct_revenue",
+        "fct_events",
+        "dim_campaigns",
+    ),
+    (
+        "daily_mrr_changes",
+        "fct_subscription_events",
+        "usage_cohorts",
+        "fct_user_engagement_daily",
+        "dim_users",
+        "rpt_feature_adoption",
+        "campaign_attribution",
+        "fct_customer_acquisition",
+    ),
+    ("fct_mrr_daily", "rpt_marketing_roi"),
+)

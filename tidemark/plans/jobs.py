@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tidemark.operators import history, identity, marketing, models, product, quality
 from tidemark.operators.quality import FreshnessPolicy, enforce_contract
 from tidemark.plans import contracts
-from tidemark.plans.build import DERIVED, MARTS, BuildParameters, Models, utc_session
+from tidemark.plans.build import BUILD_LEVELS, MARTS, BuildParameters, Models, utc_session
 from tidemark.plans.mrr import build_mrr_daily
 from tidemark.plans.store import HistoryTable, VersionedTable, new_workspace, write_table
 from tidemark.sources import Sources, read_source
@@ -567,8 +567,11 @@ def full_build(spark: SparkSession, root: str, params: BuildParameters | None =
     def contracted(name: str, df: DataFrame) -> DataFrame:
         return enforce_contract(df, contracts.CONTRACTS[name], name) if name in contracts.CONTRACTS else df
 
-    m.materialize(DERIVED, f"{workspace}/intermediate")
-    m.materialize(MARTS, f"{workspace}/marts", contracted)
+    m.materialize(
+        BUILD_LEVELS,
+        lambda name: f"{workspace}/{'marts' if name in MARTS else 'intermediate'}/{name}",
+        contracted,
+    )
     subscription_pricing_history(spark, root, f"{workspace}/history/subscription_pricing_history")
     user_plan_history(spark, root, f"{workspace}/history/user_plan_history")
     report = quality.run_checks(spark, quality.declared_checks(), quality_relations(m))
