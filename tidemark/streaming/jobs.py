@@ -9,8 +9,8 @@ where it left off and every file is processed exactly once.
 * ``engagement_daily`` and ``active_users_daily`` keep running aggregates in
   the state store with no watermark, so an event is applied to its own day
   however late it lands. Each micro-batch's changed rows are written to a
-  folder named by batch id (rewritten whole if the batch is replayed), and
-  ``read_latest`` returns the newest row per key.
+  new folder under its batch id (a replayed batch adds an identical
+  attempt), and ``read_latest`` returns the newest row per key.
 * ``merge_history`` applies each batch of captured subscription rows to the
   stored type-2 history with ``scd2_merge``; replaying a batch changes
   nothing.
@@ -18,6 +18,7 @@ where it left off and every file is processed exactly once.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -89,22 +90,30 @@ def land_tracks(
 
 
 def _write_changes(table: str):
+    # A batch replayed after a restart is written again as another attempt with the same rows; nothing is replaced.
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
-            f"{table}/batch={batch_id:012d}"
+        batch.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("errorifexists").parquet(
+            f"{table}/batch={batch_id:012d}/attempt={uuid.uuid4().hex[:12]}"
         )
 
     return write
 
 
 def _committed_ids(spark: SparkSession, table: str, prefix: str) -> list[int]:
+    """Ids of ``<prefix><id>`` folders holding a committed write (directly or in an attempt folder)."""
     fs, p = _fs(spark, table)
     if not fs.exists(p):
         return []
     out = []
     for status in fs.listStatus(p):
         name = status.getPath().getName()
-        if name.startswith(prefix) and fs.exists(status.getPath().suffix("/_SUCCESS")):
+        if not name.startswith(prefix):
+            continue
+        folder = status.getPath()
+        committed = fs.exists(folder.suffix("/_SUCCESS")) or any(
+            fs.exists(child.getPath().suffix("/_SUCCESS")) for child in fs.listStatus(folder) if child.isDirectory()
+        )
+        if committed:
             out.append(int(name[len(prefix):]))
     return sorted(out)
 
@@ -116,11 +125,12 @@ def read_latest(spark: SparkSession, table: str, key: Sequence[str]) -> DataFram
     written after it; older batch folders are pruned by their path.
     """
     snapshots = _committed_ids(spark, table, "snapshot=")
-    changes = spark.read.option("basePath", table).parquet(f"{table}/batch=*")
+    changes = spark.read.option("basePath", table).parquet(f"{table}/batch=*/attempt=*").drop("attempt")
     if snapshots:
         changes = changes.filter(C("batch") > snapshots[-1]).drop("batch").unionByName(
             spark.read.parquet(f"{table}/snapshot={snapshots[-1]:012d}")
         )
+    # Attempts of one batch hold the same rows, so picking any row of the newest batch is exact.
     value_cols = [c for c in changes.columns if c not in (*key, "_batch", "batch")]
     latest = changes.groupBy(*key).agg(F.max_by(F.struct(*value_cols), C("_batch")).alias("v"))
     return latest.select(*key, *[C(f"v.{c}").alias(c) for c in value_cols])
