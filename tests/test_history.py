@@ -87,3 +87,33 @@ def test_movements_and_as_of(spark):
     at = history.subscriptions_as_of(h, dt.datetime(2024, 1, 6, tzinfo=dt.timezone.utc)).collect()
     assert [(r.subscription_id, r.monthly_amount) for r in at] == [(1, 20.0)]
     assert history.subscriptions_as_of(h, dt.datetime(2023, 12, 31)).count() == 0
+
+
+def test_history_mrr_running_total_equals_paying_versions(spark):
+    # Made-up captured versions: a start, an upgrade, a product switch, a cancel and a return.
+    rows = [
+        _extract(1, "2024-01-01T10:00:00", 1, amount=1000),
+        _extract(1, "2024-01-03T10:00:00", 2, amount=2000),
+        _extract(1, "2024-01-03T18:00:00", 3, amount=1500),
+        _extract(1, "2024-01-05T00:00:00", 4, amount=1500, status="canceled"),
+        _extract(1, "2024-01-07T00:00:00", 5, amount=1200, status="active"),
+        _extract(2, "2024-01-02T00:00:00", 1, amount=500, status="trial"),
+        {**_extract(2, "2024-01-04T00:00:00", 2, amount=700), "product": "teamchat"},
+    ]
+    h = history.subscription_pricing_history(None, frame(spark, schemas.SUBSCRIPTION_EXTRACTS, rows))
+    daily = history.mrr_history_daily(history.mrr_ledger(h), "2024-01-01", "2024-01-09")
+    got = {(r.date_day.day, r.product): r.cumulative_mrr for r in daily.collect()}
+    versions = h.collect()
+    for day in range(1, 9):
+        end = dt.datetime(2024, 1, day, 23, 59, 59)
+        want = {}
+        for sub in {v.subscription_id for v in versions}:
+            open_now = [v for v in versions if v.subscription_id == sub and v.valid_from <= end and (v.valid_to is None or v.valid_to > end)]
+            for v in open_now:
+                paying = v.subscription_status in ("active", "trial", "past_due")
+                want[v.product] = want.get(v.product, 0) + (round(v.monthly_amount * 100) if paying else 0)
+        for product in ("cloudsync", "teamchat"):
+            assert got[(day, product)] == want.get(product, 0) / 100, (day, product)
+    kinds = sorted((r.date_day.day, r.product, r.expansion_mrr, r.contraction_mrr, r.reactivation_mrr) for r in daily.collect()
+                   if r.expansion_mrr or r.contraction_mrr or r.reactivation_mrr)
+    assert kinds == [(3, "cloudsync", 10.0, -5.0, 0.0), (7, "cloudsync", 0.0, 0.0, 12.0)]

@@ -15,6 +15,7 @@ versions; closed versions pass through untouched.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -30,6 +31,7 @@ from tidemark.functions import (
     surrogate_key,
     timestamp_literal,
 )
+from tidemark.functions.time import _as_date
 
 C = F.col
 
@@ -193,3 +195,110 @@ def subscriptions_as_of(history: DataFrame, at) -> DataFrame:
         "monthly_amount",
         "subscription_status",
     )
+
+
+def mrr_ledger(history: DataFrame) -> DataFrame:
+    """Signed MRR movements between consecutive versions of each subscription.
+
+    A version contributes its monthly amount while its status is active, trial
+    or past-due, and nothing otherwise. At each version start the change in
+    contribution is a movement: ``new`` for a first paying version,
+    ``reactivate`` when a subscription that contributed nothing pays again,
+    ``churn`` when it stops paying, ``upgrade`` or ``downgrade`` for a higher or
+    lower amount. A change of product is a churn from the old product and a
+    new subscription of the new one. Output: ``subscription_id``,
+    ``event_date``, ``product``, ``event_type``, ``change_cents``.
+    """
+    w = Window.partitionBy("subscription_id").orderBy("event_date")
+    paying = C("subscription_status").isin(*ACTIVE_STATUSES)
+    versions = history.select(
+        "subscription_id",
+        C("valid_from").alias("event_date"),
+        "product",
+        F.when(paying, cents(C("monthly_amount"))).otherwise(F.lit(0)).alias("contrib"),
+    )
+    paired = versions.select(
+        "*",
+        F.lag("contrib").over(w).alias("prev_contrib"),
+        F.lag("product").over(w).alias("prev_product"),
+    )
+    same = C("prev_product").isNull() | (C("prev_product") == C("product"))
+    delta = C("contrib") - F.coalesce(C("prev_contrib"), F.lit(0))
+    kind = (
+        F.when(C("prev_contrib").isNull(), F.lit("new"))
+        .when((C("prev_contrib") == 0) & (C("contrib") > 0), F.lit("reactivate"))
+        .when((C("prev_contrib") > 0) & (C("contrib") == 0), F.lit("churn"))
+        .when(delta > 0, F.lit("upgrade"))
+        .otherwise(F.lit("downgrade"))
+    )
+
+    def move(product, event_type, change, keep):
+        return F.struct(
+            product.alias("product"),
+            event_type.alias("event_type"),
+            change.alias("change_cents"),
+            keep.alias("keep"),
+        )
+
+    moves = paired.select(
+        "subscription_id",
+        "event_date",
+        F.inline(
+            F.array(
+                move(C("product"), kind, delta, same),
+                move(C("prev_product"), F.lit("churn"), -C("prev_contrib"), ~same),
+                move(C("product"), F.lit("new"), C("contrib"), ~same),
+            )
+        ),
+    )
+    return moves.filter(C("keep") & (C("change_cents") != 0)).drop("keep")
+
+
+def mrr_history_daily(ledger: DataFrame, start_date, as_of) -> DataFrame:
+    """Daily MRR per product from the ledger, gap-free, with a true running total.
+
+    Movements before ``start_date`` form each product's opening balance, so
+    ``cumulative_mrr`` is the MRR of the subscriptions paying at the end of
+    each day. ``new_mrr`` counts first paying versions and product switches,
+    ``reactivation_mrr`` returns from a non-paying status.
+    """
+    s, e = _as_date(start_date), _as_date(as_of)
+    day = F.to_date(C("event_date"))
+    kind = C("event_type")
+
+    def bucket(name: str):
+        return F.sum(F.when(kind == F.lit(name), C("change_cents")).otherwise(F.lit(0)))
+
+    opening = ledger.filter(day < F.lit(s)).groupBy("product").agg(F.sum("change_cents").alias("opening_cents"))
+    per_day = (
+        ledger.filter((day >= F.lit(s)) & (day < F.lit(e)))
+        .groupBy(day.alias("date_day"), "product")
+        .agg(
+            bucket("new").alias("new_c"),
+            bucket("reactivate").alias("reactivation_c"),
+            bucket("upgrade").alias("expansion_c"),
+            bucket("downgrade").alias("contraction_c"),
+            bucket("churn").alias("churned_c"),
+            F.sum("change_cents").alias("net_c"),
+            F.count(F.lit(1)).alias("event_count"),
+        )
+    )
+    products = ledger.select("product").distinct()
+    if s >= e:
+        grid = products.select(F.lit(s).alias("date_day"), "product").limit(0)
+    else:
+        grid = products.select(F.explode(F.sequence(F.lit(s), F.lit(e - dt.timedelta(days=1)))).alias("date_day"), "product")
+    joined = grid.join(per_day, ["date_day", "product"], "left").join(opening, "product", "left")
+    running = Window.partitionBy("product").orderBy("date_day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    net = F.coalesce(C("net_c"), F.lit(0))
+    return joined.select(
+        "date_day",
+        "product",
+        *[
+            from_cents(F.coalesce(C(f"{c}_c"), F.lit(0))).alias(f"{c}_mrr")
+            for c in ("new", "reactivation", "expansion", "contraction", "churned")
+        ],
+        from_cents(net).alias("net_mrr_change"),
+        F.coalesce(C("event_count"), F.lit(0)).cast("long").alias("event_count"),
+        from_cents(F.coalesce(C("opening_cents"), F.lit(0)) + F.sum(net).over(running)).alias("cumulative_mrr"),
+    )

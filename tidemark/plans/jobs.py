@@ -335,6 +335,13 @@ def subscription_movements(spark: SparkSession, root: str) -> DataFrame:
     return history.subscription_movements(subscription_pricing_history(spark, root))
 
 
+def mrr_history_daily(spark: SparkSession, root: str, params: BuildParameters | None = None) -> DataFrame:
+    """Daily MRR per product from the pricing history, with expansion and contraction filled."""
+    p = params or BuildParameters()
+    ledger = history.mrr_ledger(subscription_pricing_history(spark, root))
+    return history.mrr_history_daily(ledger, p.start_date, p.as_of)
+
+
 def subscriptions_as_of(
     spark: SparkSession, root: str, at: dt.datetime = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
 ) -> DataFrame:
