@@ -35,12 +35,11 @@ def test_engagement_and_active_users_survive_restart(spark):
         job(spark, f"{landing}/*", out, ck, max_files=1).awaitTermination()
         job(spark, f"{landing}/*", out, ck, max_files=1).awaitTermination()  # nothing new: no change
 
-    jobs.snapshot_changes(spark, f"{work}/eng", jobs.ENGAGEMENT_KEY)
-    jobs.snapshot_changes(spark, f"{work}/eng", jobs.ENGAGEMENT_KEY)
+    jobs.snapshot_changes(spark, f"{work}/eng/totals", jobs.ENGAGEMENT_KEY)
+    jobs.snapshot_changes(spark, f"{work}/eng/totals", jobs.ENGAGEMENT_KEY)
     all_events = staging.stg_usage_events(batches[0].unionByName(batches[1]).unionByName(batches[2]))
     want = sorted(map(tuple, product.user_engagement_daily(all_events).collect()), key=str)
-    got = jobs.read_latest(spark, f"{work}/eng", jobs.ENGAGEMENT_KEY).select(
-        "user_id", "product", "activity_date", "event_count", "distinct_event_types", "session_count", "total_duration_seconds")
+    got = jobs.read_engagement(spark, f"{work}/eng")
     assert sorted(map(tuple, got.collect()), key=str) == want
     want = sorted(map(tuple, product.daily_active_users(all_events).collect()), key=str)
     got = jobs.read_latest(spark, f"{work}/dau", jobs.ACTIVE_USERS_KEY).select("activity_date", "product", "active_users")

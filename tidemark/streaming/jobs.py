@@ -8,7 +8,8 @@ where it left off and every file is processed exactly once.
   file sink, whose commit log makes each batch visible exactly once.
 * ``engagement_daily`` and ``active_users_daily`` keep running aggregates in
   the state store with no watermark, so an event is applied to its own day
-  however late it lands. Each micro-batch's changed rows are written to a
+  however late it lands; distinct counts go through state-store
+  de-duplication of (key, value) pairs, never through per-key sets. Each micro-batch's changed rows are written to a
   new folder under its batch id (a replayed batch adds an identical
   attempt), and ``read_latest`` returns the newest row per key.
 * ``merge_history`` applies each batch of captured subscription rows to the
@@ -150,6 +151,21 @@ def snapshot_changes(spark: SparkSession, table: str, key: Sequence[str]) -> Non
     current.write.mode("errorifexists").parquet(f"{table}/snapshot={last:012d}")
 
 
+class StreamGroup:
+    """Several streaming queries started together and waited on together."""
+
+    def __init__(self, queries: Sequence[StreamingQuery]):
+        self.queries = list(queries)
+
+    def awaitTermination(self) -> None:
+        for q in self.queries:
+            q.awaitTermination()
+
+    def stop(self) -> None:
+        for q in self.queries:
+            q.stop()
+
+
 def engagement_daily(
     spark: SparkSession,
     landing: str,
@@ -157,25 +173,58 @@ def engagement_daily(
     checkpoint: str,
     max_files: int | None = None,
     available_now: bool = True,
-) -> StreamingQuery:
+) -> StreamGroup:
     """Keep per user, product and day the event count, distinct event types and sessions, duration.
 
-    Distinct counts are kept as sets in the state store; one user's day holds
-    at most a few event types and sessions, so each set stays small.
+    Three stateful queries share the source: one sums events and durations
+    per key; the other two de-duplicate (key, event type) and (key, session)
+    in the state store and count the distinct pairs per key. State is spread
+    over the store's partitions by pair, so a busy user's day never holds a
+    set of values in one place. ``read_engagement`` joins their latest rows.
     """
-    events = staging.stg_usage_events(_file_stream(spark, landing, USAGE_EVENTS, max_files))
-    agg = events.groupBy("user_id", "product", utc_date(C("event_timestamp")).alias("activity_date")).agg(
+    key = ("user_id", "product", "activity_date")
+
+    def events():
+        ev = staging.stg_usage_events(_file_stream(spark, landing, USAGE_EVENTS, max_files))
+        return ev.withColumn("activity_date", utc_date(C("event_timestamp")))
+
+    totals = events().groupBy(*key).agg(
         F.count(F.lit(1)).alias("event_count"),
-        F.size(F.collect_set("event_type")).cast("long").alias("distinct_event_types"),
-        F.size(F.collect_set("session_id")).cast("long").alias("session_count"),
         F.sum(F.coalesce(C("duration_seconds"), F.lit(0))).cast("long").alias("total_duration_seconds"),
     )
-    writer = (
-        agg.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(_write_changes(table))
+    kinds = (
+        events().filter(C("event_type").isNotNull()).dropDuplicates([*key, "event_type"])
+        .groupBy(*key).agg(F.count(F.lit(1)).alias("distinct_event_types"))
+    )
+    sessions = (
+        events().filter(C("session_id").isNotNull()).dropDuplicates([*key, "session_id"])
+        .groupBy(*key).agg(F.count(F.lit(1)).alias("session_count"))
+    )
+    started = []
+    for name, agg in (("totals", totals), ("kinds", kinds), ("sessions", sessions)):
+        writer = (
+            agg.writeStream.outputMode("update")
+            .option("checkpointLocation", f"{checkpoint}/{name}")
+            .foreachBatch(_write_changes(f"{table}/{name}"))
+        )
+        started.append(_run(writer, available_now))
+    return StreamGroup(started)
+
+
+def read_engagement(spark: SparkSession, table: str) -> DataFrame:
+    """Current daily engagement maintained by ``engagement_daily``."""
+    key = list(ENGAGEMENT_KEY)
+    totals = read_latest(spark, f"{table}/totals", key)
+    kinds = read_latest(spark, f"{table}/kinds", key)
+    sessions = read_latest(spark, f"{table}/sessions", key)
+    joined = totals.join(kinds, key, "left").join(sessions, key, "left")
+    return joined.select(
+        *key,
+        "event_count",
+        F.coalesce(C("distinct_event_types"), F.lit(0)).cast("long").alias("distinct_event_types"),
+        F.coalesce(C("session_count"), F.lit(0)).cast("long").alias("session_count"),
+        "total_duration_seconds",
     )
-    return _run(writer, available_now)
 
 
 def active_users_daily(
