@@ -1,9 +1,9 @@
 """Data-quality checks: each returns its violations, and a suite grades them all.
 
-Row-level checks of one relation (NULLs, accepted values, ranges, row
-counts and business rules) are answered by a single aggregate over that
-relation, so the suite scans each relation once for all of them; uniqueness
-needs one grouped count per column and a relationship one anti-join.
+All row-level checks of one relation (NULLs, accepted values, ranges, row
+counts and business rules) and all its uniqueness checks are answered by one
+grouped aggregation over that relation, so the suite scans each relation once;
+a relationship check adds one anti-join.
 """
 
 from __future__ import annotations
@@ -311,49 +311,59 @@ REPORT_SCHEMA = flat_schema(
 ROW_LEVEL = ("not_null", "accepted_values", "between", "min_rows", "rule")
 
 
-def _row_level_failures(check: Check) -> Column:
+def _key_text(check: Check) -> Column:
+    """The checked key of one row as text; NULL where a uniqueness check ignores the row."""
+    if check.kind == "unique":
+        return C(check.columns[0]).cast("string")
+    # Composite keys group NULLs together, so every row has a key.
+    return F.to_json(F.struct(*[C(c) for c in check.columns]))
+
+
+def _failing_row(check: Check) -> Column:
+    """True on rows a row-level check counts as failures."""
     if check.kind == "not_null":
-        return F.count_if(C(check.columns[0]).isNull())
+        return C(check.columns[0]).isNull()
     if check.kind == "accepted_values":
         c = C(check.columns[0])
-        return F.count_if(c.isNotNull() & ~c.isin(*check.values))
+        return c.isNotNull() & ~c.isin(*check.values)
     if check.kind == "between":
         c = C(check.columns[0])
-        return F.count_if(c.isNotNull() & ~c.between(check.lo, check.hi))
+        return c.isNotNull() & ~c.between(check.lo, check.hi)
     if check.kind == "min_rows":
-        return F.when(F.count(F.lit(1)) >= F.lit(int(check.lo or 0)), F.lit(0)).otherwise(F.lit(1))
+        return F.lit(True)
     if check.kind == "rule":
-        return F.count_if(check.predicate())
+        return F.coalesce(check.predicate(), F.lit(False))
     raise ValueError(check.kind)
 
 
-def _key_text(check: Check) -> Column:
-    """The checked key of one row as text; NULL where a uniqueness check ignores the row."""
-    if check.kind == "unique":
-        return C(check.columns[0]).cast("string")
-    # Composite keys group NULLs together, so every row has a key.
-    return F.to_json(F.struct(*[C(c) for c in check.columns]))
-
-
-def _repeated_keys(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """Repeated key values for several uniqueness checks of one relation in one shuffle.
+def _relation_failures(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """Failures of all row-level and uniqueness checks of one relation, from one scan and one shuffle.
 
-    Each row is fanned out once per check as (check number, key text); the
-    counts per (check, key) are combined map-side, so all checks share one
-    scan and one exchange.
+    Each row is fanned out to (check number, key): the checked key for a
+    uniqueness check, a constant for a row-level check when the row fails it
+    (or always, for a row count). Counts per (check, key) are combined
+    map-side; then a uniqueness check fails once per key held by more than one
+    row and a row-level check by the number of rows counted.
     """
-    fanned = df.select(
-        F.inline(
-            F.array(*[F.struct(F.lit(i).alias("check_no"), _key_text(c).alias("key")) for i, c in enumerate(checks)])
-        )
-    ).filter(C("key").isNotNull())
-    repeated = (
-        fanned.groupBy("check_no", "key")
-        .agg(F.count(F.lit(1)).alias("rows"))
-        .filter(C("rows") > 1)
-        .agg(*[F.count_if(C("check_no") == i).alias(f"c{i}") for i in range(len(checks))])
-    )
-    return _stack(repeated, checks)
+    facets = []
+    for i, c in enumerate(checks):
+        if c.kind in ("unique", "unique_combination"):
+            facets.append(F.struct(F.lit(i).alias("check_no"), _key_text(c).alias("key")))
+        else:
+            facets.append(F.struct(F.lit(i).alias("check_no"), F.when(_failing_row(c), F.lit("")).alias("key")))
+    fanned = df.select(F.inline(F.array(*facets))).filter(C("key").isNotNull())
+    per_key = fanned.groupBy("check_no", "key").agg(F.count(F.lit(1)).alias("rows"))
+    cols = []
+    for i, c in enumerate(checks):
+        mine = C("check_no") == F.lit(i)
+        if c.kind in ("unique", "unique_combination"):
+            cols.append(F.count_if(mine & (C("rows") > 1)).alias(f"c{i}"))
+        elif c.kind == "min_rows":
+            have = F.coalesce(F.sum(F.when(mine, C("rows"))), F.lit(0))
+            cols.append(F.when(have >= F.lit(int(c.lo or 0)), F.lit(0)).otherwise(F.lit(1)).alias(f"c{i}"))
+        else:
+            cols.append(F.coalesce(F.sum(F.when(mine, C("rows"))), F.lit(0)).alias(f"c{i}"))
+    return _stack(per_key.agg(*cols), checks)
 
 
 def _stack(counts: DataFrame, checks: Sequence[Check]) -> DataFrame:
@@ -394,13 +404,9 @@ def run_checks(spark: SparkSession, checks: Sequence[Check], relations: Mapping[
 
     for relation, rel_checks in by_relation.items():
         df = relations[relation]
-        row_level = [c for c in rel_checks if c.kind in ROW_LEVEL]
-        if row_level:
-            agg = df.agg(*[_row_level_failures(c).alias(f"c{i}") for i, c in enumerate(row_level)])
-            frames.append(_stack(agg, row_level))
-        grouped = [c for c in rel_checks if c.kind in ("unique", "unique_combination")]
-        if grouped:
-            frames.append(_repeated_keys(df, grouped))
+        scanned = [c for c in rel_checks if c.kind in (*ROW_LEVEL, "unique", "unique_combination")]
+        if scanned:
+            frames.append(_relation_failures(df, scanned))
         for check in rel_checks:
             if check.kind == "relationship":
                 n = orphans(df, check.columns[0], relations[check.parent], check.parent_field).agg(
