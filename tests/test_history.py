@@ -117,3 +117,29 @@ def test_history_mrr_running_total_equals_paying_versions(spark):
     kinds = sorted((r.date_day.day, r.product, r.expansion_mrr, r.contraction_mrr, r.reactivation_mrr) for r in daily.collect()
                    if r.expansion_mrr or r.contraction_mrr or r.reactivation_mrr)
     assert kinds == [(3, "cloudsync", 10.0, -5.0, 0.0), (7, "cloudsync", 0.0, 0.0, 12.0)]
+
+
+def test_net_revenue_retention_by_cohort(spark):
+    # Made-up histories: user 1 starts in January and upgrades in March; user 2 starts in January and cancels in
+    # February; user 3 starts in February.
+    def ex(id_, user, updated, day, amount, status="active"):
+        return {**_extract(id_, updated, day, amount=amount, status=status), "user_id": user}
+
+    rows = [
+        ex(1, 1, "2024-01-10T00:00:00", 1, 1000),
+        ex(1, 1, "2024-03-02T00:00:00", 2, 3000),
+        ex(2, 2, "2024-01-20T00:00:00", 1, 1000),
+        ex(2, 2, "2024-02-15T00:00:00", 2, 1000, status="canceled"),
+        ex(3, 3, "2024-02-01T00:00:00", 1, 500),
+    ]
+    h = history.subscription_pricing_history(None, frame(spark, schemas.SUBSCRIPTION_EXTRACTS, rows))
+    out = history.net_revenue_retention(history.mrr_ledger(h), "2024-04-01")
+    got = sorted((r.cohort_month.month, r.month.month, r.cohort_users, r.starting_mrr, r.mrr, r.net_revenue_retention_pct)
+                 for r in out.collect())
+    assert got == [
+        (1, 1, 2, 20.0, 20.0, 100.0),
+        (1, 2, 2, 20.0, 10.0, 50.0),
+        (1, 3, 2, 20.0, 30.0, 150.0),
+        (2, 2, 1, 5.0, 5.0, 100.0),
+        (2, 3, 1, 5.0, 5.0, 100.0),
+    ]

@@ -26,8 +26,10 @@ from tidemark.functions import (
     cents,
     cents_to_dollars,
     from_cents,
+    month_diff,
     monthly_amount,
     parse_iso_timestamp,
+    round_half_away,
     surrogate_key,
     timestamp_literal,
 )
@@ -206,13 +208,14 @@ def mrr_ledger(history: DataFrame) -> DataFrame:
     ``reactivate`` when a subscription that contributed nothing pays again,
     ``churn`` when it stops paying, ``upgrade`` or ``downgrade`` for a higher or
     lower amount. A change of product is a churn from the old product and a
-    new subscription of the new one. Output: ``subscription_id``,
+    new subscription of the new one. Output: ``subscription_id``, ``user_id``,
     ``event_date``, ``product``, ``event_type``, ``change_cents``.
     """
     w = Window.partitionBy("subscription_id").orderBy("event_date")
     paying = C("subscription_status").isin(*ACTIVE_STATUSES)
     versions = history.select(
         "subscription_id",
+        "user_id",
         C("valid_from").alias("event_date"),
         "product",
         F.when(paying, cents(C("monthly_amount"))).otherwise(F.lit(0)).alias("contrib"),
@@ -242,6 +245,7 @@ def mrr_ledger(history: DataFrame) -> DataFrame:
 
     moves = paired.select(
         "subscription_id",
+        "user_id",
         "event_date",
         F.inline(
             F.array(
@@ -302,3 +306,50 @@ def mrr_history_daily(ledger: DataFrame, start_date, as_of) -> DataFrame:
         F.coalesce(C("event_count"), F.lit(0)).cast("long").alias("event_count"),
         from_cents(F.coalesce(C("opening_cents"), F.lit(0)) + F.sum(net).over(running)).alias("cumulative_mrr"),
     )
+
+
+def net_revenue_retention(ledger: DataFrame, as_of) -> DataFrame:
+    """Per customer cohort and month: the cohort's MRR as a share of its starting MRR.
+
+    A user's MRR at a month end is the sum of the contributions of the
+    subscription versions open then (the ledger's running total per user).
+    The cohort is the first month ending with MRR above zero; starting MRR is
+    the cohort's MRR at that month end. Months run from the cohort month to
+    the month before ``as_of``; users whose MRR fell to zero stay in their
+    cohort with zero. The per-user month grid comes from ``sequence``, so a
+    user contributes at most one row per month.
+    """
+    end = _as_date(as_of)
+    last_month = (end.replace(day=1) - dt.timedelta(days=1)).replace(day=1)
+    month = F.trunc(F.to_date(C("event_date")), "month")
+    changes = (
+        ledger.filter(C("user_id").isNotNull() & (F.to_date(C("event_date")) < F.lit(end)))
+        .groupBy("user_id", month.alias("month"))
+        .agg(F.sum("change_cents").alias("change_cents"))
+    )
+    first = changes.groupBy("user_id").agg(F.min("month").alias("first_month"))
+    grid = first.filter(C("first_month") <= F.lit(last_month)).select(
+        "user_id", F.explode(F.sequence(C("first_month"), F.lit(last_month), F.expr("INTERVAL 1 MONTH"))).alias("month")
+    )
+    running = Window.partitionBy("user_id").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    balances = grid.join(changes, ["user_id", "month"], "left").withColumn(
+        "mrr_cents", F.sum(F.coalesce(C("change_cents"), F.lit(0))).over(running)
+    )
+    cohorts = balances.filter(C("mrr_cents") > 0).groupBy("user_id").agg(F.min("month").alias("cohort_month"))
+    members = balances.join(cohorts, "user_id", "inner").filter(C("month") >= C("cohort_month"))
+    per_cell = members.groupBy("cohort_month", "month").agg(
+        F.count(F.lit(1)).alias("cohort_users"), F.sum("mrr_cents").alias("mrr_c")
+    )
+    start = per_cell.filter(C("month") == C("cohort_month")).select("cohort_month", C("mrr_c").alias("start_c"))
+    joined = per_cell.join(start, "cohort_month", "inner")
+    return joined.select(
+        "cohort_month",
+        "month",
+        month_diff(C("cohort_month"), C("month")).alias("months_since_start"),
+        C("cohort_users").cast("long").alias("cohort_users"),
+        from_cents(C("start_c")).alias("starting_mrr"),
+        from_cents(C("mrr_c")).alias("mrr"),
+        F.when(C("start_c") > 0, round_half_away(F.lit(100.0) * C("mrr_c") / C("start_c"), 2)).alias(
+            "net_revenue_retention_pct"
+        ),
+    )

@@ -342,6 +342,13 @@ def mrr_history_daily(spark: SparkSession, root: str, params: BuildParameters |
     return history.mrr_history_daily(ledger, p.start_date, p.as_of)
 
 
+def net_revenue_retention(spark: SparkSession, root: str, params: BuildParameters | None = None) -> DataFrame:
+    """Cohort MRR retention by month, from the pricing history."""
+    p = params or BuildParameters()
+    ledger = history.mrr_ledger(subscription_pricing_history(spark, root))
+    return history.net_revenue_retention(ledger, p.as_of)
+
+
 def subscriptions_as_of(
     spark: SparkSession, root: str, at: dt.datetime = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
 ) -> DataFrame:
