@@ -143,3 +143,24 @@ def test_net_revenue_retention_by_cohort(spark):
         (2, 2, 1, 5.0, 5.0, 100.0),
         (2, 3, 1, 5.0, 5.0, 100.0),
     ]
+
+
+def test_trial_funnel_outcomes(spark):
+    # Made-up trials: one converts after 10 days, one expires, one converts only after being canceled, one is open.
+    rows = [
+        _extract(1, "2024-01-01T00:00:00", 1, status="trial"),
+        _extract(1, "2024-01-11T00:00:00", 2, status="active"),
+        _extract(2, "2024-01-05T00:00:00", 1, status="trial"),
+        _extract(2, "2024-01-20T00:00:00", 2, status="expired"),
+        _extract(3, "2024-01-06T00:00:00", 1, status="trial"),
+        _extract(3, "2024-01-08T00:00:00", 2, status="canceled"),
+        _extract(3, "2024-01-30T00:00:00", 3, status="active"),
+        _extract(4, "2024-02-02T00:00:00", 1, status="trial"),
+        _extract(5, "2024-01-02T00:00:00", 1, status="active"),
+    ]
+    h = history.subscription_pricing_history(None, frame(spark, schemas.SUBSCRIPTION_EXTRACTS, rows))
+    got = sorted(tuple(r) for r in history.trial_conversion_funnel(h).collect())
+    assert got == [
+        ("cloudsync", dt.date(2024, 1, 1), 3, 1, 2, 0, 33.33, 10.0),
+        ("cloudsync", dt.date(2024, 2, 1), 1, 0, 0, 1, 0.0, None),
+    ]

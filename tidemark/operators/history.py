@@ -353,3 +353,49 @@ def net_revenue_retention(ledger: DataFrame, as_of) -> DataFrame:
             "net_revenue_retention_pct"
         ),
     )
+
+
+PAID_STATUSES = ("active", "past_due")
+LOST_STATUSES = ("canceled", "expired")
+
+
+def trial_conversion_funnel(history: DataFrame) -> DataFrame:
+    """Per product and month of trial start: trials, conversions, losses, open trials, conversion rate.
+
+    A subscription's trial starts at its first ``trial`` version. It converts
+    at its first later version that is active or past-due, and is lost at its
+    first later version that is canceled or expired, whichever comes first;
+    otherwise it is still in trial. ``avg_days_to_convert`` is the mean number
+    of days from trial start to conversion, to 1 place.
+    """
+    w = Window.partitionBy("subscription_id")
+    with_start = history.withColumn(
+        "trial_start", F.min(F.when(C("subscription_status") == F.lit("trial"), C("valid_from"))).over(w)
+    ).filter(C("trial_start").isNotNull())
+    later = C("valid_from") > C("trial_start")
+    per_sub = with_start.groupBy("subscription_id").agg(
+        F.min("trial_start").alias("trial_start"),
+        F.min_by(C("product"), F.when(C("valid_from") == C("trial_start"), F.lit(0)).otherwise(F.lit(1))).alias("product"),
+        F.min(F.when(later & C("subscription_status").isin(*PAID_STATUSES), C("valid_from"))).alias("paid_at"),
+        F.min(F.when(later & C("subscription_status").isin(*LOST_STATUSES), C("valid_from"))).alias("lost_at"),
+    )
+    converted = C("paid_at").isNotNull() & (C("lost_at").isNull() | (C("paid_at") < C("lost_at")))
+    lost = C("lost_at").isNotNull() & ~converted
+    days = (F.unix_micros(C("paid_at")) - F.unix_micros(C("trial_start"))).cast("double") / F.lit(86_400_000_000.0)
+    funnel = per_sub.groupBy("product", F.trunc(F.to_date(C("trial_start")), "month").alias("trial_month")).agg(
+        F.count(F.lit(1)).alias("trials_started"),
+        F.count_if(converted).alias("converted"),
+        F.count_if(lost).alias("lost"),
+        F.count_if(~converted & ~lost).alias("in_trial"),
+        F.avg(F.when(converted, days)).alias("avg_days"),
+    )
+    return funnel.select(
+        "product",
+        "trial_month",
+        C("trials_started").cast("long").alias("trials_started"),
+        C("converted").cast("long").alias("converted"),
+        C("lost").cast("long").alias("lost"),
+        C("in_trial").cast("long").alias("in_trial"),
+        round_half_away(F.lit(100.0) * C("converted") / C("trials_started"), 2).alias("conversion_rate_pct"),
+        round_half_away(C("avg_days"), 1).alias("avg_days_to_convert"),
+    )

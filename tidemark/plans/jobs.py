@@ -349,6 +349,11 @@ def net_revenue_retention(spark: SparkSession, root: str, params: BuildParameter
     return history.net_revenue_retention(ledger, p.as_of)
 
 
+def trial_conversion_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Trial outcomes per product and trial-start month, from the pricing history."""
+    return history.trial_conversion_funnel(subscription_pricing_history(spark, root))
+
+
 def subscriptions_as_of(
     spark: SparkSession, root: str, at: dt.datetime = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
 ) -> DataFrame:
