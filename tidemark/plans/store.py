@@ -16,6 +16,7 @@ of any executor.
 from __future__ import annotations
 
 import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,14 +26,20 @@ CLOSED_PART_PATTERN = re.compile(r"^from_v(\d{6})_[0-9a-f]+$")
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the session names for checkpoints; also sets it on the context."""
+    """The shared folder the session names for checkpoints; also sets it on the context.
+
+    On a cluster the folder must be configured (``spark.checkpoint.dir``). A
+    local-mode session without one gets a fresh folder for its run.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     sc = spark.sparkContext
     if not root:
         current = sc.getCheckpointDir()
         if current:
             return current.rstrip("/")
-        raise RuntimeError("spark.checkpoint.dir is not set: name a shared folder for checkpoints and tables")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set: name a shared folder for checkpoints and tables")
+        root = tempfile.mkdtemp(prefix="run-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
