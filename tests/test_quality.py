@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
-
 from tidemark.operators import quality
 from tidemark.plans.contracts import FCT_USER_ENGAGEMENT_DAILY
 
@@ -21,7 +19,7 @@ def test_each_check_kind_passes_and_fails(spark):
         quality.Check("t", "unique_combination", ("id", "s")),
         quality.Check("t", "between", ("v",), lo=0, hi=10),
         quality.Check("t", "min_rows", lo=3),
-        quality.Check("t", "rule", ("v",), name="no_negative", predicate=lambda: F.col("v") < 0),
+        quality.Check("t", "rule", ("v",), name="no_negative", condition="v < 0"),
         quality.Check("missing", "not_null", ("x",)),
     ]
     on_good = {(r.table_name, r.check_name): r.status for r in quality.run_checks(spark, checks, {"t": good, "p": parent}).collect()}

@@ -9,8 +9,8 @@ a relationship check adds one anti-join.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -276,7 +276,7 @@ class Check:
 
     ``kind`` is ``unique``, ``not_null``, ``accepted_values``, ``relationship``,
     ``unique_combination``, ``between``, ``min_rows`` or ``rule``; ``rule``
-    checks carry a row predicate that marks failing rows.
+    checks carry a SQL condition that is true on failing rows.
     """
 
     relation: str
@@ -288,7 +288,7 @@ class Check:
     lo: float | None = None
     hi: float | None = None
     name: str | None = None
-    predicate: Callable[[], Column] | None = field(default=None, compare=False)
+    condition: str | None = None
 
     @property
     def check_name(self) -> str:
@@ -311,28 +311,37 @@ REPORT_SCHEMA = flat_schema(
 ROW_LEVEL = ("not_null", "accepted_values", "between", "min_rows", "rule")
 
 
-def _key_text(check: Check) -> Column:
+def _ident(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _text(value) -> str:
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _key_sql(check: Check) -> str:
     """The checked key of one row as text; NULL where a uniqueness check ignores the row."""
     if check.kind == "unique":
-        return C(check.columns[0]).cast("string")
+        return f"CAST({_ident(check.columns[0])} AS STRING)"
     # Composite keys group NULLs together, so every row has a key.
-    return F.to_json(F.struct(*[C(c) for c in check.columns]))
+    parts = ", ".join(f"{_text(c)}, {_ident(c)}" for c in check.columns)
+    return f"to_json(named_struct({parts}))"
 
 
-def _failing_row(check: Check) -> Column:
-    """True on rows a row-level check counts as failures."""
+def _failing_sql(check: Check) -> str:
+    """SQL condition true on rows a row-level check counts as failures."""
     if check.kind == "not_null":
-        return C(check.columns[0]).isNull()
+        return f"{_ident(check.columns[0])} IS NULL"
     if check.kind == "accepted_values":
-        c = C(check.columns[0])
-        return c.isNotNull() & ~c.isin(*check.values)
+        c = _ident(check.columns[0])
+        return f"{c} IS NOT NULL AND {c} NOT IN ({', '.join(_text(v) for v in check.values)})"
     if check.kind == "between":
-        c = C(check.columns[0])
-        return c.isNotNull() & ~c.between(check.lo, check.hi)
+        c = _ident(check.columns[0])
+        return f"{c} IS NOT NULL AND NOT ({c} BETWEEN {float(check.lo)!r} AND {float(check.hi)!r})"
     if check.kind == "min_rows":
-        return F.lit(True)
+        return "true"
     if check.kind == "rule":
-        return F.coalesce(check.predicate(), F.lit(False))
+        return f"coalesce(({check.condition}), false)"
     raise ValueError(check.kind)
 
 
@@ -347,42 +356,29 @@ def _relation_failures(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """
     facets = []
     for i, c in enumerate(checks):
-        if c.kind in ("unique", "unique_combination"):
-            facets.append(F.struct(F.lit(i).alias("check_no"), _key_text(c).alias("key")))
-        else:
-            facets.append(F.struct(F.lit(i).alias("check_no"), F.when(_failing_row(c), F.lit("")).alias("key")))
-    fanned = df.select(F.inline(F.array(*facets))).filter(C("key").isNotNull())
+        key = _key_sql(c) if c.kind in ("unique", "unique_combination") else f"CASE WHEN {_failing_sql(c)} THEN '' END"
+        facets.append(f"named_struct('check_no', {i}, 'key', {key})")
+    fanned = df.selectExpr(f"inline(array({', '.join(facets)}))").filter("key IS NOT NULL")
     per_key = fanned.groupBy("check_no", "key").agg(F.count(F.lit(1)).alias("rows"))
-    cols = []
+    sums = []
     for i, c in enumerate(checks):
-        mine = C("check_no") == F.lit(i)
         if c.kind in ("unique", "unique_combination"):
-            cols.append(F.count_if(mine & (C("rows") > 1)).alias(f"c{i}"))
+            sums.append(f"count_if(check_no = {i} AND rows > 1) AS c{i}")
         elif c.kind == "min_rows":
-            have = F.coalesce(F.sum(F.when(mine, C("rows"))), F.lit(0))
-            cols.append(F.when(have >= F.lit(int(c.lo or 0)), F.lit(0)).otherwise(F.lit(1)).alias(f"c{i}"))
+            sums.append(f"CASE WHEN coalesce(sum(CASE WHEN check_no = {i} THEN rows END), 0) >= {int(c.lo or 0)} THEN 0 ELSE 1 END AS c{i}")
         else:
-            cols.append(F.coalesce(F.sum(F.when(mine, C("rows"))), F.lit(0)).alias(f"c{i}"))
-    return _stack(per_key.agg(*cols), checks)
+            sums.append(f"coalesce(sum(CASE WHEN check_no = {i} THEN rows END), 0) AS c{i}")
+    return _stack(per_key.agg(*[F.expr(e) for e in sums]), checks)
 
 
 def _stack(counts: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """One report row per check from a one-row frame of failure counts ``c0, c1, ...``."""
-    return counts.select(
-        F.inline(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(c.relation).alias("table_name"),
-                        F.lit(c.check_name).alias("check_name"),
-                        F.lit(c.column_label).alias("column_name"),
-                        C(f"c{i}").cast("long").alias("failures"),
-                    )
-                    for i, c in enumerate(checks)
-                ]
-            )
-        )
+    rows = ", ".join(
+        f"named_struct('table_name', {_text(c.relation)}, 'check_name', {_text(c.check_name)}, "
+        f"'column_name', {_text(c.column_label)}, 'failures', CAST(c{i} AS BIGINT))"
+        for i, c in enumerate(checks)
     )
+    return counts.selectExpr(f"inline(array({rows}))")
 
 
 def run_checks(spark: SparkSession, checks: Sequence[Check], relations: Mapping[str, DataFrame]) -> DataFrame:
@@ -523,21 +519,21 @@ def declared_checks() -> list[Check]:
             "rule",
             ("cumulative_mrr",),
             name="mrr_never_negative",
-            predicate=lambda: C("cumulative_mrr") < 0,
+            condition="cumulative_mrr < 0",
         ),
         Check(
             "fct_revenue",
             "rule",
             ("net_revenue",),
             name="succeeded_revenue_non_negative",
-            predicate=lambda: (C("status") == F.lit("succeeded")) & (C("net_revenue") < 0),
+            condition="status = 'succeeded' AND net_revenue < 0",
         ),
         Check(
             "stg_subscriptions",
             "rule",
             ("subscription_status", "ended_at"),
             name="active_subscription_not_ended",
-            predicate=lambda: (C("subscription_status") == F.lit("active")) & C("ended_at").isNotNull(),
+            condition="subscription_status = 'active' AND ended_at IS NOT NULL",
         ),
     ]
     return checks
