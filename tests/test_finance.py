@@ -14,6 +14,7 @@ from tidemark.sources import schemas
 
 
 def _subs(spark, rows):
+    # Made-up subscriptions for the test.
     base = {"billing_period": "monthly", "discount_cents": 0, "status": "active", "product": "cloudsync", "plan_name": "starter"}
     return staging.stg_subscriptions(frame(spark, schemas.SUBSCRIPTIONS, [{**base, **r} for r in rows]))
 
@@ -103,6 +104,7 @@ def test_upsert_appends_new_columns_after_stored_ones(spark):
 
 
 def test_revenue_from_charges_and_invoices(spark):
+    # Made-up billing rows for the test.
     charges = staging.stg_charges(frame(spark, schemas.BILLING_CHARGES, [
         {"id": "ch_1", "amount": 2000, "amount_refunded": 500, "status": "succeeded", "paid": True, "subscription_id": "sub_1", "created": 0, "currency": "usd"},
         {"id": "ch_2", "amount": 2000, "amount_refunded": 2000, "status": "refunded", "paid": True, "subscription_id": "sub_1", "created": 0, "currency": "usd"},

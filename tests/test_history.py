@@ -11,6 +11,7 @@ from tidemark.sources import schemas
 
 
 def _extract(id_, updated, extracted_day, amount=1200, status="active", period="monthly"):
+    # A made-up captured subscription row for the test.
     return {"id": id_, "user_id": 1, "product": "cloudsync", "plan_name": "starter", "billing_period": period,
             "amount_cents": amount, "discount_cents": 0, "status": status, "updated_at": updated,
             "extracted_at": dt.datetime(2024, 1, extracted_day)}

@@ -42,3 +42,10 @@ def test_results_do_not_depend_on_partition_count(spark, data_dir):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert a == b
+
+
+def test_no_cartesian_products(spark, data_dir):
+    m = jobs._models(spark, f"{data_dir}/sf0.01")
+    for df in (m.daily_mrr_changes, m.fct_mrr_daily, m.usage_cohorts, m.churn_cohorts, m.ltv_features):
+        plan = _plan(df)
+        assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan

@@ -12,12 +12,14 @@ from tidemark.sources import schemas
 
 
 def _users(spark, rows):
+    # Made-up accounts for the test.
     base = {"account_status": "active", "account_tier": "free", "created_at": "2024-02-15T00:00:00", "updated_at": "2024-02-15T00:00:00",
             "email": "x@example.test"}
     return staging.stg_users(frame(spark, schemas.USERS, [{**base, **r} for r in rows]))
 
 
 def _usage(spark, rows):
+    # Made-up usage events for the test.
     base = {"event_type": "page_view", "product": "cloudsync", "session_id": "s"}
     return staging.stg_usage_events(frame(spark, schemas.USAGE_EVENTS, [{**base, **r} for r in rows]))
 
