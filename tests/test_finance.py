@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 from conftest import frame
-from pyspark.sql import functions as F
 
 from tidemark.operators import finance, staging
 from tidemark.plans import mrr
