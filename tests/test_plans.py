@@ -49,3 +49,15 @@ def test_no_cartesian_products(spark, data_dir):
     for df in (m.daily_mrr_changes, m.fct_mrr_daily, m.usage_cohorts, m.churn_cohorts, m.ltv_features):
         plan = _plan(df)
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_no_window_runs_unpartitioned(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    m = jobs._models(spark, root)
+    for df in (m.fct_mrr_daily, jobs.monthly_churn_rate(spark, root), jobs.subscription_movements(spark, root),
+               jobs.net_revenue_retention(spark, root)):
+        for line in _plan(df).splitlines():
+            if "Window [" in line:
+                # Window [functions], [partition keys], [order keys]
+                parts = line.split("Window [", 1)[1].split("], [")
+                assert len(parts) >= 2 and parts[1].strip() not in ("", "]"), line
