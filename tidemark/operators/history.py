@@ -103,11 +103,19 @@ PRICING_TRACKED = (
 def stage_extracts(extracts: DataFrame) -> DataFrame:
     """Captured subscription rows staged like subscriptions, with capture order.
 
-    ``capture_seq`` breaks ties of ``extracted_at`` by position in the input,
-    taken right after the scan.
+    Ties of ``extracted_at`` are broken by position in the input: the source
+    file and row when the reader kept them (``read_source(...,
+    with_position=True)``), else the row's position in its partition, taken
+    right after the scan.
     """
     amount = cents_to_dollars(C("amount_cents"))
-    return extracts.withColumn("capture_seq", F.monotonically_increasing_id()).select(
+    if "_source_file" in extracts.columns:
+        positioned = extracts.withColumn("capture_file", C("_source_file")).withColumn("capture_seq", C("_source_row"))
+    else:
+        positioned = extracts.withColumn("capture_file", F.lit("")).withColumn(
+            "capture_seq", F.monotonically_increasing_id()
+        )
+    return positioned.select(
         C("id").alias("subscription_id"),
         "user_id",
         "product",
@@ -118,6 +126,7 @@ def stage_extracts(extracts: DataFrame) -> DataFrame:
         F.lower(C("status")).alias("subscription_status"),
         parse_iso_timestamp(C("updated_at")).alias("updated_at"),
         "extracted_at",
+        "capture_file",
         "capture_seq",
     )
 
@@ -126,7 +135,7 @@ def subscription_pricing_history(stored: DataFrame | None, extracts: DataFrame)
     """Type-2 history of each subscription's plan, amounts and status."""
     staged = stage_extracts(extracts)
     return scd2_merge(
-        stored, staged, "subscription_id", "updated_at", ("extracted_at", "capture_seq"), PRICING_TRACKED
+        stored, staged, "subscription_id", "updated_at", ("extracted_at", "capture_file", "capture_seq"), PRICING_TRACKED
     )
 
 

@@ -320,7 +320,8 @@ def subscription_pricing_history(spark: SparkSession, root: str, table_root: str
     """Merge all captured subscription rows into the stored pricing history and store it."""
     utc_session(spark)
     table = HistoryTable(spark, table_root or f"{new_workspace(spark, 'history')}/subscription_pricing_history")
-    merged = history.subscription_pricing_history(table.read_open(), Sources(spark, root).subscription_extracts)
+    extracts = read_source(spark, root, "subscription_extracts", with_position=True)
+    merged = history.subscription_pricing_history(table.read_open(), extracts)
     return table.write_merged(merged)
 
 

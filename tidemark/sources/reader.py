@@ -54,8 +54,8 @@ def schema_problems(actual: T.StructType, declared: T.StructType) -> list[str]:
     return problems
 
 
-def conform(df: DataFrame, declared: T.StructType, name: str = "relation") -> DataFrame:
-    """Check ``df`` against ``declared`` and select the declared columns, cast to their types."""
+def conform(df: DataFrame, declared: T.StructType, name: str = "relation", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Check ``df`` against ``declared`` and select the declared columns, cast to their types, plus ``keep``."""
     problems = schema_problems(df.schema, declared)
     if problems:
         raise SchemaDriftError(f"{name}: " + "; ".join(problems))
@@ -66,14 +66,28 @@ def conform(df: DataFrame, declared: T.StructType, name: str = "relation") -> Da
         if have[field.name] != field.dataType:
             c = c.cast(field.dataType)
         cols.append(c.alias(field.name))
-    return df.select(*cols)
+    return df.select(*cols, *keep)
 
 
-def read_source(spark: SparkSession, root: str, table: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read a raw table with its declared schema (see module docstring)."""
+def read_source(
+    spark: SparkSession, root: str, table: str, schema: T.StructType | None = None, with_position: bool = False
+) -> DataFrame:
+    """Read a raw table with its declared schema (see module docstring).
+
+    ``with_position`` adds ``_source_file`` and ``_source_row``: the file each
+    row was read from and its position in that file, for jobs whose result
+    depends on input order.
+    """
     declared = schema if schema is not None else SOURCES[table][0]
     raw = spark.read.parquet(source_path(root, table))
-    return conform(raw, declared, table)
+    if not with_position:
+        return conform(raw, declared, table)
+    positioned = raw.select(
+        "*",
+        F.col("_metadata.file_path").alias("_source_file"),
+        F.col("_metadata.row_index").alias("_source_row"),
+    )
+    return conform(positioned, declared, table, keep=("_source_file", "_source_row"))
 
 
 def load_seed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
