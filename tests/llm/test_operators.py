@@ -260,7 +260,7 @@ def test_model_beats_word_counts_on_held_out_texts(spark):
     # Two made-up languages: the word before tells which words can follow.
     rng = random.Random(2)
     tongues = [[f"{c}{i}{c}" for i in range(200)] for c in "xy"]
-    rows = [(i, " ".join(rng.choices(tongues[i % 2], k=60))) for i in range(300)]
+    rows = [(i, " ".join(rng.choices(tongues[i % 2], k=60))) for i in range(2000)]
     df = language_model.score(spark.createDataFrame(rows, "doc_id long, text string"), C("doc_id") % 10 < 2).filter("held_out")
     base, score = df.agg(F.sum("base_score"), F.sum("score")).first()
     assert score > 0.95 * base

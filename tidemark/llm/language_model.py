@@ -35,6 +35,8 @@ WORD_CLASSES, ENDING_CLASSES = 384, 127
 #: All classes; the last one is the end of a text, which also stands before its first word.
 CLASSES = WORD_CLASSES + ENDING_CLASSES + 1
 DIMENSIONS, NOISE, STEPS = 32, 10, 300
+#: Tokens, drawn by frequency, that every class is taken to have had after it besides those counted.
+PRIOR = 50
 
 
 def endings(words: pa.Array) -> np.ndarray:
@@ -125,8 +127,9 @@ class LogBilinear(NamedTuple):
 
 def train(table: np.ndarray, dimensions: int = DIMENSIONS, noise: int = NOISE, steps: int = STEPS, seed: int = 1) -> LogBilinear:
     """Fit the model to ``table[before, after]``, how often each class follows each, by noise-contrastive estimation."""
-    true = (table / max(table.sum(), 1)).astype(np.float32)
     drawn = (table.sum(axis=0) + 1.0) / (table.sum() + len(table))
+    table = table + PRIOR * drawn
+    true = (table / table.sum()).astype(np.float32)
     false = (noise * true.sum(axis=1, keepdims=True) * drawn).astype(np.float32)
     random = np.random.default_rng(seed)
     shape = (len(table), dimensions)
