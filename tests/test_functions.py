@@ -16,6 +16,7 @@ from tidemark.functions import (
     round_half_away,
     surrogate_key,
 )
+from tidemark.functions.time import parse_iso_timestamp
 
 
 def test_annual_amounts_round_half_away_from_zero(spark):
@@ -71,3 +72,9 @@ def test_day_spine_excludes_end_and_is_empty_when_reversed(spark):
 def test_clean_text_strips_spaces_and_no_break_spaces_not_tabs(spark):
     df = spark.createDataFrame([("\u00a0 Ada \u00a0",), ("\tBob ",), ("ÉLODIE",), (None,)], "s string")
     assert [r[0] for r in df.select(clean_text(F.col("s"))).collect()] == ["ada", "\tbob", "élodie", None]
+
+
+def test_only_full_iso_times_are_read(spark):
+    texts = ["2024-05-01T10:20:30", "2024-05-01 10:20:30.123456", "2024", "T12:30", "2024-05-01T10:20:30.1234567", "2024-13-01T00:00:00", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_iso_timestamp(F.col("t")).alias("p")).collect()
+    assert [r.p is not None for r in rows] == [True, True, False, False, False, False, False]

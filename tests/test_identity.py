@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from tidemark.operators import identity
+from tidemark.operators import components, identity
 
 
 def _brute_force(pairs):
@@ -47,3 +47,19 @@ def test_matches_union_find_on_random_chains(spark):
     identifies = spark.createDataFrame([(a, u) for a, u in pairs[1::2]], "anonymous_id string, user_id long")
     got = {r.anonymous_id: (r.resolved_user_id, r.component_users) for r in identity.identity_stitching(tracks, identifies).collect()}
     assert got == _brute_force(pairs)
+
+
+def test_long_chain_takes_few_rounds(spark):
+    # The smallest node sits at the far end of a path of 800 nodes.
+    n = 800
+    path = [(n + i, n + i + 1) for i in range(n - 1)] + [(2 * n - 1, 0)]
+    stars, rounds = components.contract(spark.createDataFrame(path, "src long, dst long"))
+    assert {tuple(r) for r in stars.collect()} == {(n + i, 0) for i in range(n)}
+    assert rounds <= 12
+
+
+def test_labels_of_odd_edges(spark):
+    edges = [(1, 1), (2, 3), (3, 2), (3, 3), (2, 3), (None, 4), (5, None)]
+    labels = components.connected_labels(spark.createDataFrame(edges, "src long, dst long"))
+    assert sorted(map(tuple, labels.filter("node is not null").collect())) == [(1, 1), (2, 2), (3, 2)]
+    assert components.connected_labels(spark.createDataFrame([], "src long, dst long")).count() == 0

@@ -48,8 +48,6 @@ def test_quality_suite_grades_all_declared_checks(spark, data_dir):
     rows = jobs.quality_suite(spark, f"{data_dir}/sf0.01").collect()
     assert len(rows) == 108
     statuses = {r.status for r in rows}
-    assert statuses <= {"pass", "fail", "skipped"}
-    skipped = [r for r in rows if r.status == "skipped"]
-    assert len(skipped) == 11 and all("crm" in r.table_name for r in skipped)
+    assert statuses <= {"pass", "fail"}
     by = {(r.table_name, r.check_name, r.column_name): r.failures for r in rows}
     assert by[("stg_subscriptions", "relationship", "user_id")] == jobs.check_subscription_orphans(spark, f"{data_dir}/sf0.01").count()

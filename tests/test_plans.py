@@ -17,6 +17,20 @@ def test_staging_filter_and_pruning_reach_the_scan(spark, data_dir):
     assert "properties" not in scan and "company_name" not in scan
 
 
+def test_building_a_plan_starts_no_job(spark, data_dir):
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("planning", "plans only")
+    try:
+        m = jobs._models(spark, f"{data_dir}/sf0.01")
+        for df in (m.dim_subscriptions, m.rpt_marketing_roi, m.rpt_feature_adoption):
+            _plan(df)
+        started = tracker.getJobIdsForGroup("planning")
+        scans = len(m.sources._frames)  # reading a table's schema is a job of its own
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(started) <= scans
+
+
 def test_lookups_are_broadcast_and_no_python_runs(spark, data_dir):
     root = f"{data_dir}/sf0.01"
     for df in (jobs.subscriptions_dim_build(spark, root), jobs._models(spark, root).dim_subscriptions,

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from tidemark.plans.store import HistoryTable, VersionedTable, new_workspace
 
@@ -22,15 +21,28 @@ def test_uncommitted_version_is_ignored(spark):
     assert table.versions() == [1, 3] and [r.x for r in table.read().collect()] == [3]
 
 
-def test_history_counts_closed_parts_only_after_their_open_version(spark):
+SCHEMA = "k long, valid_from timestamp, valid_to timestamp"
+T = [dt.datetime(2024, m, 1) for m in range(1, 13)]
+
+
+def test_history_survives_failed_merges_retried_with_newer_rows(spark):
     root = new_workspace(spark, "history-store") + "/h"
     history = HistoryTable(spark, root)
-    schema = "k long, valid_from timestamp, valid_to timestamp"
-    t1, t2 = dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1)
-    history.write_merged(spark.createDataFrame([(1, t1, None)], schema))
-    # A merge that wrote its closed part but failed before its open version.
-    spark.createDataFrame([(1, t1, t2)], schema).write.parquet(f"{root}/closed/from_v000001_{uuid.uuid4().hex[:12]}")
-    assert sorted(tuple(r) for r in history.read().collect()) == [(1, t1, None)]
-    # The retried merge writes the same part again and commits the open version; the part is read once.
-    merged = history.write_merged(spark.createDataFrame([(1, t1, t2), (1, t2, None)], schema))
-    assert sorted(tuple(r) for r in merged.collect()) == [(1, t1, t2), (1, t2, None)]
+    history.write_merged(spark.createDataFrame([(1, T[0], None), (2, T[0], None)], SCHEMA))
+    for n in range(1, 6):
+        # A merge that wrote its rows but never committed; the next one closes the version at another time.
+        lost = spark.createDataFrame([(1, T[n - 1], T[n + 5]), (1, T[n + 5], None)], SCHEMA)
+        lost.withColumn("open", lost["valid_to"].isNull()).write.partitionBy("open").option(
+            "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false"
+        ).parquet(f"{root}/step={2 * n}")
+        merged = [(1, T[n - 1], T[n]), (1, T[n], None), (2, T[0], None)]
+        stored = history.write_merged(spark.createDataFrame(merged, SCHEMA))
+        closed = [(1, T[i], T[i + 1]) for i in range(n)]
+        assert sorted(map(tuple, stored.collect()), key=str) == sorted([*closed, (1, T[n], None), (2, T[0], None)], key=str)
+        assert history.read_open().count() == 2
+
+
+def test_history_without_rows(spark):
+    history = HistoryTable(spark, new_workspace(spark, "history-store") + "/empty")
+    assert history.read() is None and history.read_open() is None
+    assert history.write_merged(spark.createDataFrame([], SCHEMA)).count() == 0

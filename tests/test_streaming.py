@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from conftest import frame
 from pyspark.sql import functions as F
 
 from tidemark.operators import product, staging
-from tidemark.plans.store import new_workspace
+from tidemark.plans.store import HistoryTable, new_workspace
 from tidemark.sources import schemas
 from tidemark.streaming import jobs
 
@@ -58,3 +60,16 @@ def test_ingest_writes_each_row_once_into_day_folders(spark):
     assert out.count() == 40
     assert out.filter(F.col("event_date") != F.to_date("event_timestamp")).count() == 0
     assert out.select("event_date").distinct().count() == 5
+
+
+def test_history_breaks_ties_across_files_like_the_batch_job(spark):
+    work = new_workspace(spark, "test-history-ties")
+    at = dt.datetime(2024, 3, 1)
+    row = {"id": 1, "user_id": 1, "product": "p", "plan_name": "starter", "billing_period": "monthly", "discount_cents": 0,
+           "status": "active", "updated_at": "2024-02-01T00:00:00", "extracted_at": at}
+    # Made-up extracts: two files capture the same subscription at the same instant with different amounts.
+    for i, amount in enumerate((1000, 2000)):
+        frame(spark, schemas.SUBSCRIPTION_EXTRACTS, [row | {"amount_cents": amount}]).coalesce(1).write.parquet(f"{work}/landing/f{i}")
+    jobs.merge_history(spark, f"{work}/landing/*", f"{work}/stream", f"{work}/ck").awaitTermination()
+    streamed = HistoryTable(spark, f"{work}/stream").read().select("subscription_amount").collect()
+    assert [r.subscription_amount for r in streamed] == [10.0]

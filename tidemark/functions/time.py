@@ -8,12 +8,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+ISO_TIMESTAMP = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d{1,6})?$"
+
+
 def parse_iso_timestamp(c: Column) -> Column:
     """ISO-8601 text without zone (``T`` or space, up to six fraction digits) as UTC.
 
-    Unreadable text becomes NULL instead of failing the job.
+    Any other text becomes NULL, also what a cast would accept: a lone year or
+    time, a zone, or more fraction digits than a timestamp holds.
     """
-    return c.try_cast("timestamp")
+    return F.when(c.rlike(ISO_TIMESTAMP), c.try_cast("timestamp"))
 
 
 def utc_date(c: Column) -> Column:

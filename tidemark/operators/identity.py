@@ -5,14 +5,7 @@ or identify call that carries both ids. Each connected component is labelled
 by its smallest node, users ordering before devices, so a component with any
 user is labelled by its smallest user id.
 
-Labels are found by iterated min-label propagation over the edge list, all
-as DataFrame joins and aggregates: each round every node takes the smallest
-label among itself and its neighbours, then jumps to its label's label
-(pointer jumping), until no label changes. Jumping halves the remaining
-distance to the component minimum, so long chains take a logarithmic number
-of rounds. Each round's labels are checkpointed to the session's checkpoint
-folder, so lineage stays short and a lost executor recomputes at most one
-round.
+Labels come from ``components``, which needs few rounds however long a chain is.
 """
 
 from __future__ import annotations
@@ -20,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.operators.components import connected_labels
+
 C = F.col
 
 def _user_node(user_id):
@@ -30,35 +25,6 @@ def _device_node(anonymous_id):
     return F.struct(F.lit(1).alias("k"), F.lit(0).cast("long").alias("u"), anonymous_id.alias("a"))
 
 
-def connected_labels(edges: DataFrame) -> DataFrame:
-    """Min-label of every node of an undirected edge list (``src``, ``dst`` structs).
-
-    Runs until no label changes; labels only decrease, so this always ends.
-    """
-    both = edges.select("src", "dst").unionByName(edges.select(C("dst").alias("src"), C("src").alias("dst")))
-    both = both.distinct().checkpoint()
-    labels = both.groupBy(C("src").alias("node")).agg(F.least(F.min("dst"), F.min("src")).alias("label"))
-    labels = labels.checkpoint()
-    while True:
-        offers = both.join(labels.select(C("node").alias("dst"), C("label").alias("offer")), "dst").groupBy(
-            C("src").alias("node")
-        ).agg(F.min("offer").alias("offer"))
-        stepped = labels.join(offers, "node", "left").select(
-            "node", F.least(C("label"), F.coalesce(C("offer"), C("label"))).alias("label"), C("label").alias("old")
-        )
-        # Pointer jumping: adopt the label of the node named by the new label.
-        jumps = labels.select(C("node").alias("label"), C("label").alias("jump"))
-        updated = stepped.join(jumps, "label", "left").select(
-            "node", F.least(C("label"), F.coalesce(C("jump"), C("label"))).alias("label"), "old"
-        )
-        updated = updated.checkpoint()
-        changed = updated.filter(C("label") != C("old")).limit(1).count()
-        labels = updated.select("node", "label")
-        if changed == 0:
-            break
-    return labels
-
-
 def identity_stitching(tracks: DataFrame, identifies: DataFrame) -> DataFrame:
     """One row per anonymous id: its resolved user (smallest in its component) and user count."""
     pairs = tracks.select("anonymous_id", "user_id").unionByName(identifies.select("anonymous_id", "user_id"))

@@ -1,9 +1,7 @@
-"""Small lookup tables and the rule for broadcasting them.
+"""Small lookup tables, keyed and de-duplicated before they are joined.
 
-A lookup is broadcast only after counting it: below ``MAX_BROADCAST_ROWS``
-rows every executor gets a copy and the large side is never shuffled for the
-join; above it the DataFrame is returned unhinted and the planner (with AQE)
-picks a shuffle join, so a lookup that grows cannot exhaust executor memory.
+No join is hinted: Spark broadcasts a lookup whose measured size is small and
+shuffles one that has grown, so building a plan starts no job.
 """
 
 from __future__ import annotations
@@ -11,18 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup copied to every executor.
-MAX_BROADCAST_ROWS = 100_000
-
 C = F.col
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast hint for ``df`` if it has at most ``max_rows`` rows, else ``df`` unchanged."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def channel_rules(utm_channels: DataFrame) -> DataFrame:
     """Channel lookup keyed by source and medium, NULL and empty text being one value.
 
@@ -38,24 +27,24 @@ def channel_rules(utm_channels: DataFrame) -> DataFrame:
 
 
 def prepared_channels(utm_channels: DataFrame) -> DataFrame:
-    """Channel rules ready to join: keyed, de-duplicated and broadcast when small."""
+    """Channel rules ready to join: keyed and de-duplicated."""
     if "rule_source" in utm_channels.columns:
         return utm_channels
-    return bounded_broadcast(channel_rules(utm_channels))
+    return channel_rules(utm_channels)
 
 
 def prepared_plans(plan_catalog: DataFrame) -> DataFrame:
-    """Plan limits ready to join: keyed, de-duplicated and broadcast when small."""
+    """Plan limits ready to join: keyed and de-duplicated."""
     if "plan_product" in plan_catalog.columns:
         return plan_catalog
-    return bounded_broadcast(plan_limits(plan_catalog))
+    return plan_limits(plan_catalog)
 
 
 def prepared_features(product_features: DataFrame) -> DataFrame:
-    """Feature flags ready to join: keyed, de-duplicated and broadcast when small."""
+    """Feature flags ready to join: keyed and de-duplicated."""
     if "flag_product" in product_features.columns:
         return product_features
-    return bounded_broadcast(feature_flags(product_features))
+    return feature_flags(product_features)
 
 
 def attach_channel(df: DataFrame, utm_channels: DataFrame, name: str = "acquisition_channel") -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions import cents, from_cents, month_start, round_half_away, surrogate_key, utc_date
-from tidemark.operators.lookups import attach_channel, bounded_broadcast
+from tidemark.operators.lookups import attach_channel
 
 C = F.col
 
@@ -152,7 +152,7 @@ def rpt_marketing_roi(campaigns: DataFrame, acquisitions: DataFrame) -> DataFram
             "channel_avg_days_to_convert"
         ),
     )
-    joined = campaigns.join(bounded_broadcast(per_channel), "acquisition_channel", "left")
+    joined = campaigns.join(per_channel, "acquisition_channel", "left")
     mrr_per_user = F.when(
         C("users_acquired") > 0, round_half_away(C("total_mrr_generated") / C("users_acquired"), 2)
     )

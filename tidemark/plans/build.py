@@ -83,7 +83,7 @@ class Models:
     def stg_identifies(self) -> DataFrame:
         return staging.stg_identifies(self.sources.identify_calls)
 
-    # Lookups are keyed, size-checked and broadcast once per model graph.
+    # Lookups are keyed once per model graph.
     @cached_property
     def plan_catalog(self) -> DataFrame:
         return lookups.prepared_plans(self.sources.plan_catalog)

@@ -17,14 +17,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import history, identity, marketing, models, product, quality
+from tidemark.operators import history, identity, marketing, models, product, quality, staging
 from tidemark.operators.quality import FreshnessPolicy, enforce_contract
 from tidemark.plans import contracts
 from tidemark.plans.build import BUILD_LEVELS, MARTS, BuildParameters, Models, utc_session
 from tidemark.plans.mrr import build_mrr_daily
 from tidemark.plans.store import HistoryTable, VersionedTable, new_workspace, write_table
 from tidemark.sources import Sources, read_source
-from tidemark.sources.schemas import SOURCES, TIME_TEXT_COLUMNS
+from tidemark.sources.schemas import CRM_ACCOUNTS, CRM_OPPORTUNITIES, SOURCES, TIME_TEXT_COLUMNS
 
 C = F.col
 log = logging.getLogger(__name__)
@@ -45,6 +45,12 @@ def _require(report: DataFrame, what: str) -> None:
         raise CheckFailed(f"{what}: {[r.asDict() for r in bad]}")
 
 
+def _report(report: DataFrame) -> None:
+    """Log every failed check of a report; the table stays published."""
+    for row in report.filter("status = 'fail'").collect():
+        log.warning("check failed: %s", ", ".join(f"{k}={v}" for k, v in row.asDict().items()))
+
+
 def _require_key(df: DataFrame, column: str, table: str) -> None:
     checks = [quality.Check(table, "unique", (column,)), quality.Check(table, "not_null", (column,))]
     _require(quality.run_checks(df.sparkSession, checks, {table: df}), f"{table}.{column} key")
@@ -157,7 +163,7 @@ def customers_build(spark: SparkSession, root: str) -> DataFrame:
         quality.Check("dim_customers", "between", ("current_mrr",), lo=0, hi=100_000)
     ]
     # A user with two billing customers repeats by design; the report keeps that visible.
-    quality.run_checks(spark, checks, {"dim_customers": stored}).collect()
+    _report(quality.run_checks(spark, checks, {"dim_customers": stored}))
     return stored
 
 
@@ -167,7 +173,7 @@ def subscriptions_dim_build(spark: SparkSession, root: str) -> DataFrame:
     dim = enforce_contract(m.dim_subscriptions, contracts.DIM_SUBSCRIPTIONS, "dim_subscriptions")
     stored = _publish(spark, dim, "dim_subscriptions")
     checks = [quality.Check("dim_subscriptions", "between", ("monthly_amount",), lo=0, hi=5_000)]
-    quality.run_checks(spark, checks, {"dim_subscriptions": stored}).collect()
+    _report(quality.run_checks(spark, checks, {"dim_subscriptions": stored}))
     return stored
 
 
@@ -316,13 +322,16 @@ def ltv_model(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------------ history
 
 
+def merge_pricing_history(spark: SparkSession, extracts: DataFrame, table_root: str) -> DataFrame:
+    """Merge captured subscription rows into the pricing history stored at ``table_root``; return all of it."""
+    table = HistoryTable(spark, table_root)
+    return table.write_merged(history.subscription_pricing_history(table.read_open(), extracts))
+
+
 def subscription_pricing_history(spark: SparkSession, root: str, table_root: str | None = None) -> DataFrame:
     """Merge all captured subscription rows into the stored pricing history and store it."""
-    utc_session(spark)
-    table = HistoryTable(spark, table_root or f"{new_workspace(spark, 'history')}/subscription_pricing_history")
-    extracts = read_source(spark, root, "subscription_extracts", with_position=True)
-    merged = history.subscription_pricing_history(table.read_open(), extracts)
-    return table.write_merged(merged)
+    extracts = read_source(utc_session(spark), root, "subscription_extracts", with_position=True)
+    return merge_pricing_history(spark, extracts, table_root or f"{new_workspace(spark, 'history')}/subscription_pricing_history")
 
 
 def user_plan_history(spark: SparkSession, root: str, table_root: str | None = None) -> DataFrame:
@@ -537,7 +546,7 @@ def source_load(spark: SparkSession, root: str, out_root: str | None = None) ->
 
 
 def quality_relations(m: Models) -> dict[str, DataFrame]:
-    """Every relation the declared checks name, except the CRM tables (not landed)."""
+    """Every relation the declared checks name."""
     rel = {name: m.sources.table(name) for name in SOURCES if name not in ("plan_catalog", "product_features", "utm_channels")}
     for name in (
         "stg_users",
@@ -559,11 +568,14 @@ def quality_relations(m: Models) -> dict[str, DataFrame]:
         *MARTS,
     ):
         rel[name] = getattr(m, name)
+    for name, schema in (("crm_accounts", CRM_ACCOUNTS), ("crm_opportunities", CRM_OPPORTUNITIES)):
+        rel[name] = read_source(m.spark, m.sources.root, name, schema)
+        rel[f"stg_{name}"] = getattr(staging, f"stg_{name}")(rel[name])
     return rel
 
 
 def quality_suite(spark: SparkSession, root: str) -> DataFrame:
-    """All 108 declared checks graded in one report; CRM checks are skipped when CRM tables are absent.
+    """All 108 declared checks graded in one report.
 
     The report is a single plan, so a relation that several checks read (the
     engagement aggregate, the customer dimension, ...) is computed once: its

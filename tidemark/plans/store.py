@@ -20,9 +20,10 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 VERSION_PATTERN = re.compile(r"^v(\d{6})$")
-CLOSED_PART_PATTERN = re.compile(r"^from_v(\d{6})_[0-9a-f]+$")
+STEP_PATTERN = re.compile(r"^step=(\d+)$")
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -129,58 +130,52 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
 
 
 class HistoryTable:
-    """A type-2 history stored as append-only closed versions plus the current open versions.
+    """A type-2 history stored as one committed step per merge.
 
-    Closed versions never change, so a merge rewrites only the open versions
-    (one row per key) and appends the versions it closes as a new part; its
-    cost follows the open set and the batch, not the whole history.
+    A step holds the versions that its merge closed and all versions that were
+    open after it, in two sub-folders of one write. Either all of it counts or,
+    if the write failed, none, so a merge can be retried with any other batch.
+    Closed versions never change; a merge therefore costs as much as the open
+    versions and the batch, not the whole history.
 
-    Layout below ``root``: ``open/`` is a ``VersionedTable``; ``closed/`` holds
-    parts named ``from_v<n>_<id>``, each written before open version ``n + 1``
-    and counted only once that version is committed. A merge retried after a
-    failure recomputes the same part; one committed part per ``n`` is read.
+    Layout below ``root``: ``step=<n>/open=false`` and ``step=<n>/open=true``.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.open = VersionedTable(spark, f"{self.root}/open")
 
-    def _closed_parts(self, below: int) -> list[str]:
-        fs, p = _fs(self.spark, f"{self.root}/closed")
-        if not fs.exists(p):
-            return []
-        chosen: dict[int, str] = {}
-        for status in sorted(fs.listStatus(p), key=lambda s: s.getPath().getName()):
-            m = CLOSED_PART_PATTERN.match(status.getPath().getName())
-            if not m or not fs.exists(status.getPath().suffix("/_SUCCESS")):
-                continue
-            n = int(m.group(1))
-            if n < below and n not in chosen:
-                chosen[n] = status.getPath().toString()
-        return [chosen[n] for n in sorted(chosen)]
+    def _steps(self) -> dict[int, tuple[str, bool]]:
+        """Folder of every step ever started, and whether it was committed with rows in it."""
+        fs, p = _fs(self.spark, self.root)
+        found = {}
+        for status in fs.listStatus(p) if fs.exists(p) else []:
+            if m := STEP_PATTERN.match(status.getPath().getName()):
+                names = {s.getPath().getName() for s in fs.listStatus(status.getPath())}
+                found[int(m.group(1))] = status.getPath().toString(), "_SUCCESS" in names and len(names) > 1
+        return found
+
+    def _read(self) -> tuple[DataFrame, int] | None:
+        steps = {n: path for n, (path, full) in self._steps().items() if full}
+        if not steps:
+            return None
+        rows = self.spark.read.option("basePath", self.root).parquet(*[steps[n] for n in sorted(steps)])
+        return rows, max(steps)
 
     def read_open(self) -> DataFrame | None:
-        return self.open.read()
+        """The open versions, one row per key; None before the first merge."""
+        found = self._read()
+        return found and found[0].filter(F.col("open") & (F.col("step") == found[1])).drop("step", "open")
 
     def read(self) -> DataFrame | None:
-        """The whole history: committed closed parts and the current open versions."""
-        versions = self.open.versions()
-        if not versions:
-            return None
-        current = self.open.read()
-        parts = self._closed_parts(below=versions[-1])
-        if not parts:
-            return current
-        closed = self.spark.read.parquet(*parts).select(*current.columns)
-        return closed.unionByName(current)
+        """The whole history: all closed versions and the open ones; None before the first merge."""
+        found = self._read()
+        return found and found[0].filter(~F.col("open") | (F.col("step") == found[1])).drop("step", "open")
 
     def write_merged(self, merged: DataFrame) -> DataFrame:
         """Store the result of merging a batch into the open versions; return the whole history."""
-        versions = self.open.versions()
-        n = versions[-1] if versions else 0
-        merged.filter(merged["valid_to"].isNotNull()).write.mode("errorifexists").parquet(
-            f"{self.root}/closed/from_v{n:06d}_{uuid.uuid4().hex[:12]}"
-        )
-        self.open.write(merged.filter(merged["valid_to"].isNull()))
-        return self.read()
+        step = max(self._steps(), default=0) + 1
+        path = f"{self.root}/step={step}"
+        merged.withColumn("open", F.col("valid_to").isNull()).write.mode("errorifexists").partitionBy("open").parquet(path)
+        stored = self.read()
+        return merged if stored is None else stored

@@ -37,6 +37,10 @@ ENGAGEMENT_KEY = ("user_id", "product", "activity_date")
 ACTIVE_USERS_KEY = ("activity_date", "product")
 
 
+#: Most files that one batch of usage events writes for a day.
+FILES_PER_DAY = 4
+
+
 def _file_stream(spark: SparkSession, landing: str, schema, max_files: int | None) -> DataFrame:
     reader = spark.readStream.schema(schema)
     if max_files:
@@ -58,11 +62,16 @@ def ingest_usage_events(
     max_files: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Append typed usage events to ``table``, one folder per UTC event day."""
+    """Append typed usage events to ``table``, one folder per UTC event day.
+
+    Each batch brings its days together first, a day's events in at most
+    ``FILES_PER_DAY`` parts, so it writes no more files than that per day.
+    """
     events = staging.stg_usage_events(_file_stream(spark, landing, USAGE_EVENTS, max_files))
     typed = events.withColumn("event_date", utc_date(C("event_timestamp")))
+    gathered = typed.repartition("event_date", F.pmod(F.xxhash64("event_id"), F.lit(FILES_PER_DAY)))
     writer = (
-        typed.writeStream.format("parquet")
+        gathered.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
         .partitionBy("event_date")
         .outputMode("append")
@@ -276,7 +285,9 @@ def merge_history(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Merge each batch of captured subscription rows into the stored pricing history."""
-    extracts = _file_stream(spark, landing, SUBSCRIPTION_EXTRACTS, max_files)
+    extracts = _file_stream(spark, landing, SUBSCRIPTION_EXTRACTS, max_files).select(
+        "*", C("_metadata.file_path").alias("_source_file"), C("_metadata.row_index").alias("_source_row")
+    )
     table = HistoryTable(spark, table_root)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
