@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from tidemark.operators import marketing, models, product
 from tidemark.plans import jobs
+from tidemark.plans.store import new_workspace, write_table
 
 
 def _within(estimate, exact, rel, small_abs=2):
@@ -60,3 +63,17 @@ def test_churn_model_ranks_held_out_users(spark, data_dir):
     assert all(0.0 <= r.churn_score <= 1.0 for r in rows)
     assert all(r.held_out == (r.user_id % 5 == 0) for r in rows)
     assert auc is not None and auc >= 0.75
+
+
+def test_revenue_model_beats_the_mean_without_later_data(spark, data_dir):
+    m = jobs._models(spark, f"{data_dir}/sf0.1")
+    cutoff = dt.date(2025, 7, 1)
+
+    def outlook(events, usage):
+        return models.revenue_outlook(m.stg_users, usage, events, m.fct_revenue, m.stg_subscriptions, cutoff)
+
+    whole = outlook(m.subscription_events, m.user_engagement_daily)
+    early = outlook(m.subscription_events.filter(F.col("event_date") < F.lit(cutoff)), m.user_engagement_daily.filter(F.col("activity_date") < F.lit(cutoff)))
+    assert sorted(map(tuple, whole.collect()), key=str) == sorted(map(tuple, early.collect()), key=str)
+    _, rmse, mean_rmse = models.revenue_model(write_table(whole, new_workspace(spark, "test-outlook")))
+    assert rmse < 0.9 * mean_rmse

@@ -8,15 +8,19 @@ training, and the held-out score quality is reported beside the scores.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvaluator
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.money import cents, from_cents
+
 C = F.col
 
 CATEGORICAL = ("account_tier", "company_size", "industry", "signup_source")
@@ -35,17 +39,14 @@ NUMERIC = (
     "total_revenue",
     "annualized_revenue",
 )
-# Revenue features are the target of the revenue model, not its inputs.
-REVENUE_TARGETS = ("total_revenue", "annualized_revenue")
-
 HOLDOUT_MODULUS = 5
 
 
-def _feature_stages(numeric: tuple[str, ...]) -> list:
-    indexed = [f"{c}_idx" for c in CATEGORICAL]
-    encoded = [f"{c}_vec" for c in CATEGORICAL]
+def _feature_stages(numeric: tuple[str, ...], categorical: tuple[str, ...] = CATEGORICAL) -> list:
+    indexed = [f"{c}_idx" for c in categorical]
+    encoded = [f"{c}_vec" for c in categorical]
     return [
-        StringIndexer(inputCols=list(CATEGORICAL), outputCols=indexed, handleInvalid="keep"),
+        StringIndexer(inputCols=list(categorical), outputCols=indexed, handleInvalid="keep"),
         OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
         VectorAssembler(inputCols=[*numeric, *encoded], outputCol="features", handleInvalid="keep"),
     ]
@@ -79,20 +80,56 @@ def churn_propensity(features: DataFrame, statuses: DataFrame, seed: int = 7) ->
     return scored.select("user_id", "churn_score", "held_out"), auc
 
 
-def revenue_model(features: DataFrame, seed: int = 7) -> tuple[DataFrame, float | None]:
-    """Predict each customer's total revenue from the other features; return (predictions, held-out RMSE)."""
-    numeric = tuple(c for c in NUMERIC if c not in REVENUE_TARGETS)
-    data = _one_row_per_user(features).withColumn("held_out", (C("user_id") % HOLDOUT_MODULUS) == 0)
-    learner = GBTRegressor(featuresCol="features", labelCol="total_revenue", maxIter=20, maxDepth=4, seed=seed)
-    model = Pipeline(stages=[*_feature_stages(numeric), learner]).fit(data.filter(~C("held_out")))
-    predicted = model.transform(data)
-    held = predicted.filter(C("held_out"))
-    rmse = None
-    if held.limit(1).count() > 0:
-        rmse = RegressionEvaluator(labelCol="total_revenue", predictionCol="prediction", metricName="rmse").evaluate(held)
-    return (
-        predicted.select(
-            "user_id", C("total_revenue").alias("actual_revenue"), C("prediction").alias("predicted_revenue"), "held_out"
-        ),
-        rmse,
+PROFILE = ("company_size", "industry", "signup_source")
+PAST = ("age_days", "active_days", "events", "starts", "stops", "mrr", "past_revenue")
+
+
+def revenue_outlook(
+    users: DataFrame, engagement: DataFrame, events: DataFrame, revenue: DataFrame, subs: DataFrame, cutoff: dt.date
+) -> DataFrame:
+    """Per user that existed at ``cutoff``: what was known by then, and ``future_revenue`` from that day on.
+
+    MRR at the cut-off is the sum of all lifecycle changes before it, so no
+    later status enters the features.
+    """
+    day = F.lit(cutoff)
+    activity = engagement.filter(C("activity_date") < day).groupBy("user_id").agg(
+        F.count_distinct("activity_date").alias("active_days"), F.sum("event_count").alias("events")
     )
+    lifecycle = events.filter(C("event_date") < day).groupBy("user_id").agg(
+        F.count_if(C("event_type") == "new").alias("starts"),
+        F.count_if(C("event_type") != "new").alias("stops"),
+        F.sum("mrr_change").alias("mrr"),
+    )
+    past = C("revenue_date") < day
+    paid = revenue.groupBy("stripe_subscription_id").agg(
+        F.sum(F.when(past, cents(C("net_revenue")))).alias("past_c"), F.sum(F.when(~past, cents(C("net_revenue")))).alias("future_c")
+    )
+    owners = subs.select("stripe_subscription_id", "user_id").distinct()
+    earned = paid.join(owners, "stripe_subscription_id").groupBy("user_id").agg(F.sum("past_c").alias("past_c"), F.sum("future_c").alias("future_c"))
+    known = users.filter(C("created_at") < day).dropDuplicates(["user_id"])
+    joined = known.join(activity, "user_id", "left").join(lifecycle, "user_id", "left").join(earned, "user_id", "left")
+    numbers = {
+        "age_days": F.datediff(day, "created_at"),
+        "past_revenue": from_cents(F.coalesce("past_c", F.lit(0))),
+        "future_revenue": from_cents(F.coalesce("future_c", F.lit(0))),
+    } | {c: F.coalesce(c, F.lit(0)) for c in ("active_days", "events", "starts", "stops", "mrr")}
+    return joined.select("user_id", *PROFILE, *[c.cast("double").alias(n) for n, c in numbers.items()])
+
+
+def revenue_model(outlook: DataFrame, seed: int = 7) -> tuple[DataFrame, float | None, float | None]:
+    """Predict each user's revenue after the cut-off of ``revenue_outlook``.
+
+    Returns the predictions, their root mean squared error on held-out users
+    and that of predicting the training mean for everyone.
+    """
+    data = outlook.withColumn("held_out", (C("user_id") % HOLDOUT_MODULUS) == 0)
+    training = data.filter(~C("held_out"))
+    learner = GBTRegressor(featuresCol="features", labelCol="future_revenue", maxIter=20, maxDepth=4, seed=seed)
+    predicted = Pipeline(stages=[*_feature_stages(PAST, PROFILE), learner]).fit(training).transform(data)
+    mean = training.agg(F.avg("future_revenue")).first()[0]
+    error = F.sqrt(F.avg((C("future_revenue") - C("prediction")) ** 2))
+    plain = F.sqrt(F.avg((C("future_revenue") - F.lit(mean)) ** 2))
+    rmse, mean_rmse = predicted.filter("held_out").agg(error, plain).first()
+    columns = ["user_id", C("future_revenue").alias("actual_revenue"), C("prediction").alias("predicted_revenue"), "held_out"]
+    return predicted.select(*columns), rmse, mean_rmse

@@ -310,12 +310,14 @@ def churn_propensity_model(spark: SparkSession, root: str) -> DataFrame:
     return scores
 
 
-def ltv_model(spark: SparkSession, root: str) -> DataFrame:
-    """Train a revenue model on the prepared features and predict every customer's revenue."""
+def ltv_model(spark: SparkSession, root: str, cutoff: dt.date = dt.date(2025, 7, 1)) -> DataFrame:
+    """Learn revenue after ``cutoff`` from what was known by then, and predict it for every customer."""
     m = _models(spark, root)
-    features = _publish(spark, m.ltv_features, "ltv_features")
-    predictions, rmse = models.revenue_model(features)
-    log.warning("revenue model: held-out RMSE %s", rmse)
+    outlook = models.revenue_outlook(
+        m.stg_users, m.user_engagement_daily, m.subscription_events, m.fct_revenue, m.stg_subscriptions, cutoff
+    )
+    predictions, rmse, mean_rmse = models.revenue_model(_publish(spark, outlook, "revenue_outlook"))
+    log.warning("revenue model: held-out RMSE %s, of the mean %s", rmse, mean_rmse)
     return predictions
 
 
