@@ -120,16 +120,20 @@ def revenue_outlook(
 def revenue_model(outlook: DataFrame, seed: int = 7) -> tuple[DataFrame, float | None, float | None]:
     """Predict each user's revenue after the cut-off of ``revenue_outlook``.
 
-    Returns the predictions, their root mean squared error on held-out users
-    and that of predicting the training mean for everyone.
+    A few accounts pay hundreds of times what others do, so the model learns
+    the logarithm of revenue. Returns the predictions, the root mean squared
+    error of that logarithm on held-out users, and the error of predicting the
+    training mean for everyone.
     """
-    data = outlook.withColumn("held_out", (C("user_id") % HOLDOUT_MODULUS) == 0)
+    data = outlook.withColumn("held_out", (C("user_id") % HOLDOUT_MODULUS) == 0).withColumn(
+        "log_revenue", F.log1p(F.greatest("future_revenue", F.lit(0.0)))
+    )
     training = data.filter(~C("held_out"))
-    learner = GBTRegressor(featuresCol="features", labelCol="future_revenue", maxIter=20, maxDepth=4, seed=seed)
+    learner = GBTRegressor(featuresCol="features", labelCol="log_revenue", maxIter=20, maxDepth=4, seed=seed)
     predicted = Pipeline(stages=[*_feature_stages(PAST, PROFILE), learner]).fit(training).transform(data)
-    mean = training.agg(F.avg("future_revenue")).first()[0]
-    error = F.sqrt(F.avg((C("future_revenue") - C("prediction")) ** 2))
-    plain = F.sqrt(F.avg((C("future_revenue") - F.lit(mean)) ** 2))
+    mean = training.agg(F.avg("log_revenue")).first()[0]
+    error = F.sqrt(F.avg((C("log_revenue") - C("prediction")) ** 2))
+    plain = F.sqrt(F.avg((C("log_revenue") - F.lit(mean)) ** 2))
     rmse, mean_rmse = predicted.filter("held_out").agg(error, plain).first()
-    columns = ["user_id", C("future_revenue").alias("actual_revenue"), C("prediction").alias("predicted_revenue"), "held_out"]
+    columns = ["user_id", C("future_revenue").alias("actual_revenue"), F.expm1("prediction").alias("predicted_revenue"), "held_out"]
     return predicted.select(*columns), rmse, mean_rmse

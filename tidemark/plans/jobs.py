@@ -317,7 +317,7 @@ def ltv_model(spark: SparkSession, root: str, cutoff: dt.date = dt.date(2025, 7,
         m.stg_users, m.user_engagement_daily, m.subscription_events, m.fct_revenue, m.stg_subscriptions, cutoff
     )
     predictions, rmse, mean_rmse = models.revenue_model(_publish(spark, outlook, "revenue_outlook"))
-    log.warning("revenue model: held-out RMSE %s, of the mean %s", rmse, mean_rmse)
+    log.warning("revenue model: held-out error of log revenue %s, of the mean %s", rmse, mean_rmse)
     return predictions
 
 
