@@ -138,6 +138,7 @@ def test_benchmark_in_several_passes(spark, docs, monkeypatch):
     index = decontamination.build_index(docs)
     once = decontamination.search(index, items).select("doc_id", "n_hit", "spans", F.array_sort("items"))
     monkeypatch.setattr(decontamination, "QUERY_WORDS", 5)
+    index = index.repartition(100)  # row numbers of late partitions are very large
     assert rows_of(once) == rows_of(decontamination.search(index, items).select("doc_id", "n_hit", "spans", F.array_sort("items")))
 
 

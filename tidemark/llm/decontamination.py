@@ -136,7 +136,7 @@ def search(index: DataFrame, items: DataFrame, length: int = 10, slack: int = 15
     passes = max(1, -(-total // (5 * QUERY_WORDS)))
     id_kind = dict(named.dtypes)["item_id"]
     schema = (
-        f"shard_doc long, doc_id {kind}, n_words long, spans array<struct<first:long,last:long>>,"
+        f"shard long, place int, doc_id {kind}, n_words long, spans array<struct<first:long,last:long>>,"
         f" items array<{id_kind}>, near_items array<{id_kind}>"
     )
     keyed = index.withColumn("shard", F.monotonically_increasing_id())
@@ -147,7 +147,7 @@ def search(index: DataFrame, items: DataFrame, length: int = 10, slack: int = 15
         hits = keyed.mapInArrow(_searcher(windows, slack, pa.int64() if id_kind == "bigint" else pa.string()), schema)
         found = hits if found is None else found.unionByName(hits)
     if passes > 1:
-        found = found.groupBy("shard_doc", "doc_id", "n_words").agg(
+        found = found.groupBy("shard", "place", "doc_id", "n_words").agg(
             *[F.flatten(F.collect_list(c)).alias(c) for c in ("spans", "items", "near_items")]
         )
         merged = F.expr(
@@ -194,17 +194,17 @@ def _searcher(shared, slack: int, id_type: pa.DataType):
                 spans = [[] for _ in ids]
                 for d, a, b in zip(owner, opens, shuts, strict=True):
                     spans[d].append({"first": int(a - first[d]), "last": int(b - first[d] - 1)})
-                key = (int(batch.column("shard")[row].as_py()) << 24) + np.arange(len(ids))
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(key, pa.int64()),
+                        batch.column("shard").take(pa.array(np.full(len(ids), row))),
+                        pa.array(np.arange(len(ids)), pa.int32()),
                         ids,
                         pa.array(counts, pa.int64()),
                         pa.array(spans, pa.list_(span)),
                         pa.array([list(x) for x in exact], pa.list_(id_type)),
                         pa.array([list(x) for x in near], pa.list_(id_type)),
                     ],
-                    ["shard_doc", "doc_id", "n_words", "spans", "items", "near_items"],
+                    ["shard", "place", "doc_id", "n_words", "spans", "items", "near_items"],
                 )
 
     return run

@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from tidemark.plans.store import new_workspace, write_table
 
 C = F.col
-#: Intervals per source in which keys are counted.
-INTERVALS = 1 << 14
+#: Intervals in which keys are counted, per unit of their natural logarithm. Whatever its quality weight, a document
+#: falls into any one interval with a probability below 0.37 / INTERVALS, so none of them can get crowded.
+INTERVALS = 1 << 12
 
 
 def targets(sizes: DataFrame, weights: Column, share: float = 1.0, epochs: int = 3) -> DataFrame:
@@ -81,7 +82,7 @@ def mix(
         C(source).alias("source"),
         F.coalesce(size, F.lit(0)).cast("long").alias("size"),
         (-F.log(uniform) / worth).alias("key"),
-    ).withColumn("interval", F.floor(INTERVALS * (1 - F.exp(-C("key")))).cast("int"))
+    ).withColumn("interval", F.floor(INTERVALS * F.log("key")).cast("int"))
     drawn = write_table(drawn, new_workspace(spark, "mixture-keys"))
     counted = write_table(drawn.groupBy("source", "interval").agg(F.sum("size").alias("held")), new_workspace(spark, "mixture-intervals"))
     sizes = counted.groupBy("source").agg(F.sum("held").alias("source_size"))
