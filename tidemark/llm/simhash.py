@@ -223,7 +223,8 @@ def near_duplicates(
     spark = docs.sparkSession
     prints = write_table(fingerprints(docs, shingle, doc_id, text), new_workspace(spark, "simhash-fingerprints"))
     groups = prints.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
-    labels = connected_labels(links(groups.select("fp"), distance)).select(C("node").alias("fp"), "label")
+    linked = write_table(links(groups.select("fp"), distance), new_workspace(spark, "simhash-links"))
+    labels = connected_labels(linked).select(C("node").alias("fp"), "label")
     labelled = groups.join(labels, "fp", "left").withColumn("label", F.coalesce("label", "fp"))
     components = labelled.groupBy("label").agg(F.min("first_id").alias("component_id"))
     named = labelled.join(components, "label").select("fp", "component_id")
