@@ -27,6 +27,9 @@ RAW_TABLES = (
     "plan_catalog",
     "product_features",
     "utm_channels",
+    "marketing_spend",
+    "crm_accounts",
+    "crm_opportunities",
     "supplier",
     "part",
 )

@@ -182,7 +182,7 @@ def fct_subscription_events(events: DataFrame) -> DataFrame:
     )
 
 
-def _subscription_plan_by_billing_id(subs: DataFrame) -> DataFrame:
+def subscription_plan_by_billing_id(subs: DataFrame) -> DataFrame:
     """One (product, plan_name) per billing subscription id, from its lowest subscription id."""
     return (
         subs.filter(C("stripe_subscription_id").isNotNull())
@@ -228,7 +228,7 @@ def fct_revenue(charges: DataFrame, invoices: DataFrame, subs: DataFrame) -> Dat
         C("created_at").alias("revenue_date"),
     )
     revenue = charge_rows.unionByName(invoice_rows)
-    plans = _subscription_plan_by_billing_id(subs)
+    plans = subscription_plan_by_billing_id(subs)
     joined = revenue.join(plans, "stripe_subscription_id", "left")
     return joined.select(
         "revenue_id",

@@ -154,8 +154,8 @@ REACTIVATED_FROM = ("canceled", "expired")
 ACTIVE_STATUSES = ("active", "trial", "past_due")
 
 
-def subscription_movements(history: DataFrame) -> DataFrame:
-    """Upgrade, downgrade and reactivation events from consecutive history versions.
+def _movements(history: DataFrame) -> DataFrame:
+    """Consecutive versions of each subscription that differ by a movement, with its type and plans.
 
     A return from canceled or expired to active, trial or past-due is a
     reactivation; otherwise a higher monthly amount is an upgrade and a lower
@@ -167,6 +167,9 @@ def subscription_movements(history: DataFrame) -> DataFrame:
         "valid_from",
         "subscription_status",
         "monthly_amount",
+        "product",
+        "plan_name",
+        F.lag("plan_name").over(w).alias("from_plan"),
         F.lag("subscription_status").over(w).alias("prev_status"),
         F.lag("monthly_amount").over(w).alias("prev_amount"),
         F.lag("valid_from").over(w).alias("prev_from"),
@@ -180,17 +183,38 @@ def subscription_movements(history: DataFrame) -> DataFrame:
         .when(change_c > 0, F.lit("upgrade"))
         .when(change_c < 0, F.lit("downgrade"))
     )
-    return (
-        paired.withColumn("event_type", kind)
-        .filter(C("event_type").isNotNull())
-        .select(
-            "subscription_id",
-            "event_type",
-            C("valid_from").alias("event_date"),
-            C("prev_amount").alias("previous_mrr_amount"),
-            C("monthly_amount").alias("mrr_amount"),
-            from_cents(change_c).alias("mrr_change"),
-        )
+    return paired.withColumn("event_type", kind).withColumn("change_c", change_c).filter(C("event_type").isNotNull())
+
+
+def subscription_movements(history: DataFrame) -> DataFrame:
+    """Upgrade, downgrade and reactivation events from consecutive history versions."""
+    return _movements(history).select(
+        "subscription_id",
+        "event_type",
+        C("valid_from").alias("event_date"),
+        C("prev_amount").alias("previous_mrr_amount"),
+        C("monthly_amount").alias("mrr_amount"),
+        from_cents(C("change_c")).alias("mrr_change"),
+    )
+
+
+def expansion_by_plan(history: DataFrame) -> DataFrame:
+    """MRR gained by upgrades and lost by downgrades between each two plans of a product.
+
+    The type follows the amount, not the plan's rank, so a pair can hold both.
+    Reactivations and price changes within a plan do not count.
+    """
+    moved = _movements(history).filter(C("event_type").isin("upgrade", "downgrade") & (C("plan_name") != C("from_plan")))
+
+    def total(kind: str):
+        return from_cents(F.sum(F.when(C("event_type") == kind, C("change_c")).otherwise(0)))
+
+    return moved.groupBy("product", "from_plan", C("plan_name").alias("to_plan")).agg(
+        F.count_if(C("event_type") == "upgrade").alias("upgrades"),
+        F.count_if(C("event_type") == "downgrade").alias("downgrades"),
+        total("upgrade").alias("expansion_mrr"),
+        total("downgrade").alias("contraction_mrr"),
+        from_cents(F.sum("change_c")).alias("net_mrr_change"),
     )
 
 

@@ -17,14 +17,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import history, identity, marketing, models, product, quality, staging
+from tidemark.operators import history, identity, marketing, models, product, quality, reports, staging
 from tidemark.operators.quality import FreshnessPolicy, enforce_contract
 from tidemark.plans import contracts
 from tidemark.plans.build import BUILD_LEVELS, MARTS, BuildParameters, Models, utc_session
 from tidemark.plans.mrr import build_mrr_daily
 from tidemark.plans.store import HistoryTable, VersionedTable, new_workspace, write_table
 from tidemark.sources import Sources, read_source
-from tidemark.sources.schemas import CRM_ACCOUNTS, CRM_OPPORTUNITIES, SOURCES, TIME_TEXT_COLUMNS
+from tidemark.sources.schemas import CRM_ACCOUNTS, CRM_OPPORTUNITIES, MARKETING_SPEND, SOURCES, TIME_TEXT_COLUMNS
 
 C = F.col
 log = logging.getLogger(__name__)
@@ -321,6 +321,37 @@ def ltv_model(spark: SparkSession, root: str, cutoff: dt.date = dt.date(2025, 7,
     return predictions
 
 
+# ------------------------------------------------------------------ reports
+
+
+def billing_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    m = _models(spark, root)
+    return reports.billing_reconciliation(m.stg_charges, m.stg_invoices)
+
+
+def revenue_recognition(spark: SparkSession, root: str, params: BuildParameters | None = None) -> DataFrame:
+    m = _models(spark, root, params)
+    return reports.revenue_recognition(m.stg_invoices, m.stg_subscriptions, m.params.start_date, m.params.as_of)
+
+
+def campaign_cost_return(spark: SparkSession, root: str) -> DataFrame:
+    m = _models(spark, root)
+    spend = read_source(spark, root, "marketing_spend", MARKETING_SPEND)
+    return reports.campaign_cost_return(spend, m.stg_users, m.stg_subscriptions, m.stg_charges)
+
+
+def churn_signals(spark: SparkSession, root: str, params: BuildParameters | None = None) -> DataFrame:
+    m = _models(spark, root, params)
+    return reports.churn_signals(m.stg_subscriptions, m.user_engagement_daily, m.stg_charges, m.params.as_of)
+
+
+def won_deals_vs_mrr(spark: SparkSession, root: str) -> DataFrame:
+    m = _models(spark, root)
+    accounts = read_source(spark, root, "crm_accounts", CRM_ACCOUNTS)
+    opportunities = read_source(spark, root, "crm_opportunities", CRM_OPPORTUNITIES)
+    return reports.won_deals_vs_mrr(accounts, opportunities, m.stg_users, m.stg_subscriptions)
+
+
 # ------------------------------------------------------------------ history
 
 
@@ -347,6 +378,10 @@ def subscription_movements(spark: SparkSession, root: str) -> DataFrame:
     return history.subscription_movements(subscription_pricing_history(spark, root))
 
 
+def expansion_by_plan(spark: SparkSession, root: str) -> DataFrame:
+    return history.expansion_by_plan(subscription_pricing_history(spark, root))
+
+
 def mrr_history_daily(spark: SparkSession, root: str, params: BuildParameters | None = None) -> DataFrame:
     """Daily MRR per product from the pricing history, with expansion and contraction filled."""
     p = params or BuildParameters()

@@ -97,9 +97,11 @@ CRM_ACCOUNTS = _schema(
 )
 
 CRM_OPPORTUNITIES = _schema(
-    "id string, account_id string, name string, amount long, created_date string, close_date string"
+    "id string, account_id string, name string, amount long, is_won boolean, created_date string, close_date string"
 )
 
+MARKETING_SPEND = _schema("utm_campaign string, spend_month date, currency string, spend_cents long")
+
 # Raw tables by file name, with the column holding their load time (None for lookups).
 SOURCES: dict[str, tuple[T.StructType, str | None]] = {
     "users": (USERS, "loaded_at"),
