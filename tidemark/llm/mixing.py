@@ -21,7 +21,7 @@ from tidemark.plans.store import new_workspace, write_table
 C = F.col
 #: Intervals in which keys are counted, per unit of their natural logarithm. Whatever its quality weight, a document
 #: falls into any one interval with a probability below 0.37 / INTERVALS, so none of them can get crowded.
-INTERVALS = 1 << 12
+INTERVALS = 1 << 10
 
 
 def targets(sizes: DataFrame, weights: Column, share: float = 1.0, epochs: int = 3) -> DataFrame:
