@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tidemark.plans import jobs
-from tidemark.plans.store import new_workspace
+from tidemark.plans.build import BuildParameters
+from tidemark.plans.store import VersionedTable, new_workspace
 from tidemark.sources import SchemaDriftError
 from tidemark.sources.schemas import SOURCES
 
@@ -51,3 +54,14 @@ def test_quality_suite_grades_all_declared_checks(spark, data_dir):
     assert statuses <= {"pass", "fail"}
     by = {(r.table_name, r.check_name, r.column_name): r.failures for r in rows}
     assert by[("stg_subscriptions", "relationship", "user_id")] == jobs.check_subscription_orphans(spark, f"{data_dir}/sf0.01").count()
+
+
+def test_a_second_build_replaces_the_published_table(spark, data_dir):
+    root, warehouse = f"{data_dir}/sf0.01", new_workspace(spark, "warehouse")
+    first = jobs.mrr_daily_build(spark, root, BuildParameters(as_of=dt.date(2025, 1, 1)), warehouse).count()
+    jobs.mrr_daily_build(spark, root, warehouse=warehouse)
+    table = VersionedTable(spark, f"{warehouse}/marts/fct_mrr_daily")
+    assert table.versions() == [1, 2]
+    assert table.read().count() == jobs.mrr_daily_build(spark, root).count() > first
+    jobs.customers_build(spark, root, warehouse)
+    assert VersionedTable(spark, f"{warehouse}/marts/dim_customers").read().count() > 0

@@ -2,9 +2,10 @@
 
 Every function here reads the raw tables below ``root`` with their declared
 schemas, builds its result with the operators, and returns a DataFrame.
-Jobs that publish a table enforce its contract, write it to a fresh folder of
-the session's shared workspace, run the table's declared checks and return
-the table as stored. Time parameters default to ``BuildParameters``.
+Jobs that publish a table enforce its contract, write it, run the table's
+declared checks and return the table as stored. Given a ``warehouse`` folder
+they replace the table of that name in it; otherwise the table goes to a fresh
+folder of the session's shared workspace. Time parameters default to ``BuildParameters``.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from tidemark.operators.quality import FreshnessPolicy, enforce_contract
 from tidemark.plans import contracts
 from tidemark.plans.build import BUILD_LEVELS, MARTS, BuildParameters, Models, utc_session
 from tidemark.plans.mrr import build_mrr_daily
-from tidemark.plans.store import HistoryTable, VersionedTable, new_workspace, write_table
+from tidemark.plans.store import HistoryTable, new_workspace, publish_table, write_table
 from tidemark.sources import Sources, read_source
 from tidemark.sources.schemas import CRM_ACCOUNTS, CRM_OPPORTUNITIES, MARKETING_SPEND, SOURCES, TIME_TEXT_COLUMNS
 
@@ -56,7 +57,10 @@ def _require_key(df: DataFrame, column: str, table: str) -> None:
     _require(quality.run_checks(df.sparkSession, checks, {table: df}), f"{table}.{column} key")
 
 
-def _publish(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+def _publish(spark: SparkSession, df: DataFrame, name: str, warehouse: str | None = None) -> DataFrame:
+    """Replace mart ``name`` below ``warehouse``; without one, store the table in a folder of this run."""
+    if warehouse:
+        return publish_table(df, warehouse, name, layer="marts")
     return write_table(df, f"{new_workspace(spark, name)}/{name}")
 
 
@@ -110,13 +114,14 @@ def revenue_attribution(spark: SparkSession, root: str) -> DataFrame:
     return _models(spark, root).revenue_attribution
 
 
-def mrr_daily_build(spark: SparkSession, root: str, params: BuildParameters | None = None) -> DataFrame:
+def mrr_daily_build(
+    spark: SparkSession, root: str, params: BuildParameters | None = None, warehouse: str | None = None
+) -> DataFrame:
     """Build, publish and check the daily MRR fact; days with negative running MRR are reported."""
     m = _models(spark, root, params)
     p = m.params
     fact = build_mrr_daily(m.subscription_events, m.stg_subscriptions, p.start_date, p.as_of, p.loaded_at)
-    table = VersionedTable(spark, f"{new_workspace(spark, 'fct_mrr_daily')}/fct_mrr_daily")
-    stored = table.write(fact)
+    stored = _publish(spark, fact, "fct_mrr_daily", warehouse)
     _require(quality.row_count_report([("fct_mrr_daily", stored)]), "fct_mrr_daily row count")
     negative = quality.negative_mrr_days(stored).count()
     if negative:
@@ -124,11 +129,11 @@ def mrr_daily_build(spark: SparkSession, root: str, params: BuildParameters | No
     return stored
 
 
-def subscription_events_build(spark: SparkSession, root: str) -> DataFrame:
+def subscription_events_build(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Publish lifecycle events as a contracted fact and check its key and values."""
     m = _models(spark, root)
     fact = enforce_contract(m.fct_subscription_events, contracts.FCT_SUBSCRIPTION_EVENTS, "fct_subscription_events")
-    stored = _publish(spark, fact, "fct_subscription_events")
+    stored = _publish(spark, fact, "fct_subscription_events", warehouse)
     checks = quality.key("fct_subscription_events", "event_id") + [
         quality.Check(
             "fct_subscription_events",
@@ -142,11 +147,11 @@ def subscription_events_build(spark: SparkSession, root: str) -> DataFrame:
     return stored
 
 
-def revenue_build(spark: SparkSession, root: str) -> DataFrame:
+def revenue_build(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Publish the revenue fact, check its size, and report negative succeeded revenue."""
     m = _models(spark, root)
     fact = enforce_contract(m.fct_revenue, contracts.FCT_REVENUE, "fct_revenue")
-    stored = _publish(spark, fact, "fct_revenue")
+    stored = _publish(spark, fact, "fct_revenue", warehouse)
     _require(quality.row_count_report([("fct_revenue", stored)]), "fct_revenue row count")
     negative = quality.negative_revenue(stored).count()
     if negative:
@@ -154,11 +159,11 @@ def revenue_build(spark: SparkSession, root: str) -> DataFrame:
     return stored
 
 
-def customers_build(spark: SparkSession, root: str) -> DataFrame:
+def customers_build(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Publish the customer dimension with its contract, keys and MRR range checked."""
     m = _models(spark, root)
     dim = enforce_contract(m.dim_customers, contracts.DIM_CUSTOMERS, "dim_customers")
-    stored = _publish(spark, dim, "dim_customers")
+    stored = _publish(spark, dim, "dim_customers", warehouse)
     checks = quality.key("dim_customers", "customer_key") + quality.key("dim_customers", "user_id") + [
         quality.Check("dim_customers", "between", ("current_mrr",), lo=0, hi=100_000)
     ]
@@ -167,11 +172,11 @@ def customers_build(spark: SparkSession, root: str) -> DataFrame:
     return stored
 
 
-def subscriptions_dim_build(spark: SparkSession, root: str) -> DataFrame:
+def subscriptions_dim_build(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Publish the subscription dimension with its contract and amount range checked."""
     m = _models(spark, root)
     dim = enforce_contract(m.dim_subscriptions, contracts.DIM_SUBSCRIPTIONS, "dim_subscriptions")
-    stored = _publish(spark, dim, "dim_subscriptions")
+    stored = _publish(spark, dim, "dim_subscriptions", warehouse)
     checks = [quality.Check("dim_subscriptions", "between", ("monthly_amount",), lo=0, hi=5_000)]
     _report(quality.run_checks(spark, checks, {"dim_subscriptions": stored}))
     return stored
@@ -222,32 +227,32 @@ def approx_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return product.approx_duration_quantiles(_models(spark, root).stg_usage_events)
 
 
-def engagement_daily_build(spark: SparkSession, root: str) -> DataFrame:
+def engagement_daily_build(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Publish daily engagement with its hashed key under the 8-column contract."""
     m = _models(spark, root)
     fact = enforce_contract(
         m.fct_user_engagement_daily, contracts.FCT_USER_ENGAGEMENT_DAILY, "fct_user_engagement_daily"
     )
-    stored = _publish(spark, fact, "fct_user_engagement_daily")
+    stored = _publish(spark, fact, "fct_user_engagement_daily", warehouse)
     _require_key(stored, "engagement_id", "fct_user_engagement_daily")
     return stored
 
 
-def events_log_build(spark: SparkSession, root: str) -> DataFrame:
+def events_log_build(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Publish the combined event log of product usage and tracked events."""
-    return _publish(spark, _models(spark, root).fct_events, "fct_events")
+    return _publish(spark, _models(spark, root).fct_events, "fct_events", warehouse)
 
 
-def users_dim_build(spark: SparkSession, root: str) -> DataFrame:
+def users_dim_build(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Publish the user dimension and check its key."""
-    stored = _publish(spark, _models(spark, root).dim_users, "dim_users")
+    stored = _publish(spark, _models(spark, root).dim_users, "dim_users", warehouse)
     _require_key(stored, "user_id", "dim_users")
     return stored
 
 
-def feature_adoption_report(spark: SparkSession, root: str) -> DataFrame:
+def feature_adoption_report(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Publish the feature adoption report and check its grain."""
-    stored = _publish(spark, _models(spark, root).rpt_feature_adoption, "rpt_feature_adoption")
+    stored = _publish(spark, _models(spark, root).rpt_feature_adoption, "rpt_feature_adoption", warehouse)
     _require(quality.grain_report([("rpt_feature_adoption", stored, ("product", "feature_name"))]), "grain")
     return stored
 
@@ -263,23 +268,23 @@ def campaign_attribution(spark: SparkSession, root: str) -> DataFrame:
     return _models(spark, root).campaign_attribution
 
 
-def campaigns_dim_build(spark: SparkSession, root: str) -> DataFrame:
+def campaigns_dim_build(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Publish the campaign dimension and check its key."""
-    stored = _publish(spark, _models(spark, root).dim_campaigns, "dim_campaigns")
+    stored = _publish(spark, _models(spark, root).dim_campaigns, "dim_campaigns", warehouse)
     _require_key(stored, "campaign_id", "dim_campaigns")
     return stored
 
 
-def customer_acquisition_build(spark: SparkSession, root: str) -> DataFrame:
+def customer_acquisition_build(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Publish per-user acquisition facts and check the user key."""
-    stored = _publish(spark, _models(spark, root).fct_customer_acquisition, "fct_customer_acquisition")
+    stored = _publish(spark, _models(spark, root).fct_customer_acquisition, "fct_customer_acquisition", warehouse)
     _require_key(stored, "user_id", "fct_customer_acquisition")
     return stored
 
 
-def marketing_roi_report(spark: SparkSession, root: str) -> DataFrame:
+def marketing_roi_report(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Publish the marketing ROI report and check its grain."""
-    stored = _publish(spark, _models(spark, root).rpt_marketing_roi, "rpt_marketing_roi")
+    stored = _publish(spark, _models(spark, root).rpt_marketing_roi, "rpt_marketing_roi", warehouse)
     grain = ("utm_campaign", "acquisition_channel", "utm_source", "utm_medium")
     _require(quality.grain_report([("rpt_marketing_roi", stored, grain)]), "rpt_marketing_roi grain")
     return stored
