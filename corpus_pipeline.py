@@ -1,4 +1,11 @@
-"""From raw documents to a training mixture: each stage works on what the one before it kept."""
+"""From raw documents to a training mixture: each stage works on what the one before it kept.
+
+Stages pass on all columns of their input, whatever their names; only columns
+called ``ledger``, ``replaced``, ``copies`` or ``taken`` may be overwritten.
+An empty table gives an empty mixture. Documents without a text fail the
+quality rules. Documents without an id cannot be told apart, so the stages that
+drop documents by id (near duplicates and decontamination) keep them.
+"""
 
 from __future__ import annotations
 
@@ -40,8 +47,10 @@ def mixture_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     """Documents that the mixture takes, with the number of whole ``copies`` and of words ``taken`` of each."""
     size = queries.word_count()
     mixed = mixing.mix(docs, size, F.least(F.greatest(size / 500, F.lit(0.2)), F.lit(2.0)))
-    mixed = mixed.filter(C("taken") > 0).select(C("doc_id").alias("id"), "copies", "taken").dropDuplicates(["id"])
-    return docs.drop("copies", "taken").join(mixed, C("doc_id").eqNullSafe(C("id"))).drop("id")
+    mixed = mixed.filter(C("taken") > 0).groupBy("doc_id", "size").agg(F.max("copies").alias("copies"), F.max("taken").alias("taken"))
+    packed = docs.select(F.struct(docs.drop("copies", "taken").columns).alias("doc"), size.alias("words"))
+    same = C("doc.doc_id").eqNullSafe(C("doc_id")) & (C("words") == C("size"))
+    return packed.join(mixed, same).select("doc.*", "copies", "taken")
 
 
 STAGES = [
