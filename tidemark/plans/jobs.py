@@ -619,11 +619,13 @@ def quality_relations(m: Models) -> dict[str, DataFrame]:
 def quality_suite(spark: SparkSession, root: str) -> DataFrame:
     """All 108 declared checks graded in one report.
 
-    The report is a single plan, so a relation that several checks read (the
-    engagement aggregate, the customer dimension, ...) is computed once: its
-    shuffles are planned once and reused by every check that needs them.
+    Relations that several checks read (the engagement aggregate, the customer
+    dimension, ...) are stored first, each from the stored copies of its inputs,
+    so none is computed twice.
     """
     m = _models(spark, root)
+    workspace = new_workspace(spark, "checked")
+    m.materialize(BUILD_LEVELS, lambda name: f"{workspace}/{name}")
     return quality.run_checks(spark, quality.declared_checks(), quality_relations(m))
 
 

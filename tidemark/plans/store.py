@@ -89,13 +89,15 @@ class VersionedTable:
         path = self.current_path()
         return self.spark.read.parquet(path) if path else None
 
-    def write(self, df: DataFrame) -> DataFrame:
-        """Commit ``df`` as the next version and return it read back from storage."""
+    def next_path(self) -> str:
+        """Folder for the next version, behind all versions ever started."""
         fs, p = _fs(self.spark, self.root)
         used = [int(m.group(1)) for s in (fs.listStatus(p) if fs.exists(p) else []) if (m := VERSION_PATTERN.match(s.getPath().getName()))]
-        path = self._path((max(used) if used else 0) + 1)
-        df.write.mode("errorifexists").parquet(path)
-        return self.spark.read.parquet(path)
+        return self._path((max(used) if used else 0) + 1)
+
+    def write(self, df: DataFrame) -> DataFrame:
+        """Commit ``df`` as the next version and return it read back from storage."""
+        return write_table(df, self.next_path())
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:

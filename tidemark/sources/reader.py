@@ -116,6 +116,10 @@ class Sources:
             self._frames[name] = read_source(self.spark, self.root, name)
         return self._frames[name]
 
+    def use(self, name: str, df: DataFrame) -> None:
+        """Read table ``name`` from ``df`` instead of the source folder; it must have the declared columns."""
+        self._frames[name] = conform(df, SOURCES[name][0], name)
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in SOURCES:
             return self.table(name)
