@@ -12,6 +12,7 @@ days from a given day on, for late-loaded changes. Upserts are keyed on
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from tidemark.functions import cents
 from tidemark.operators import finance
 from tidemark.operators.quality import enforce_contract
 from tidemark.plans.contracts import FCT_MRR_DAILY
-from tidemark.plans.store import VersionedTable
+from tidemark.plans.store import VersionedTable, new_workspace, write_table
 
 C = F.col
 
@@ -54,6 +55,27 @@ def build_mrr_daily(
     return enforce_contract(finance.mrr_daily(changes, loaded_at), FCT_MRR_DAILY, "fct_mrr_daily")
 
 
+def _run(
+    table: VersionedTable,
+    changes: Callable[[dt.date, dt.date], DataFrame],
+    start_date: dt.date,
+    as_of: dt.date,
+    loaded_at: dt.datetime,
+) -> DataFrame:
+    """Add the days after the stored ones; ``changes`` gives the movements from one day until before another."""
+    stored = table.read()
+    last_day = stored.agg(F.max("date_day")).first()[0] if stored is not None else None
+    if last_day is None:
+        built = finance.mrr_daily(changes(start_date, as_of), loaded_at)
+        return table.write(enforce_contract(built, FCT_MRR_DAILY, "fct_mrr_daily"))
+    first_new = max(last_day + dt.timedelta(days=1), start_date)
+    if first_new >= as_of:
+        return stored
+    added = finance.mrr_daily(changes(first_new, as_of), loaded_at, opening=closing_balances(stored))
+    added = enforce_contract(added, FCT_MRR_DAILY, "fct_mrr_daily")
+    return table.write(upsert(stored, added, "mrr_daily_id"))
+
+
 def run_incremental(
     table: VersionedTable,
     events: DataFrame,
@@ -68,17 +90,7 @@ def run_incremental(
     the stored table is returned unchanged and nothing is written, so a
     replayed run changes nothing.
     """
-    stored = table.read()
-    last_day = stored.agg(F.max("date_day")).first()[0] if stored is not None else None
-    if last_day is None:
-        return table.write(build_mrr_daily(events, subs, start_date, as_of, loaded_at))
-    first_new = max(last_day + dt.timedelta(days=1), start_date)
-    if first_new >= as_of:
-        return stored
-    changes = finance.daily_mrr_changes(events, subs, first_new, as_of)
-    added = finance.mrr_daily(changes, loaded_at, opening=closing_balances(stored))
-    added = enforce_contract(added, FCT_MRR_DAILY, "fct_mrr_daily")
-    return table.write(upsert(stored, added, "mrr_daily_id"))
+    return _run(table, lambda first, until: finance.daily_mrr_changes(events, subs, first, until), start_date, as_of, loaded_at)
 
 
 def run_restatement(
@@ -123,12 +135,20 @@ def run_monthly_replay(
 ) -> DataFrame:
     """Rebuild by one incremental run per month, each closing on the next month's first day.
 
-    Each run is stamped with its closing day at ``run_hour`` UTC.
+    Each run is stamped with its closing day at ``run_hour`` UTC. Movements are
+    summed by day and product once and stored, so the runs read that small
+    table and not all events again.
     """
+    spark = events.sparkSession
+    daily = write_table(finance.daily_mrr_changes(events, subs, start_date, as_of), new_workspace(spark, "mrr-movements"))
+
+    def changes(first: dt.date, until: dt.date) -> DataFrame:
+        return daily.filter((C("date_day") >= F.lit(first)) & (C("date_day") < F.lit(until)))
+
     result = None
     for month in month_starts(start_date, as_of - dt.timedelta(days=1)):
         close = (month.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
         close = min(close, as_of)
         stamp = dt.datetime(close.year, close.month, close.day, run_hour)
-        result = run_incremental(table, events, subs, start_date, close, stamp)
+        result = _run(table, changes, start_date, close, stamp)
     return result if result is not None else table.read()
