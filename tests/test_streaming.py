@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 from conftest import frame
 from pyspark.sql import functions as F
@@ -37,15 +38,25 @@ def test_engagement_and_active_users_survive_restart(spark):
         job(spark, f"{landing}/*", out, ck, max_files=1).awaitTermination()
         job(spark, f"{landing}/*", out, ck, max_files=1).awaitTermination()  # nothing new: no change
 
-    jobs.snapshot_changes(spark, f"{work}/eng/totals", jobs.ENGAGEMENT_KEY)
-    jobs.snapshot_changes(spark, f"{work}/eng/totals", jobs.ENGAGEMENT_KEY)
+    # An attempt that was cut off is not read; one that was repeated counts once.
+    first = next(Path(f"{work}/eng/batch=000000000000").iterdir())
+    spark.read.parquet(str(first)).write.parquet(f"{first.parent}/attempt=again")
+    (first.parent / "attempt=cut-off").mkdir()
+
     all_events = staging.stg_usage_events(batches[0].unionByName(batches[1]).unionByName(batches[2]))
-    want = sorted(map(tuple, product.user_engagement_daily(all_events).collect()), key=str)
-    got = jobs.read_engagement(spark, f"{work}/eng")
-    assert sorted(map(tuple, got.collect()), key=str) == want
-    want = sorted(map(tuple, product.daily_active_users(all_events).collect()), key=str)
-    got = jobs.read_latest(spark, f"{work}/dau", jobs.ACTIVE_USERS_KEY).select("activity_date", "product", "active_users")
-    assert sorted(map(tuple, got.collect()), key=str) == want
+    engagement = sorted(map(tuple, product.user_engagement_daily(all_events).collect()), key=str)
+    active = sorted(map(tuple, product.daily_active_users(all_events).collect()), key=str)
+    for _ in range(3):
+        assert sorted(map(tuple, jobs.read_engagement(spark, f"{work}/eng").collect()), key=str) == engagement
+        assert sorted(map(tuple, jobs.read_active_users(spark, f"{work}/dau").collect()), key=str) == active
+        jobs.compact_engagement(spark, f"{work}/eng")
+        jobs.compact_active_users(spark, f"{work}/dau")
+    assert len(list(Path(f"{work}/eng").glob("compacted=*/*"))) == 1
+
+
+def test_no_events_yet(spark):
+    work = new_workspace(spark, "test-stream")
+    assert jobs.read_engagement(spark, work).count() == jobs.read_active_users(spark, work).count() == 0
 
 
 def test_ingest_writes_each_row_once_into_day_folders(spark):

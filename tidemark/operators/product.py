@@ -204,18 +204,19 @@ def fct_events(usage: DataFrame, tracks: DataFrame) -> DataFrame:
 
 
 def daily_active_users(usage: DataFrame) -> DataFrame:
-    """Distinct users with usage per UTC day and product, plus one all-products row per day.
+    """Distinct users with usage per UTC day and product, plus one all-products row per day."""
+    return count_active_users(usage.select(utc_date(C("event_timestamp")).alias("activity_date"), "user_id", "product"))
 
-    One scan: each event is fanned out to its product and to the all-products
+
+def count_active_users(activity: DataFrame) -> DataFrame:
+    """Distinct users per day and product, and per day, of ``activity_date``, ``user_id`` and ``product``.
+
+    One scan: each row is fanned out to its product and to the all-products
     group, the (day, group, user) triples are de-duplicated (map-side first,
     so a hot user collapses inside each task) and counted per (day, group).
     """
     everyone = "\u0000all"
-    fanned = usage.select(
-        utc_date(C("event_timestamp")).alias("activity_date"),
-        "user_id",
-        F.explode(F.array(C("product"), F.lit(everyone))).alias("_group"),
-    )
+    fanned = activity.select("activity_date", "user_id", F.explode(F.array(C("product"), F.lit(everyone))).alias("_group"))
     counts = fanned.distinct().groupBy("activity_date", "_group").agg(F.count("user_id").alias("active_users"))
     return counts.select(
         "activity_date",

@@ -6,12 +6,11 @@ where it left off and every file is processed exactly once.
 
 * ``ingest_usage_events`` and ``land_tracks`` append typed rows through the
   file sink, whose commit log makes each batch visible exactly once.
-* ``engagement_daily`` and ``active_users_daily`` keep running aggregates in
-  the state store with no watermark, so an event is applied to its own day
-  however late it lands; distinct counts go through state-store
-  de-duplication of (key, value) pairs, never through per-key sets. Each micro-batch's changed rows are written to a
-  new folder under its batch id (a replayed batch adds an identical
-  attempt), and ``read_latest`` returns the newest row per key.
+* ``engagement_daily`` and ``active_users_daily`` fold each batch of events to
+  one row per day and whatever has to be told apart, and append it. Reading
+  adds the folds up, so an event counts for its own day however late it lands,
+  and the jobs keep no state that could grow. ``compact`` joins the folds
+  written so far into one, to keep reads short.
 * ``merge_history`` applies each batch of captured subscription rows to the
   stored type-2 history with ``scd2_merge``; replaying a batch changes
   nothing.
@@ -20,7 +19,7 @@ where it left off and every file is processed exactly once.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,14 +27,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions import utc_date
 from tidemark.operators import history, staging
+from tidemark.operators.product import count_active_users
 from tidemark.plans.store import HistoryTable, _fs
 from tidemark.sources.schemas import SUBSCRIPTION_EXTRACTS, TRACK_EVENTS, USAGE_EVENTS
 
 C = F.col
 
 ENGAGEMENT_KEY = ("user_id", "product", "activity_date")
-ACTIVE_USERS_KEY = ("activity_date", "product")
-
 
 #: Most files that one batch of usage events writes for a day.
 FILES_PER_DAY = 4
@@ -99,80 +97,54 @@ def land_tracks(
     return _run(writer, available_now)
 
 
-def _write_changes(table: str):
+def _append_folds(fold: Callable[[DataFrame], DataFrame], table: str):
     # A batch replayed after a restart is written again as another attempt with the same rows; nothing is replaced.
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("errorifexists").parquet(
-            f"{table}/batch={batch_id:012d}/attempt={uuid.uuid4().hex[:12]}"
-        )
+        fold(batch).write.mode("errorifexists").parquet(f"{table}/batch={batch_id:012d}/attempt={uuid.uuid4().hex[:12]}")
 
     return write
 
 
-def _committed_ids(spark: SparkSession, table: str, prefix: str) -> list[int]:
-    """Ids of ``<prefix><id>`` folders holding a committed write (directly or in an attempt folder)."""
+def _committed(spark: SparkSession, table: str, prefix: str) -> dict[int, str]:
+    """A completely written attempt of every ``<prefix><number>`` folder; all attempts of one hold the same rows."""
     fs, p = _fs(spark, table)
-    if not fs.exists(p):
-        return []
-    out = []
-    for status in fs.listStatus(p):
+    found = {}
+    for status in fs.listStatus(p) if fs.exists(p) else []:
         name = status.getPath().getName()
-        if not name.startswith(prefix):
-            continue
-        folder = status.getPath()
-        committed = fs.exists(folder.suffix("/_SUCCESS")) or any(
-            fs.exists(child.getPath().suffix("/_SUCCESS")) for child in fs.listStatus(folder) if child.isDirectory()
-        )
-        if committed:
-            out.append(int(name[len(prefix):]))
-    return sorted(out)
-
-
-def read_latest(spark: SparkSession, table: str, key: Sequence[str]) -> DataFrame:
-    """Current content of a changes table: the row of the newest batch per key.
-
-    Reads the newest snapshot (see ``snapshot_changes``) and only the batches
-    written after it; older batch folders are pruned by their path.
-    """
-    snapshots = _committed_ids(spark, table, "snapshot=")
-    changes = spark.read.option("basePath", table).parquet(f"{table}/batch=*/attempt=*").drop("attempt")
-    if snapshots:
-        changes = changes.filter(C("batch") > snapshots[-1]).drop("batch").unionByName(
-            spark.read.parquet(f"{table}/snapshot={snapshots[-1]:012d}")
-        )
-    # Attempts of one batch hold the same rows, so picking any row of the newest batch is exact.
-    value_cols = [c for c in changes.columns if c not in (*key, "_batch", "batch")]
-    latest = changes.groupBy(*key).agg(F.max_by(F.struct(*value_cols), C("_batch")).alias("v"))
-    return latest.select(*key, *[C(f"v.{c}").alias(c) for c in value_cols])
-
-
-def snapshot_changes(spark: SparkSession, table: str, key: Sequence[str]) -> None:
-    """Fold all batches written so far into one snapshot folder, so reads stay short.
-
-    The snapshot is named by the last batch it contains; taking it twice
-    writes nothing new. Batch folders are kept.
-    """
-    batches = _committed_ids(spark, table, "batch=")
-    if not batches or batches[-1] in _committed_ids(spark, table, "snapshot="):
-        return
-    last = batches[-1]
-    current = read_latest(spark, table, key).withColumn("_batch", F.lit(last).cast("long"))
-    current.write.mode("errorifexists").parquet(f"{table}/snapshot={last:012d}")
+        if name.startswith(prefix):
+            for attempt in fs.listStatus(status.getPath()):
+                if fs.exists(attempt.getPath().suffix("/_SUCCESS")):
+                    found[int(name[len(prefix) :])] = attempt.getPath().toString()
+    return found
+
 
+def _read_folds(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """The newest compacted fold and those of all later batches."""
+    compacted, batches = _committed(spark, table, "compacted="), _committed(spark, table, "batch=")
+    last = max(compacted, default=-1)
+    folders = [compacted[last]] if compacted else []
+    folders += [folder for n, folder in sorted(batches.items()) if n > last]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
-class StreamGroup:
-    """Several streaming queries started together and waited on together."""
 
-    def __init__(self, queries: Sequence[StreamingQuery]):
-        self.queries = list(queries)
+def _compact(spark: SparkSession, table: str, schema: str, fold: Callable[[DataFrame], DataFrame]) -> None:
+    last = max(_committed(spark, table, "batch="), default=-1)
+    if last > max(_committed(spark, table, "compacted="), default=-1):
+        folds = fold(_read_folds(spark, table, schema))
+        folds.write.mode("errorifexists").parquet(f"{table}/compacted={last:012d}/attempt={uuid.uuid4().hex[:12]}")
 
-    def awaitTermination(self) -> None:
-        for q in self.queries:
-            q.awaitTermination()
 
-    def stop(self) -> None:
-        for q in self.queries:
-            q.stop()
+ENGAGEMENT_FOLD = (
+    "user_id long, product string, activity_date date, event_type string, session_id string,"
+    " event_count long, total_duration_seconds long"
+)
+ACTIVE_USERS_FOLD = "activity_date date, product string, user_id long"
+
+
+def _fold_engagement(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("user_id", "product", "activity_date", "event_type", "session_id").agg(
+        F.sum("event_count").alias("event_count"), F.sum("total_duration_seconds").alias("total_duration_seconds")
+    )
 
 
 def engagement_daily(
@@ -182,60 +154,36 @@ def engagement_daily(
     checkpoint: str,
     max_files: int | None = None,
     available_now: bool = True,
-) -> StreamGroup:
-    """Keep per user, product and day the event count, distinct event types and sessions, duration.
-
-    Three stateful queries share the source: one sums events and durations
-    per key; the other two de-duplicate (key, event type) and (key, session)
-    in the state store and count the distinct pairs per key. State is spread
-    over the store's partitions by pair, so a busy user's day never holds a
-    set of values in one place. ``read_engagement`` joins their latest rows.
-    """
-    key = ("user_id", "product", "activity_date")
-
-    def events():
-        ev = staging.stg_usage_events(_file_stream(spark, landing, USAGE_EVENTS, max_files))
-        return ev.withColumn("activity_date", utc_date(C("event_timestamp")))
-
-    totals = events().groupBy(*key).agg(
-        F.count(F.lit(1)).alias("event_count"),
-        F.sum(F.coalesce(C("duration_seconds"), F.lit(0))).cast("long").alias("total_duration_seconds"),
-    )
-    kinds = (
-        events().filter(C("event_type").isNotNull()).dropDuplicates([*key, "event_type"])
-        .groupBy(*key).agg(F.count(F.lit(1)).alias("distinct_event_types"))
-    )
-    sessions = (
-        events().filter(C("session_id").isNotNull()).dropDuplicates([*key, "session_id"])
-        .groupBy(*key).agg(F.count(F.lit(1)).alias("session_count"))
+) -> StreamingQuery:
+    """Fold arriving usage events by user, product, day, event type and session; see ``read_engagement``."""
+    events = staging.stg_usage_events(_file_stream(spark, landing, USAGE_EVENTS, max_files)).select(
+        "user_id",
+        "product",
+        utc_date(C("event_timestamp")).alias("activity_date"),
+        "event_type",
+        "session_id",
+        F.lit(1).cast("long").alias("event_count"),
+        F.coalesce(C("duration_seconds"), F.lit(0)).cast("long").alias("total_duration_seconds"),
     )
-    started = []
-    for name, agg in (("totals", totals), ("kinds", kinds), ("sessions", sessions)):
-        writer = (
-            agg.writeStream.outputMode("update")
-            .option("checkpointLocation", f"{checkpoint}/{name}")
-            .foreachBatch(_write_changes(f"{table}/{name}"))
-        )
-        started.append(_run(writer, available_now))
-    return StreamGroup(started)
+    writer = events.writeStream.option("checkpointLocation", checkpoint).foreachBatch(_append_folds(_fold_engagement, table))
+    return _run(writer, available_now)
 
 
 def read_engagement(spark: SparkSession, table: str) -> DataFrame:
-    """Current daily engagement maintained by ``engagement_daily``."""
-    key = list(ENGAGEMENT_KEY)
-    totals = read_latest(spark, f"{table}/totals", key)
-    kinds = read_latest(spark, f"{table}/kinds", key)
-    sessions = read_latest(spark, f"{table}/sessions", key)
-    joined = totals.join(kinds, key, "left").join(sessions, key, "left")
-    return joined.select(
-        *key,
-        "event_count",
-        F.coalesce(C("distinct_event_types"), F.lit(0)).cast("long").alias("distinct_event_types"),
-        F.coalesce(C("session_count"), F.lit(0)).cast("long").alias("session_count"),
-        "total_duration_seconds",
+    """Per user, product and day: events, distinct event types and sessions, and duration of all events so far."""
+    return _read_folds(spark, table, ENGAGEMENT_FOLD).groupBy(*ENGAGEMENT_KEY).agg(
+        F.sum("event_count").alias("event_count"),
+        F.count_distinct("event_type").alias("distinct_event_types"),
+        F.count_distinct("session_id").alias("session_count"),
+        F.sum("total_duration_seconds").alias("total_duration_seconds"),
     )
 
 
+def compact_engagement(spark: SparkSession, table: str) -> None:
+    """Join the folds of all batches so far into one. A second call without new batches writes nothing."""
+    _compact(spark, table, ENGAGEMENT_FOLD, _fold_engagement)
+
+
 def active_users_daily(
     spark: SparkSession,
     landing: str,
@@ -244,38 +192,23 @@ def active_users_daily(
     max_files: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Keep distinct active users per UTC day and product, and per day across products.
-
-    Each event is fanned out to its product and to the all-products group
-    (NULL product), de-duplicated per (day, group, user) in the state store,
-    and counted; so no per-group set of users is ever held in one place.
-    """
+    """Fold arriving usage events to the users of each UTC day and product; see ``read_active_users``."""
     events = staging.stg_usage_events(_file_stream(spark, landing, USAGE_EVENTS, max_files))
-    fanned = events.select(
-        utc_date(C("event_timestamp")).alias("activity_date"),
-        "user_id",
-        F.explode(F.array(C("product"), F.lit(None).cast("string"))).alias("product"),
-    )
-    # A NULL product cannot be a de-duplication key part on its own; mark it while de-duplicating.
-    keyed = fanned.withColumn("_group", F.coalesce(C("product"), F.lit("\u0000all")))
-    counts = (
-        keyed.dropDuplicates(["activity_date", "_group", "user_id"])
-        .groupBy("activity_date", "_group")
-        .agg(F.count(F.lit(1)).alias("active_users"))
-        .select(
-            "activity_date",
-            F.when(C("_group") == F.lit("\u0000all"), F.lit(None).cast("string")).otherwise(C("_group")).alias("product"),
-            "active_users",
-        )
-    )
-    writer = (
-        counts.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(_write_changes(table))
-    )
+    activity = events.select(utc_date(C("event_timestamp")).alias("activity_date"), "product", "user_id")
+    writer = activity.writeStream.option("checkpointLocation", checkpoint).foreachBatch(_append_folds(DataFrame.distinct, table))
     return _run(writer, available_now)
 
 
+def read_active_users(spark: SparkSession, table: str) -> DataFrame:
+    """Distinct active users per day and product, and per day across products, of all events so far."""
+    return count_active_users(_read_folds(spark, table, ACTIVE_USERS_FOLD))
+
+
+def compact_active_users(spark: SparkSession, table: str) -> None:
+    """Join the folds of all batches so far into one. A second call without new batches writes nothing."""
+    _compact(spark, table, ACTIVE_USERS_FOLD, DataFrame.distinct)
+
+
 def merge_history(
     spark: SparkSession,
     landing: str,
