@@ -220,6 +220,20 @@ def test_license_scan(docs):
         assert r.score == (1.0 if places else max(best.values(), default=0.0))
 
 
+def test_wrapped_license_notices(spark):
+    texts = {
+        "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy\n"
+        'of this software and associated documentation files (the "Software"), to deal',
+        "bsd": "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that",
+        "gpl": "# you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by\n# the",
+        "": "Permission is granted.\n" + "Any person may copy this software free of charge.\n" * 9,
+    }
+    rows = [(label, f"{'some words before ' * 50}\n{text}\n{'and after ' * 50}") for label, text in texts.items()]
+    rows += [(label, text) for label, text in texts.items()]
+    found = license_scan.scan(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    assert len(found) == 8 and all(r.labels == [r.doc_id] * bool(r.doc_id) for r in found)
+
+
 def test_url_filter(spark):
     rules = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"), ("net", "/es/", "block"), ("a.net", "", "block")]
     urls = ["http://EXAMPLE.com/en/1?x#y", "https://www.example.com/en/", "http://example.com", "x://b.net/es/1", "http://notexample.com/en/", "http://a.net?q",

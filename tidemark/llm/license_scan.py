@@ -1,11 +1,12 @@
 """License notices in text, found by an exact set-similarity join with templates.
 
-A block (line) of a document matches a template if it contains at least a given
-share of the template's distinct words. Words are put in one global order, the
-rarest in the corpus first. A match must then share a word of the template's
-short prefix, have enough template words at all, and have enough of them left
-behind the shared word; only blocks that pass these filters are compared with
-the template in full. No match is lost to the filters.
+A text matches a template if some stretch of it, at most twice as long as the
+template and regardless of line ends, contains at least a given share of the
+template's distinct words. Words are put in one global order, the rarest in the
+corpus first. A match must then contain a word of the template's short prefix,
+have enough template words around it at all, and have enough of them left behind
+it in that order; only places that pass these filters are compared with the
+template in full. No match is lost to the filters.
 
 All steps are built-in Spark expressions and joins. The templates are a short
 list given as an argument, so they are the only side that is broadcast.
@@ -59,26 +60,61 @@ def _literal(words: list[str]) -> Column:
     return F.array(*[F.lit(w) for w in words]).cast("array<string>")
 
 
+def _split_words(text: str) -> list[str]:
+    return "".join(c.lower() if c in LETTERS else c if c.isalnum() or ord(c) > 127 else " " for c in text).split()
+
+
 def _template_words(text: str) -> set[str]:
-    kept = "".join(c.lower() if c in LETTERS else c if c.isalnum() or ord(c) > 127 else " " for c in text)
-    return set(kept.split())
+    return set(_split_words(text))
+
+
+def _width(text: str) -> int:
+    """Longest stretch, in words, that can match a template."""
+    return 2 * len(_split_words(text))
 
 
 def _rows(spark: SparkSession, rows: list[Column]) -> DataFrame:
     return spark.range(1).select(F.inline(F.array(*rows)))
 
 
-def _prefix_index(spark: SparkSession, order: list[str], templates: list[tuple[str, str]], threshold: float) -> DataFrame:
-    """One row per template and prefix word, with the word's place in the template's rarest-first order."""
+def _prefix_index(spark: SparkSession, order: list[str], templates: list[tuple[str, str]], threshold: float) -> tuple[DataFrame, list[str]]:
+    """One row per template and prefix word, with the word's place in the template's rarest-first order; and all prefix words."""
     rank = {w: i for i, w in enumerate(order)}
-    rows = []
+    rows, anchors = [], set()
     for text, label in templates:
         words = sorted(_template_words(text), key=rank.get)
         need = ceil(threshold * len(words))
         for place, word in enumerate(words[: len(words) - need + 1], 1):
-            fields = {"word": F.lit(word), "place": F.lit(place), "need": F.lit(need), "template": _literal(words), "label": F.lit(label)}
+            anchors.add(word)
+            fields = {"word": F.lit(word), "place": F.lit(place), "need": F.lit(need), "width": F.lit(_width(text))}
+            fields |= {"template": _literal(words), "label": F.lit(label)}
             rows.append(F.struct(*[c.alias(n) for n, c in fields.items()]))
-    return _rows(spark, rows)
+    return _rows(spark, rows), sorted(anchors)
+
+
+def _surroundings(flat: Column, anchors: list[str], order: list[str], reach: int, least: int) -> Column:
+    """Every place of an anchor word that has ``least`` template words within ``reach`` words: the word, its place in ``near``, and ``near``."""
+
+    def around(words: Column) -> Column:
+        spots = F.array_compact(F.transform(words, lambda w, i: F.when(w.isin(anchors), i)))
+        return F.transform(
+            spots,
+            lambda i: F.struct(
+                F.get(words, i).alias("word"),
+                F.least(i, F.lit(reach)).alias("at"),
+                F.slice(words, F.greatest(i - reach, F.lit(0)) + 1, F.least(i, F.lit(reach)) + reach + 1).alias("near"),
+            ),
+        )
+
+    # The array of one array gives the split text a name, so it is split only once.
+    places = F.transform(F.array(F.split(_lowered(flat), " ")), around)[0]
+    return F.filter(places, lambda p: F.size(F.array_intersect(_literal(order), p["near"])) >= least)
+
+
+def _most_common(near: Column, at: Column, width: Column, template: Column) -> Column:
+    """Largest number of template words in a stretch of ``width`` words that contains the place ``at``."""
+    starts = F.sequence(F.greatest(at - width + 1, F.lit(0)), at)
+    return F.array_max(F.transform(starts, lambda s: F.size(F.array_intersect(template, F.slice(near, s + 1, width)))))
 
 
 def _places(spaced: Column, phrase: str) -> Column:
@@ -112,7 +148,7 @@ def scan(
     word for word), ``first_word`` and ``last_word`` (the first and last such
     place, or NULL), ``base_labels`` and ``labels`` (arrays: of the phrases;
     of phrases and templates) and ``score`` (largest share of a matching
-    template's words found in a line; 1 for a phrase, 0 without a match).
+    template's words found in a stretch; 1 for a phrase, 0 without a match).
     NULL and empty texts have no words and no labels. Repeated rows and NULL
     ids are each judged on their own.
     """
@@ -130,32 +166,29 @@ def scan(
     order = sorted(vocabulary, key=lambda w: (frequency.get(w, 0), w))
     least = min(ceil(threshold * len(_template_words(t))) for t, _ in templates)
 
-    prepared = source.select("doc_id", _spaced(C("text")).alias("s")).select(
-        "doc_id", "s", F.trim(F.regexp_replace("s", "[ \n]+", " ")).alias("flat")
-    )
+    prepared = source.select("doc_id", F.trim(F.regexp_replace(_spaced(C("text")), "[ \n]+", " ")).alias("flat"))
     found = {label: f"places_{i}" for i, label in enumerate(phrases.values())}
     columns = [_places(C("flat"), phrase).alias(found[label]) for phrase, label in phrases.items()]
-    blocks = F.filter(
-        F.transform(F.split("s", "\n"), lambda line: F.array_intersect(_literal(order), F.split(_lowered(line), " "))),
-        lambda shared: F.size(shared) >= least,
-    )
+    prefixes, anchors = _prefix_index(spark, order, templates, threshold)
+    reach = max(_width(t) for t, _ in templates) - 1
     judged = prepared.select(
         F.monotonically_increasing_id().alias("row"),
         "doc_id",
         F.when(C("flat") == "", 0).otherwise(F.length("flat") - F.length(F.replace("flat", F.lit(" "), F.lit(""))) + 1).alias("n_words"),
         *columns,
-        blocks.alias("blocks"),
+        _surroundings(C("flat"), anchors, order, reach, least).alias("places"),
     )
-    judged = write_table(judged, new_workspace(spark, "license-blocks"))
+    judged = write_table(judged, new_workspace(spark, "license-places"))
 
-    prefixes = _prefix_index(spark, order, templates, threshold)
-    shared = judged.select("row", F.explode("blocks").alias("shared"))
-    pairs = shared.select("row", "shared", F.posexplode("shared").alias("at", "word")).join(F.broadcast(prefixes), "word")
-    ahead = F.least(C("place") - 1, C("at"))
-    behind = F.least(F.size("template") - C("place"), F.size("shared") - 1 - C("at"))
+    found_words = judged.select("row", F.inline("places")).withColumn("shared", F.array_intersect(_literal(order), "near"))
+    pairs = found_words.join(F.broadcast(prefixes), "word")
+    rank = F.array_position("shared", C("word"))
+    ahead = F.least(C("place"), rank) - 1
+    behind = F.least(F.size("template") - C("place"), F.size("shared") - rank)
     matches = (
         pairs.filter((F.size("shared") >= C("need")) & (ahead + 1 + behind >= C("need")))
-        .withColumn("common", F.size(F.array_intersect("template", "shared")))
+        .filter(F.size(F.array_intersect("template", "shared")) >= C("need"))
+        .withColumn("common", _most_common(C("near"), C("at"), C("width"), C("template")))
         .filter(C("common") >= C("need"))
         .groupBy("row")
         .agg(F.collect_set("label").alias("matched"), F.max(C("common") / F.size("template")).alias("share"))
