@@ -234,6 +234,33 @@ def test_wrapped_license_notices(spark):
     assert len(found) == 8 and all(r.labels == [r.doc_id] * bool(r.doc_id) for r in found)
 
 
+def test_similar_licenses_are_told_apart(spark):
+    def cc(kind):
+        return f"Licensed under a Creative Commons Attribution{kind} 4.0 International License."
+
+    def gnu(kind):
+        return f"redistribute it and/or modify it under the terms of the GNU {kind}General Public License as published by"
+
+    texts = [
+        (cc(""), "cc-by"),
+        (cc("-NonCommercial"), "cc-by-nc"),
+        (cc("-Non-Commercial"), "cc-by-nc"),
+        (cc("-ShareAlike"), "cc-by-sa"),
+        (cc("-NonCommercial-ShareAlike"), "cc-by-nc-sa"),
+        (f"{cc('-NonCommercial')} {cc('-NonCommercial')}", "cc-by-nc"),
+        (f"{cc('')} {cc('-NonCommercial')}", "cc-by,cc-by-nc"),
+        (f"{cc('-NonCommercial')}\n{cc('')}", "cc-by,cc-by-nc"),
+        (gnu(""), "gpl"),
+        (gnu("Lesser "), "lgpl"),
+        (gnu("Affero "), "agpl"),
+        ("Subject to the terms of the Mozilla Public License, v. 2.0", "mpl-2"),
+        ("Subject to the terms of the Eclipse Public License, v. 2.0", ""),
+    ]
+    rows = [(i, text) for i, (text, _) in enumerate(texts)]
+    found = license_scan.scan(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: ",".join(r.labels) for r in found} == {i: labels for i, (_, labels) in enumerate(texts)}
+
+
 def test_url_filter(spark):
     rules = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"), ("net", "/es/", "block"), ("a.net", "", "block")]
     urls = ["http://EXAMPLE.com/en/1?x#y", "https://www.example.com/en/", "http://example.com", "x://b.net/es/1", "http://notexample.com/en/", "http://a.net?q",

@@ -8,6 +8,10 @@ have enough template words around it at all, and have enough of them left behind
 it in that order; only places that pass these filters are compared with the
 template in full. No match is lost to the filters.
 
+Some words tell two licenses apart, so none of them may be missing: those that
+name the license and those that qualify its name. A word next to a qualifier
+that the template lacks belongs to another license and is not counted.
+
 All steps are built-in Spark expressions and joins. The templates are a short
 list given as an argument, so they are the only side that is broadcast.
 """
@@ -38,12 +42,23 @@ TEMPLATES = [
     ("You may not use this file except in compliance with the License", "apache-2"),
     ("Licensed under CC BY-NC 4.0", "cc-by-nc"),
     ("Licensed under a Creative Commons Attribution-NonCommercial 4.0 International License", "cc-by-nc"),
+    ("Licensed under a Creative Commons Attribution-Non-Commercial 4.0 International License", "cc-by-nc"),
+    ("Licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License", "cc-by-nc-sa"),
+    ("Licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License", "cc-by-nc-nd"),
+    ("Licensed under a Creative Commons Attribution-ShareAlike 4.0 International License", "cc-by-sa"),
+    ("Licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License", "cc-by-nd"),
     ("Licensed under a Creative Commons Attribution 4.0 International License", "cc-by"),
     ("Licensed under the GNU General Public License, version 3", "gpl-3"),
     ("Redistribute it and/or modify it under the terms of the GNU General Public License as published", "gpl"),
+    ("Redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published", "lgpl"),
+    ("Redistribute it and/or modify it under the terms of the GNU Affero General Public License as published", "agpl"),
     ("Redistribution and use in source and binary forms, with or without modification, are permitted", "bsd"),
     ("Subject to the terms of the Mozilla Public License, v. 2.0", "mpl-2"),
 ]
+#: Words that turn the license named beside them into another one.
+QUALIFIERS = {"noncommercial", "non", "commercial", "sharealike", "share", "noderivatives", "noderivs", "no", "lesser", "library", "affero"}
+#: Words that name a license. Numbers and other parts of a template's label name it too.
+NAMES = {"attribution", "gnu", "mozilla"}
 LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -84,10 +99,12 @@ def _prefix_index(spark: SparkSession, order: list[str], templates: list[tuple[s
     for text, label in templates:
         words = sorted(_template_words(text), key=rank.get)
         need = ceil(threshold * len(words))
+        required = [w for w in words if w in QUALIFIERS | NAMES | {*label.split("-")}]
         for place, word in enumerate(words[: len(words) - need + 1], 1):
             anchors.add(word)
             fields = {"word": F.lit(word), "place": F.lit(place), "need": F.lit(need), "width": F.lit(_width(text))}
             fields |= {"template": _literal(words), "label": F.lit(label)}
+            fields |= {"required": _literal(required), "foreign": _literal(sorted(QUALIFIERS - {*words}))}
             rows.append(F.struct(*[c.alias(n) for n, c in fields.items()]))
     return _rows(spark, rows), sorted(anchors)
 
@@ -111,10 +128,24 @@ def _surroundings(flat: Column, anchors: list[str], order: list[str], reach: int
     return F.filter(places, lambda p: F.size(F.array_intersect(_literal(order), p["near"])) >= least)
 
 
-def _most_common(near: Column, at: Column, width: Column, template: Column) -> Column:
-    """Largest number of template words in a stretch of ``width`` words that contains the place ``at``."""
-    starts = F.sequence(F.greatest(at - width + 1, F.lit(0)), at)
-    return F.array_max(F.transform(starts, lambda s: F.size(F.array_intersect(template, F.slice(near, s + 1, width)))))
+def _own_words(near: Column, foreign: Column) -> Column:
+    """``near`` with an empty word for each one next to a word of ``foreign``."""
+
+    def own(word: Column, i: Column) -> Column:
+        beside = [F.coalesce(F.array_contains(foreign, F.get(near, i + step)), F.lit(False)) for step in (-1, 1)]
+        return F.when(beside[0] | beside[1], "").otherwise(word)
+
+    return F.transform(near, own)
+
+
+def _most_common(near: Column, at: Column, width: Column, template: Column, required: Column) -> Column:
+    """Largest number of template words in a stretch of ``width`` words that contains the place ``at`` and all ``required`` words."""
+
+    def common(start: Column) -> Column:
+        stretch = F.slice(near, start + 1, width)
+        return F.when(F.size(F.array_except(required, stretch)) == 0, F.size(F.array_intersect(template, stretch)))
+
+    return F.array_max(F.transform(F.sequence(F.greatest(at - width + 1, F.lit(0)), at), common))
 
 
 def _places(spaced: Column, phrase: str) -> Column:
@@ -170,7 +201,7 @@ def scan(
     found = {label: f"places_{i}" for i, label in enumerate(phrases.values())}
     columns = [_places(C("flat"), phrase).alias(found[label]) for phrase, label in phrases.items()]
     prefixes, anchors = _prefix_index(spark, order, templates, threshold)
-    reach = max(_width(t) for t, _ in templates) - 1
+    reach = max(_width(t) for t, _ in templates)  # with the word beside the longest stretch
     judged = prepared.select(
         F.monotonically_increasing_id().alias("row"),
         "doc_id",
@@ -188,7 +219,8 @@ def scan(
     matches = (
         pairs.filter((F.size("shared") >= C("need")) & (ahead + 1 + behind >= C("need")))
         .filter(F.size(F.array_intersect("template", "shared")) >= C("need"))
-        .withColumn("common", _most_common(C("near"), C("at"), C("width"), C("template")))
+        .withColumn("near", _own_words(C("near"), C("foreign")))
+        .withColumn("common", _most_common(C("near"), C("at"), C("width"), C("template"), C("required")))
         .filter(C("common") >= C("need"))
         .groupBy("row")
         .agg(F.collect_set("label").alias("matched"), F.max(C("common") / F.size("template")).alias("share"))
