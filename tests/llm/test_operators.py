@@ -179,6 +179,21 @@ def test_pseudonyms_round_trip(spark):
     assert a.endswith("; version 4.0, 999.1.1.1, 1234567890123456, 2023-02-30 stay")
 
 
+def test_values_after_other_numbers():
+    # Made-up personal data.
+    texts = {
+        "Springfield, IL 62704 217-555-1234": {"phone": 1},
+        "id 12345 123-45-6789": {"social_security": 1},
+        "id 12345 1980-02-29 x": {"date": 1},
+        "4088 4956 9889 7153 217-555-1234": {"card": 1, "phone": 1},
+        "4088495698897153 63.237.214.181": {"card": 1, "address": 1},
+        "AB12 4088495698897153": {"card": 1},
+    }
+    for text, kinds in texts.items():
+        new, found = pseudonyms.Pseudonyms(b"k").replace(text)
+        assert found == kinds and pseudonyms.Pseudonyms(b"k", back=True).replace(new) == (text, kinds)
+
+
 def test_feistel_is_a_permutation():
     p = pseudonyms.Permutation(b"k")
     for size in (1, 2, 7, 100, 997):

@@ -62,6 +62,7 @@ def luhn_digit(digits: str) -> str:
 
 
 #: A function from a matched text to its replacement, given ``move(number, size)``; None if the text is not valid.
+#: A replacement shorter than the match stands for the start of the match only, except for addresses.
 Handler = Callable[[re.Match, Callable[[int, int], int]], str | None]
 
 
@@ -78,7 +79,7 @@ def _card(m: re.Match, move) -> str | None:
         digits = re.sub(r"\D", "", text[:end])
         if len(digits) >= 13 and luhn_digit(digits[:-1]) == digits[-1] and len(set(digits)) > 1:
             body = f"{move(int(digits[:-1]), 10 ** (len(digits) - 1)):0{len(digits) - 1}d}"
-            return _fill(text[:end], body + luhn_digit(body)) + text[end:]
+            return _fill(text[:end], body + luhn_digit(body))
     return None
 
 
@@ -192,6 +193,11 @@ def _credential(m: re.Match, move) -> str:
     return m[0][: m[0].rindex(value)] + _characters(value, move) + m[0][m[0].rindex(value) + len(value) :]
 
 
+#: No phone number, social security number, date or address starts here, judged by layout alone, which pseudonyms keep.
+NO_OTHER = (
+    r"(?!(?:1[ .-])?[2-9]\d\d[ .-][2-9]\d\d[ .-]\d{4}(?!\d)|\d{3}-\d\d-\d{4}(?![\d-])|\d{4}-\d\d-\d\d(?![\d-])"
+    r"|\d{1,2}(?:/\d{1,2}/|\.\d{1,2}\.|-\d{1,2}-)\d{4}(?!\d)|(?:\d{1,3}\.){3}\d)"
+)
 #: Kinds in order of precedence: pattern and handler. All repeats are bounded, so any text takes linear time.
 KINDS: dict[str, tuple[str, Handler]] = {
     "email": (r"(?<![\w.%+-])[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}", _email),
@@ -212,11 +218,12 @@ KINDS: dict[str, tuple[str, Handler]] = {
         _phone,
     ),
     "foreign_phone": (r"\+\d(?:[ ().-]{0,2}\d){8,14}(?!\d)", _foreign_phone),
-    "card": (r"(?<![\d+])\d(?:[ -]?\d){12,18}(?!\d)", _card),
+    "card": (rf"(?<![\d+])\d(?:(?:[ -]{NO_OTHER})?\d){{12,18}}(?!\d)", _card),
 }
 ANY_KIND = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, (pattern, _) in KINDS.items()), re.ASCII)
 #: Every kind has a digit, an @ or a label with = or :, so most texts are done after one quick look.
 HINT = re.compile(r"[0-9@=:]")
+FIRST_NUMBER = re.compile(r"\D*\d+", re.ASCII)
 
 
 class Pseudonyms:
@@ -232,15 +239,18 @@ class Pseudonyms:
         if not HINT.search(text):
             return text, found
 
-        def swap(m: re.Match) -> str:
+        out, done, at = [], 0, 0
+        while m := ANY_KIND.search(text, at):
             kind = m.lastgroup
-            new = KINDS[kind][1](m, lambda value, size: self.move(kind, value, size))
+            new = KINDS[kind][1](m, lambda value, size, kind=kind: self.move(kind, value, size))
             if new is None:
-                return m[0]
+                # What follows the first number may be a value of its own.
+                at = FIRST_NUMBER.match(text, m.start()).end()
+                continue
             found[kind] = found.get(kind, 0) + 1
-            return new
-
-        return ANY_KIND.sub(swap, text), found
+            out += text[done : m.start()], new
+            done = at = m.end() if kind == "address" else m.start() + len(new)
+        return "".join([*out, text[done:]]), found
 
 
 def pseudonymise(docs: DataFrame, key: str, text: str = "text", back: bool = False) -> DataFrame:
