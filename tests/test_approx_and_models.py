@@ -77,3 +77,11 @@ def test_revenue_model_beats_the_mean_without_later_data(spark, data_dir):
     assert sorted(map(tuple, whole.collect()), key=str) == sorted(map(tuple, early.collect()), key=str)
     _, rmse, mean_rmse = models.revenue_model(write_table(whole, new_workspace(spark, "test-outlook")))
     assert rmse < 0.9 * mean_rmse
+
+
+def test_every_customer_gets_a_revenue_prediction(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    predicted = jobs.ltv_model(spark, root).collect()
+    users = {r.user_id for r in jobs.stg_users(spark, root).select("user_id").collect()}
+    assert sorted(r.user_id for r in predicted) == sorted(users)
+    assert all(r.predicted_revenue > -1 for r in predicted)

@@ -90,7 +90,8 @@ def revenue_outlook(
     """Per user that existed at ``cutoff``: what was known by then, and ``future_revenue`` from that day on.
 
     MRR at the cut-off is the sum of all lifecycle changes before it, so no
-    later status enters the features.
+    later status enters the features. Users without a creation time count as
+    existing, with an age of 0 days.
     """
     day = F.lit(cutoff)
     activity = engagement.filter(C("activity_date") < day).groupBy("user_id").agg(
@@ -107,18 +108,22 @@ def revenue_outlook(
     )
     owners = subs.select("stripe_subscription_id", "user_id").distinct()
     earned = paid.join(owners, "stripe_subscription_id").groupBy("user_id").agg(F.sum("past_c").alias("past_c"), F.sum("future_c").alias("future_c"))
-    known = users.filter(C("created_at") < day).dropDuplicates(["user_id"])
+    known = users.filter(F.coalesce(C("created_at") < day, F.lit(True))).dropDuplicates(["user_id"])
     joined = known.join(activity, "user_id", "left").join(lifecycle, "user_id", "left").join(earned, "user_id", "left")
     numbers = {
-        "age_days": F.datediff(day, "created_at"),
+        "age_days": F.coalesce(F.datediff(day, "created_at"), F.lit(0)),
         "past_revenue": from_cents(F.coalesce("past_c", F.lit(0))),
         "future_revenue": from_cents(F.coalesce("future_c", F.lit(0))),
     } | {c: F.coalesce(c, F.lit(0)) for c in ("active_days", "events", "starts", "stops", "mrr")}
     return joined.select("user_id", *PROFILE, *[c.cast("double").alias(n) for n, c in numbers.items()])
 
 
-def revenue_model(outlook: DataFrame, seed: int = 7) -> tuple[DataFrame, float | None, float | None]:
-    """Predict each user's revenue after the cut-off of ``revenue_outlook``.
+def revenue_model(outlook: DataFrame, current: DataFrame | None = None, seed: int = 7) -> tuple[DataFrame, float | None, float | None]:
+    """Learn revenue after the cut-off of ``outlook`` and predict it for each user of ``current``, by default the same users.
+
+    ``current`` is a ``revenue_outlook`` with a later cut-off, such as today;
+    its predictions are for a period after that day as long as the one learned
+    from. Its ``future_revenue`` is not read.
 
     A few accounts pay hundreds of times what others do, so the model learns
     the logarithm of revenue. Returns the predictions, the root mean squared
@@ -130,10 +135,10 @@ def revenue_model(outlook: DataFrame, seed: int = 7) -> tuple[DataFrame, float |
     )
     training = data.filter(~C("held_out"))
     learner = GBTRegressor(featuresCol="features", labelCol="log_revenue", maxIter=20, maxDepth=4, seed=seed)
-    predicted = Pipeline(stages=[*_feature_stages(PAST, PROFILE), learner]).fit(training).transform(data)
+    model = Pipeline(stages=[*_feature_stages(PAST, PROFILE), learner]).fit(training)
     mean = training.agg(F.avg("log_revenue")).first()[0]
     error = F.sqrt(F.avg((C("log_revenue") - C("prediction")) ** 2))
     plain = F.sqrt(F.avg((C("log_revenue") - F.lit(mean)) ** 2))
-    rmse, mean_rmse = predicted.filter("held_out").agg(error, plain).first()
-    columns = ["user_id", C("future_revenue").alias("actual_revenue"), F.expm1("prediction").alias("predicted_revenue"), "held_out"]
-    return predicted.select(*columns), rmse, mean_rmse
+    rmse, mean_rmse = model.transform(data.filter("held_out")).agg(error, plain).first()
+    predicted = model.transform(outlook if current is None else current)
+    return predicted.select("user_id", F.expm1("prediction").alias("predicted_revenue")), rmse, mean_rmse

@@ -315,13 +315,19 @@ def churn_propensity_model(spark: SparkSession, root: str) -> DataFrame:
     return scores
 
 
-def ltv_model(spark: SparkSession, root: str, cutoff: dt.date = dt.date(2025, 7, 1)) -> DataFrame:
-    """Learn revenue after ``cutoff`` from what was known by then, and predict it for every customer."""
-    m = _models(spark, root)
-    outlook = models.revenue_outlook(
-        m.stg_users, m.user_engagement_daily, m.subscription_events, m.fct_revenue, m.stg_subscriptions, cutoff
-    )
-    predictions, rmse, mean_rmse = models.revenue_model(_publish(spark, outlook, "revenue_outlook"))
+def ltv_model(
+    spark: SparkSession, root: str, cutoff: dt.date = dt.date(2025, 7, 1), params: BuildParameters | None = None
+) -> DataFrame:
+    """Learn revenue after ``cutoff`` from what was known by then, and predict every customer's revenue after the build date."""
+    m = _models(spark, root, params)
+
+    def outlook(day: dt.date, name: str) -> DataFrame:
+        known = models.revenue_outlook(
+            m.stg_users, m.user_engagement_daily, m.subscription_events, m.fct_revenue, m.stg_subscriptions, day
+        )
+        return _publish(spark, known, name)
+
+    predictions, rmse, mean_rmse = models.revenue_model(outlook(cutoff, "revenue_outlook"), outlook(m.params.as_of, "current_outlook"))
     log.warning("revenue model: held-out error of log revenue %s, of the mean %s", rmse, mean_rmse)
     return predictions
 
