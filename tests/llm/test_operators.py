@@ -194,6 +194,16 @@ def test_values_after_other_numbers():
         assert found == kinds and pseudonyms.Pseudonyms(b"k", back=True).replace(new) == (text, kinds)
 
 
+def test_long_credentials_are_replaced_to_their_end():
+    # A made-up token, not a real credential.
+    value = "".join(random.Random(4).choices("abcdefghijklmnopqrstuvwxyzABCDEFGHIJ0123456789", k=900))
+    text = f"token={value} end"
+    new, found = pseudonyms.Pseudonyms(b"k").replace(text)
+    assert found == {"credential": 1} and new.endswith(" end") and len(new) == len(text)
+    assert all(value[i : i + 12] not in new for i in range(len(value) - 11))
+    assert pseudonyms.Pseudonyms(b"k", back=True).replace(new)[0] == text
+
+
 def test_feistel_is_a_permutation():
     p = pseudonyms.Permutation(b"k")
     for size in (1, 2, 7, 100, 997):

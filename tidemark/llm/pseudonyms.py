@@ -187,10 +187,15 @@ def _email(m: re.Match, move) -> str:
     return _characters(name, move) + at + provider
 
 
+#: Characters of a credential that are permuted together; half of them fit the 512 bits of a Feistel round.
+PIECE = 160
+
+
 def _credential(m: re.Match, move) -> str:
-    """Passwords, tokens and access keys after their label."""
+    """Passwords, tokens and access keys of any length after their label."""
     value = m["value"] or m["value2"]
-    return m[0][: m[0].rindex(value)] + _characters(value, move) + m[0][m[0].rindex(value) + len(value) :]
+    pieces = [_characters(value[i : i + PIECE], move) for i in range(0, len(value), PIECE)]
+    return m[0][: len(m[0]) - len(value)] + "".join(pieces)
 
 
 #: No phone number, social security number, date or address starts here, judged by layout alone, which pseudonyms keep.
@@ -198,11 +203,12 @@ NO_OTHER = (
     r"(?!(?:1[ .-])?[2-9]\d\d[ .-][2-9]\d\d[ .-]\d{4}(?!\d)|\d{3}-\d\d-\d{4}(?![\d-])|\d{4}-\d\d-\d\d(?![\d-])"
     r"|\d{1,2}(?:/\d{1,2}/|\.\d{1,2}\.|-\d{1,2}-)\d{4}(?!\d)|(?:\d{1,3}\.){3}\d)"
 )
-#: Kinds in order of precedence: pattern and handler. All repeats are bounded, so any text takes linear time.
+#: Kinds in order of precedence: pattern and handler. All repeats are bounded or take all they can
+#: with nothing required behind them, so any text takes linear time.
 KINDS: dict[str, tuple[str, Handler]] = {
     "email": (r"(?<![\w.%+-])[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}", _email),
     "credential": (
-        r"(?i:\b(?:password|passwd|secret|token|api[_-]?key) ?[=:] ?[\"']?)(?P<value>[^\s\"']{6,200})|\bAKIA(?P<value2>[0-9A-Z]{16})\b",
+        r"(?i:\b(?:password|passwd|secret|token|api[_-]?key) ?[=:] ?[\"']?)(?P<value>[^\s\"']{6,})|\bAKIA(?P<value2>[0-9A-Z]{16})\b",
         _credential,
     ),
     "iban": (r"\b(?P<country>[A-Z]{2})(?P<check>\d\d)(?P<account>(?: ?\d){11,30})(?!\d)", _iban),
