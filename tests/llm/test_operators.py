@@ -204,6 +204,18 @@ def test_long_credentials_are_replaced_to_their_end():
     assert pseudonyms.Pseudonyms(b"k", back=True).replace(new)[0] == text
 
 
+def test_accounts_with_letters_and_short_dates():
+    # Made-up personal data; the account numbers are the usual published examples.
+    accounts = ["GB29 NWBK 6016 1331 9268 19", "NL91ABNA0417164300", "IT60 X054 2811 1010 0000 0123 456", "IE29AIBK93115212345678", "DE89 3704 0044 0532 0130 00"]
+    dates = ["3/5/1985", "15-03-1985", "5/25/1985", "3.12.1985", "13/5/1985", "3/05/1985", "29.02.1980", "12/25/1999"]
+    for kind, values in {"iban": accounts, "date": dates}.items():
+        for value in values:
+            for text in (value, f"is {value} AND 12 more"):
+                new, found = pseudonyms.Pseudonyms(b"k").replace(text)
+                assert found == {kind: 1} and value not in new and len(new) == len(text)
+                assert pseudonyms.Pseudonyms(b"k", back=True).replace(new) == (text, found)
+
+
 def test_feistel_is_a_permutation():
     p = pseudonyms.Permutation(b"k")
     for size in (1, 2, 7, 100, 997):

@@ -110,15 +110,38 @@ def _social_security(m: re.Match, move) -> str | None:
     return f"{areas[area]:03d}-{rest // 9999 + 1:02d}-{rest % 9999 + 1:04d}"
 
 
+#: Length of an account number with its country and check digits.
+IBAN_LENGTHS = {
+    country: length
+    for length, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK ST TN VG",
+        25: "LY PT", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HU LB NI PL SV",
+        29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
+
+
+def _remainder(text: str) -> int:
+    """``text`` modulo 97, with letters as the numbers from 10 on."""
+    return int("".join(str(int(c, 36)) for c in text if c != " ")) % 97
+
+
 def _iban(m: re.Match, move) -> str | None:
-    """Account numbers that consist of digits after the country and check digits."""
-    account, country = m["account"], m["country"]
-    number = "".join(str(int(c, 36)) for c in country)
-    if int(account.replace(" ", "") + number + m["check"]) % 97 != 1:
-        return None
-    digits = account.replace(" ", "")
-    moved = f"{move(int(digits), 10 ** len(digits)):0{len(digits)}d}"
-    return f"{country}{98 - int(moved + number + '00') % 97:02d}{_fill(account, moved)}"
+    """Account numbers as long as their country has them, or else up to the last digit before a letter."""
+    country, check, account = m["country"], m["check"], m["account"]
+    places = [i + 1 for i, c in enumerate(account) if c != " "]
+    digits = len(re.match(r"[ \d]*", account, re.ASCII)[0].replace(" ", ""))
+    for length in (IBAN_LENGTHS.get(country, 0) - 4, digits):
+        if not 11 <= length <= len(places):
+            continue
+        own = account[: places[length - 1]]
+        after = m.string[m.start("account") + len(own) :][:1]
+        if not after.isdigit() and _remainder(own + country + check) == 1:
+            moved = _characters(own, move)
+            return f"{country}{98 - _remainder(moved + country + '00'):02d}{moved}"
+    return None
 
 
 def _address(m: re.Match, move) -> str | None:
@@ -134,12 +157,31 @@ def _address(m: re.Match, move) -> str | None:
 
 FIRST_DAY = date(1900, 1, 1)
 DAYS = (date(2100, 1, 1) - FIRST_DAY).days
-#: Days that read as month first in numbers, because they come after the 12th.
-LATE_DAYS = [n for n in range(DAYS) if (FIRST_DAY + timedelta(n)).day > 12]
+
+
+def _layout(part: str) -> str:
+    """Whether a day or month has one digit, a leading zero, or two digits without one."""
+    return "9" if len(part) == 1 else "09" if part[0] == "0" else "99"
+
+
+@lru_cache
+def _days_written(month_first: bool, layout: tuple[str, str] | None) -> list[int]:
+    """Numbers of the days that can be written in a layout and are read in the same order again."""
+    found = []
+    for n in range(DAYS):
+        day = FIRST_DAY + timedelta(n)
+        parts = (day.month, day.day) if month_first else (day.day, day.month)
+        fits = layout is None or all((part > 9) == (form == "99") for part, form in zip(parts, layout, strict=True))
+        if fits and (day.day > 12 or not month_first):
+            found.append(n)
+    return found
 
 
 def _date(m: re.Match, move) -> str | None:
-    """Calendar dates of 1900 to 2099; where day and month could be either, the day is taken to come first."""
+    """Calendar dates of 1900 to 2099; where day and month could be either, the day is taken to come first.
+
+    A date with a one-digit day or month moves among those that have as many digits.
+    """
     iso = m["y"] is not None
     year, month, day = (int(m[g]) for g in (("y", "m", "d") if iso else ("y2", "m2", "d2")))
     month_first = not iso and month > 12 >= day
@@ -151,13 +193,14 @@ def _date(m: re.Match, move) -> str | None:
         return None
     if not 0 <= number < DAYS:
         return None
-    if month_first:
-        moved = FIRST_DAY + timedelta(LATE_DAYS[move(bisect_left(LATE_DAYS, number), len(LATE_DAYS))])
-        return f"{moved.month:02d}{m['sep']}{moved.day:02d}{m['sep']}{moved.year}"
-    moved = FIRST_DAY + timedelta(move(number, DAYS))
     if iso:
-        return moved.isoformat()
-    return f"{moved.day:02d}{m['sep']}{moved.month:02d}{m['sep']}{moved.year}"
+        return (FIRST_DAY + timedelta(move(number, DAYS))).isoformat()
+    first, second, sep = m["d2"], m["m2"], m["sep"]
+    padded = len(first) == len(second) == 2
+    days = _days_written(month_first, None if padded else (_layout(first), _layout(second)))
+    moved = FIRST_DAY + timedelta(days[move(bisect_left(days, number), len(days))])
+    parts = (moved.month, moved.day) if month_first else (moved.day, moved.month)
+    return f"{parts[0]:0{len(first)}d}{sep}{parts[1]:0{len(second)}d}{sep}{moved.year}"
 
 
 CLASSES = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
@@ -211,11 +254,11 @@ KINDS: dict[str, tuple[str, Handler]] = {
         r"(?i:\b(?:password|passwd|secret|token|api[_-]?key) ?[=:] ?[\"']?)(?P<value>[^\s\"']{6,})|\bAKIA(?P<value2>[0-9A-Z]{16})\b",
         _credential,
     ),
-    "iban": (r"\b(?P<country>[A-Z]{2})(?P<check>\d\d)(?P<account>(?: ?\d){11,30})(?!\d)", _iban),
+    "iban": (r"\b(?P<country>[A-Z]{2})(?P<check>\d\d)(?P<account>(?: ?[A-Z0-9]){11,30})", _iban),
     "social_security": (r"(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-])", _social_security),
     "date": (
         r"(?<![\d-])(?P<y>\d{4})-(?P<m>\d\d)-(?P<d>\d\d)(?![\d-])"
-        r"|(?<![\d./])(?P<d2>\d\d)(?P<sep>[./])(?P<m2>\d\d)(?P=sep)(?P<y2>\d{4})(?!\d)",
+        r"|(?<![\d./])(?P<d2>\d{1,2})(?P<sep>[./]|(?<!-\d)(?<!-\d\d)-)(?P<m2>\d{1,2})(?P=sep)(?P<y2>\d{4})(?!\d)",
         _date,
     ),
     "address": (r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)", _address),
