@@ -46,7 +46,7 @@ def pseudonym_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def mixture_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the mixture takes, with the number of whole ``copies`` and of words ``taken`` of each."""
     size = queries.word_count()
-    mixed = mixing.mix(docs, size, F.least(F.greatest(size / 500, F.lit(0.2)), F.lit(2.0)))
+    mixed = mixing.mix(quality_rules.ledger(docs), C("ledger.n_words"), quality_rules.weight())
     mixed = mixed.filter(C("taken") > 0).groupBy("doc_id", "size").agg(F.max("copies").alias("copies"), F.max("taken").alias("taken"))
     packed = docs.select(F.struct(docs.drop("copies", "taken").columns).alias("doc"), size.alias("words"))
     same = C("doc.doc_id").eqNullSafe(C("doc_id")) & (C("words") == C("size"))

@@ -95,6 +95,17 @@ def test_quality_rules(docs):
     assert counts["symbol_heavy"] == (sum(m >> 2 & 1 for m in masks), sum(m == 4 for m in masks))
 
 
+def test_quality_weight_follows_quality_not_length(spark):
+    def words(n):
+        return " ".join(f"w{i}" for i in range(n))
+
+    texts = [words(60), words(3000), "same words again " * 500, words(60) + " #" * 3, "\n".join(["one line", "one line", words(60)]), "", None]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.weight for r in quality_rules.ledger(df).select("doc_id", quality_rules.weight().alias("weight")).collect()}
+    assert found[0] == found[1] == found[5] == found[6] == 2
+    assert found[2] == pytest.approx(0.2) and 0.2 < found[3] < 2 and 0.2 < found[4] < 2
+
+
 def test_near_duplicates(docs):
     want = brute_force.components([(i, brute_force.simhash(t)) for i, t in made_up()])
     got = simhash.near_duplicates(docs).collect()

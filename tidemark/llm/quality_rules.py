@@ -120,6 +120,20 @@ def passes(policy: str) -> Column:
     return C("ledger.failures").bitwiseAND(_bits(mask_of(POLICIES[policy]))) == 0
 
 
+def weight() -> Column:
+    """Quality weight from 0.2 to 2 by the ledger's measurements, whatever the length of the text.
+
+    It falls with the share of words that repeat, of lines that repeat, and of
+    symbols per word, where one symbol in ten words is as bad as it gets.
+    """
+
+    def clean(bad: str, of: str, limit: float = 1.0) -> Column:
+        words = F.greatest(C(f"ledger.{of}"), F.lit(1)) * limit
+        return 1 - F.least(C(f"ledger.{bad}") / words, F.lit(1.0))
+
+    return 0.2 + 1.8 * clean("n_repeat_words", "n_words") * clean("n_dup_lines", "n_lines") * clean("n_symbols", "n_words", 0.1)
+
+
 def ablation(ledgered: DataFrame, policy: str) -> DataFrame:
     """Per rule of ``policy``: documents that fail it, and documents that only this rule rejects.
 

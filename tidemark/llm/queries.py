@@ -83,10 +83,8 @@ def pseudonymised(spark: SparkSession, root: str) -> DataFrame:
 
 def mixture(spark: SparkSession, root: str) -> DataFrame:
     """Words that a mixture of all sources takes from every document."""
-    docs = _table(spark, root, "documents")
-    size = word_count()
-    # Fuller documents are likelier to be drawn, but no document counts more than ten times another.
-    return mixing.mix(docs, size, F.least(F.greatest(size / 500, F.lit(0.2)), F.lit(2.0)))
+    # Cleaner documents are likelier to be drawn, but no document counts more than ten times another.
+    return mixing.mix(quality_rules.ledger(_table(spark, root, "documents")), C("ledger.n_words"), quality_rules.weight())
 
 
 def licenses(spark: SparkSession, root: str) -> DataFrame:
