@@ -10,8 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import (
+    centroids,
+    curve_search,
     decontamination,
     language_model,
+    lexical_search,
     license_scan,
     line_dedup,
     mixing,
@@ -131,3 +134,18 @@ def text_scores(spark: SparkSession, root: str) -> DataFrame:
     """Log probability of every document; a seventh of the documents is kept out of training."""
     docs = _table(spark, root, "documents")
     return language_model.score(docs, F.crc32(F.encode(C("doc_id").cast("string"), "utf-8")) % 7 == 2)
+
+
+def lexical_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 documents that match the words of every benchmark item best."""
+    return lexical_search.rank(_table(spark, root, "documents"), _table(spark, root, "benchmark"), top=50)
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector."""
+    return curve_search.search(_table(spark, root, "embeddings"), C("vec_id") % 20 == 0, k=20)
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Each vector's cluster among eight, with its distance."""
+    return centroids.cluster(_table(spark, root, "embeddings"), clusters=8, rounds=10)

@@ -45,3 +45,24 @@ def flat_words(column: pa.Array, table: bytes) -> tuple[pa.Array, np.ndarray]:
     offsets = np.asarray(split.offsets)
     offsets = offsets - offsets[0]
     return words.filter(pa.array(filled)), before[offsets[1:]] - before[offsets[:-1]]
+
+
+def word_slices(column: pa.Array, table: bytes, size: int = 1 << 20) -> Iterator[tuple[int, pa.Array, np.ndarray]]:
+    """A text column's words, about ``size`` bytes of text at a time, so that memory depends on neither batch nor text length.
+
+    Each slice has the row it starts at, its words, and the number of words of each
+    of its rows. A text longer than ``size`` comes in several slices of one row.
+    """
+    column = column.cast(pa.large_string()).fill_null("")
+    ends = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1] if len(column) else np.zeros(1)
+    row = 0
+    while row < len(column):
+        end = int(np.searchsorted(ends, ends[row] + size, "right")) - 1
+        if end > row:
+            yield row, *flat_words(column.slice(row, end - row), table)
+            row = end
+            continue
+        for piece in pieces(column[row].as_buffer().to_pybytes().translate(table), size):
+            text = pa.LargeStringArray.from_buffers(1, pa.py_buffer(np.array([0, len(piece)]).tobytes()), pa.py_buffer(piece))
+            yield row, *flat_words(text, table)
+        row += 1
