@@ -319,22 +319,60 @@ def test_url_filter(spark):
     assert rows_of(got.select("page_id", "host", "path", "rule", "verdict")) == sorted(want, key=repr)
 
 
-def test_repeated_lines(docs):
+def without_repeats(texts, end, least):
+    """Every text without its repeated units, where ``least`` words of them stand in a row."""
     seen, want = set(), []
-    for i, text in made_up():
-        kept = []
-        for line in (text or "").split("\n"):
-            unit = tuple(re.findall(brute_force.WORD, brute_force.lower(line)))
-            if not unit or unit not in seen:
-                kept.append(line)
-            if unit:
-                seen.add(unit)
-        want.append((i, None if text is None else "\n".join(kept)))
-    found = line_dedup.remove_repeated_units(docs)
-    assert rows_of(found.select("doc_id", "text")) == sorted(want, key=repr)
+    for i, text in texts:
+        pieces = [p for p in re.split(f"(?<=\x00)", re.sub(f"({end})", "\\1\x00", text or "")) if p]
+        pieces = [p.rstrip("\x00") for p in pieces]
+        keys = [tuple(re.findall(brute_force.WORD, brute_force.lower(p))) for p in pieces]
+        repeated = []
+        for key in keys:
+            repeated.append(key in seen if key else None)
+            seen |= {key} if key else set()
+        kept, at = "", 0
+        while at < len(pieces):
+            stop = at
+            while repeated[at] and stop < len(pieces) and repeated[stop] is not False:
+                stop += 1
+            if sum(map(len, keys[at:stop])) < least or stop == at:
+                stop = max(stop, at + 1)
+                kept += "".join(pieces[at:stop])
+            at = stop
+        want.append((i, None if text is None else kept))
+    return sorted(want, key=repr)
+
+
+@pytest.mark.parametrize(("end", "least"), [(line_dedup.LINES, 1), (line_dedup.SENTENCES, 1), (line_dedup.SENTENCES, 15)])
+def test_repeated_units(spark, docs, end, least):
+    found = line_dedup.remove_repeated_units(docs, end, least)
+    assert rows_of(found.select("doc_id", "text")) == without_repeats(made_up(), end, least)
     texts = dict(made_up())
-    for r in found.filter(F.size("removed") > 0).collect():
-        assert all("\n" not in texts[r.doc_id][s.start : s.start + s.length] for s in r.removed)
+    for r in found.collect():
+        left, at = "", 0
+        for s in r.removed:
+            left, at = left + texts[r.doc_id][at : s.start], s.start + s.length
+        assert r.text is None or left + texts[r.doc_id][at:] == r.text
+
+
+def test_repeated_passage_inside_a_line(spark):
+    rng = random.Random(8)
+    sentences = [" ".join(rng.choices("abcdefgh", k=12)) + rng.choice(".!?") for _ in range(40)]
+    passage = " ".join(sentences[:5])
+    texts = [f"Hello. {passage} {sentences[6]}", f"{sentences[7]} {passage}  {sentences[8]} Hello. {sentences[9]}"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r for r in line_dedup.remove_repeated_units(df).collect()}
+    assert found[0].text == texts[0]
+    assert found[1].text == f"{sentences[7]} {sentences[8]} Hello. {sentences[9]}"
+    assert [texts[1][s.start : s.start + s.length] for s in found[1].removed] == [f"{passage}  "]
+
+
+def test_one_id_with_two_texts_loses_no_unit(spark):
+    rows = [(1, "only here\nboth have this"), (1, "both have this\nand this one too"), (1, "x\n" * 50_000), (2, "both have this")]
+    found = line_dedup.remove_repeated_units(spark.createDataFrame(rows, "doc_id long, text string"), line_dedup.LINES, 1).collect()
+    left = [r.text for r in found]
+    assert "".join(left).count("both have this") == "".join(left).count("only here") == "".join(left).count("and this one too") == 1
+    assert "".join(left).count("x") == 1
 
 
 def test_text_scores(docs):

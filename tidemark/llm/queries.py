@@ -114,7 +114,7 @@ def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Every document without the lines that an earlier document, or itself, already has."""
+    """Every document without the rows of sentences that an earlier document, or itself, already has."""
     return line_dedup.remove_repeated_units(_table(spark, root, "documents"))
 
 
