@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
 import sys
+from collections import Counter
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -392,3 +396,60 @@ def test_model_beats_word_counts_on_held_out_texts(spark):
     df = language_model.score(spark.createDataFrame(rows, "doc_id long, text string"), C("doc_id") % 10 < 2).filter("held_out")
     base, score = df.agg(F.sum("base_score"), F.sum("score")).first()
     assert score > 0.95 * base
+
+
+def test_probabilities_add_up_to_one(spark, monkeypatch):
+    rng = random.Random(6)
+    texts = [" ".join(f"{c}{int(rng.expovariate(0.02))}" for c in rng.choices("ab", k=80)) for _ in range(60)]
+    seen = Counter(w for t in texts for w in t.split())
+    asked = [*seen, "never7", "never8"]
+    models = []
+    train = language_model.train
+    monkeypatch.setattr(language_model, "train", lambda *x: models.append(train(*x)) or models[-1])
+    monkeypatch.setattr(language_model, "VOCABULARY", 2)
+    rows = [(-1 - i, t) for i, t in enumerate(texts)] + list(enumerate(asked))
+    found = language_model.score(spark.createDataFrame(rows, "doc_id long, text string"), C("doc_id") >= 0)
+    found = {r.doc_id: r.score for r in found.collect()}
+    model, units = models[0], np.arange(len(models[0].bias))
+    for unit in units:
+        assert (10 ** model.log10(np.full(len(units), unit), units)).sum() == pytest.approx(1, abs=1e-5)
+    # Inside a class, each known word has its count and one as a share, and all unknown ones together have one.
+    vocabulary, end = len(units) - language_model.ENDINGS - 1, units[-1]
+    assert 0 < vocabulary < len(seen) / 2
+    common = sorted(seen, key=lambda w: (-seen[w], w))[:vocabulary]
+    classes = {w: int(language_model.endings(pa.array([w]))[0]) for w in asked}
+    shares = Counter()
+    for w in seen.keys() - set(common):
+        shares[classes[w]] += seen[w] + 1
+    for i, w in enumerate(asked):
+        unit = common.index(w) if w in common else vocabulary + classes[w]
+        share = 1 if w in common else (seen[w] + 1) / (shares[classes[w]] + 1)
+        want = model.log10(np.array([end, unit]), np.array([unit, end])).sum() + math.log10(share)
+        assert found[i] == pytest.approx(want, abs=1e-5)
+
+
+def test_long_texts_score_the_same_in_pieces(docs, monkeypatch):
+    whole = language_model.score(docs, C("doc_id") % 7 == 2).collect()
+    monkeypatch.setattr(language_model, "TEXT_AT_ONCE", 200)
+    monkeypatch.setattr(language_model, "PAIRS_AT_ONCE", 50)
+    pieces = {r.doc_id: r for r in language_model.score(docs, C("doc_id") % 7 == 2).collect()}
+    for r in whole:
+        p = pieces[r.doc_id]
+        assert (r.n_tokens, r.n_known, r.train_tokens) == (p.n_tokens, p.n_known, p.train_tokens)
+        assert (p.base_score, p.score) == (pytest.approx(r.base_score), pytest.approx(r.score, rel=1e-3))
+
+
+def test_model_learns_from_single_words(spark):
+    # Made-up pairs: each word has one that follows it half of the time, which no ending tells.
+    rng = random.Random(9)
+    words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) + "xy" for _ in range(60)]
+
+    def text():
+        out = [rng.randrange(60)]
+        while len(out) < 80:
+            out.append((out[-1] + 7) % 60 if rng.random() < 0.8 else rng.randrange(60))
+        return " ".join(words[i] for i in out)
+
+    df = spark.createDataFrame([(i, text()) for i in range(1500)], "doc_id long, text string")
+    found = language_model.score(df, C("doc_id") % 10 < 2).filter("held_out").agg(F.sum("base_score"), F.sum("score")).first()
+    assert found[1] > 0.8 * found[0]
