@@ -197,26 +197,23 @@ def source_freshness(
 
     An empty table has no newest load and grades ``error``.
     """
+    newest = [(name, df.agg(F.max(C(column)).cast("timestamp").alias("max_loaded_at")), policy) for name, df, column, policy in targets]
+    return grade_freshness(newest, now)
+
+
+def grade_freshness(newest: Sequence[tuple[str, DataFrame, FreshnessPolicy]], now: dt.datetime) -> DataFrame:
+    """Grade tables whose newest load is known, as one row with ``max_loaded_at``."""
     now_ts = timestamp_literal(now)
+    age = (F.unix_micros(now_ts) - F.unix_micros(C("max_loaded_at"))).cast("double") / F.lit(3_600_000_000.0)
     frames = []
-    for name, df, time_column, policy in targets:
-        newest = df.agg(F.max(C(time_column)).cast("timestamp").alias("max_loaded_at"))
-        age = (F.unix_micros(now_ts) - F.unix_micros(C("max_loaded_at"))).cast("double") / F.lit(3_600_000_000.0)
-        frames.append(
-            newest.select(
-                F.lit(name).alias("table_name"),
-                "max_loaded_at",
-                age.alias("age_hours"),
-            ).select(
-                "table_name",
-                "max_loaded_at",
-                "age_hours",
-                F.when(C("age_hours").isNull() | (C("age_hours") > policy.error_hours), F.lit("error"))
-                .when(C("age_hours") > policy.warn_hours, F.lit("warn"))
-                .otherwise(F.lit("pass"))
-                .alias("status"),
-            )
+    for name, row, policy in newest:
+        status = (
+            F.when(C("age_hours").isNull() | (C("age_hours") > policy.error_hours), F.lit("error"))
+            .when(C("age_hours") > policy.warn_hours, F.lit("warn"))
+            .otherwise(F.lit("pass"))
         )
+        aged = row.select(F.lit(name).alias("table_name"), "max_loaded_at", age.alias("age_hours"))
+        frames.append(aged.withColumn("status", status))
     return _union_all(frames)
 
 

@@ -18,6 +18,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions import parse_iso_timestamp
 from tidemark.operators import history, identity, marketing, models, product, quality, reports, staging
 from tidemark.operators.quality import FreshnessPolicy, enforce_contract
 from tidemark.plans import contracts
@@ -25,6 +26,7 @@ from tidemark.plans.build import BUILD_LEVELS, MARTS, BuildParameters, Models, u
 from tidemark.plans.mrr import build_mrr_daily
 from tidemark.plans.store import HistoryTable, new_workspace, publish_table, write_table
 from tidemark.sources import Sources, read_source
+from tidemark.sources.footers import newest_times
 from tidemark.sources.schemas import CRM_ACCOUNTS, CRM_OPPORTUNITIES, MARKETING_SPEND, SOURCES, TIME_TEXT_COLUMNS
 
 C = F.col
@@ -555,10 +557,10 @@ FRESHNESS = {
 def source_freshness(
     spark: SparkSession, root: str, now: dt.datetime = dt.datetime(2026, 1, 2, tzinfo=dt.timezone.utc)
 ) -> DataFrame:
+    """Grade every source by its newest load, which the files' footers tell without a scan."""
     src = Sources(utc_session(spark), root)
-    return quality.source_freshness(
-        [(name, src.table(name), SOURCES[name][1], policy) for name, policy in FRESHNESS.items()], now
-    )
+    newest = newest_times({name: (src.table(name), SOURCES[name][1]) for name in FRESHNESS})
+    return quality.grade_freshness([(name, newest[name], policy) for name, policy in FRESHNESS.items()], now)
 
 
 def source_load(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
@@ -575,7 +577,7 @@ def source_load(spark: SparkSession, root: str, out_root: str | None = None) ->
     for name, df in frames.items():
         copy = write_table(df, f"{target}/{name}.parquet")
         times = TIME_TEXT_COLUMNS.get(name, ())
-        unreadable = [C(t).isNotNull() & C(t).try_cast("timestamp").isNull() for t in times]
+        unreadable = [C(t).isNotNull() & parse_iso_timestamp(C(t)).isNull() for t in times]
         bad = F.count_if(reduce(operator.or_, unreadable)) if unreadable else F.lit(0)
         load_col = SOURCES[name][1]
         newest = F.max(C(load_col)).cast("timestamp") if load_col else F.lit(None).cast("timestamp")

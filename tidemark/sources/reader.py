@@ -1,8 +1,8 @@
 """Schema-checked readers for the raw sources.
 
-``read_source`` reads one table, compares the file's columns with the declared
-schema and selects exactly the declared columns. Extra columns in the file
-are ignored; a declared column that is missing or stored with another type
+``read_source`` reads one table, compares the columns of all its files with the
+declared schema and selects exactly the declared columns. Extra columns are
+ignored; a declared column that any file lacks or stores with another type
 raises ``SchemaDriftError`` before any data is read. Selecting the declared
 columns only names them: Catalyst still prunes the Parquet scan to the
 columns a query uses and pushes its filters into the scan.
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.sources import footers
 from tidemark.sources.schemas import SOURCES
 
 
@@ -80,6 +81,10 @@ def read_source(
     """
     declared = schema if schema is not None else SOURCES[table][0]
     raw = spark.read.parquet(source_path(root, table))
+    for file in footers.examples(raw, declared.names):
+        stored = T.StructType([f for f in declared.fields if f"/{f.name}=" not in file])  # others are in the folders' names
+        if problems := schema_problems(spark.read.parquet(file).schema, stored):
+            raise SchemaDriftError(f"{table}, {file}: " + "; ".join(problems))
     if not with_position:
         return conform(raw, declared, table)
     positioned = raw.select(
