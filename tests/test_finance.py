@@ -8,7 +8,7 @@ from conftest import frame
 
 from tidemark.operators import finance, staging
 from tidemark.plans import mrr
-from tidemark.plans.store import VersionedTable, new_workspace
+from tidemark.plans.store import new_workspace
 from tidemark.sources import schemas
 
 
@@ -51,7 +51,7 @@ def test_empty_grid_when_start_not_before_end(spark):
 
 
 def _table(spark, name):
-    return VersionedTable(spark, f"{new_workspace(spark, name)}/fct_mrr_daily")
+    return mrr.mrr_table(spark, f"{new_workspace(spark, name)}/fct_mrr_daily")
 
 
 def test_incremental_continues_balance_and_replay_changes_nothing(spark):
@@ -64,9 +64,9 @@ def test_incremental_continues_balance_and_replay_changes_nothing(spark):
     rows = after.orderBy("date_day").collect()
     assert [r.cumulative_mrr for r in rows] == [10.0, 10.0, 15.0, 5.0]
     assert [r.loaded_at.day for r in rows] == [3, 3, 5, 5]
-    versions = table.versions()
+    parts = table.parts()
     again = mrr.run_incremental(table, events, subs, start, dt.date(2024, 1, 5), dt.datetime(2024, 1, 6, 6))
-    assert table.versions() == versions
+    assert table.parts() == parts
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, rows))
 
 
@@ -132,3 +132,23 @@ def test_derived_status_rules(spark):
     rows = {r.subscription_id: r for r in finance.dim_subscriptions(subs, plans, "2026-01-01").collect()}
     assert [rows[i].derived_status for i in (1, 2, 3, 4)] == ["trial", "expired_trial", "expired_trial", "churned"]
     assert rows[1].plan_storage_gb == "unlimited"
+
+
+def test_a_run_leaves_files_of_earlier_months_alone(spark):
+    subs = _mrr_case(spark)
+    events = finance.subscription_events(subs)
+    table = _table(spark, "months")
+    mrr.run_incremental(table, events, subs, dt.date(2024, 1, 1), dt.date(2024, 3, 10), dt.datetime(2024, 3, 10))
+    before = table.parts()
+    mrr.run_incremental(table, events, subs, dt.date(2024, 1, 1), dt.date(2024, 4, 2), dt.datetime(2024, 4, 2))
+    after = table.parts()
+    assert sorted(before) == ["2024-01-01", "2024-02-01", "2024-03-01"] and sorted(after) == [*sorted(before), "2024-04-01"]
+    assert {m for m in before if before[m] != after[m]} == {"2024-03-01"}
+    mrr.run_restatement(table, events, subs, dt.date(2024, 2, 10), dt.date(2024, 4, 2), dt.datetime(2024, 4, 3))
+    restated = table.parts()
+    assert {m for m in after if after[m] == restated[m]} == {"2024-01-01"}
+    days = {r.date_day: r.loaded_at.day for r in table.read().collect()}
+    assert len(days) == 92 and days[dt.date(2024, 2, 9)] == 10 and days[dt.date(2024, 2, 10)] == 3
+    # Restated up to an earlier day, the table ends there.
+    mrr.run_restatement(table, events, subs, dt.date(2024, 2, 10), dt.date(2024, 2, 20), dt.datetime(2024, 4, 3))
+    assert table.read().count() == 50

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from conftest import frame
 
 from tidemark.operators import history
+from tidemark.plans import jobs
+from tidemark.plans.store import new_workspace
 from tidemark.sources import schemas
 
 
@@ -165,3 +168,14 @@ def test_trial_funnel_outcomes(spark):
         ("cloudsync", dt.date(2024, 1, 1), 3, 1, 2, 0, 33.33, 10.0),
         ("cloudsync", dt.date(2024, 2, 1), 1, 0, 0, 1, 0.0, None),
     ]
+
+
+def test_reports_read_a_stored_history_and_no_extracts(spark, data_dir):
+    source, stored = f"{data_dir}/sf0.001", new_workspace(spark, "stored-history") + "/pricing"
+    with pytest.raises(ValueError, match="no pricing history"):
+        jobs.subscription_movements(spark, source, stored=stored)
+    jobs.subscription_pricing_history(spark, source, stored)
+    for report in (jobs.subscription_movements, jobs.expansion_by_plan, jobs.mrr_history_daily, jobs.net_revenue_retention,
+                   jobs.trial_conversion_funnel, jobs.subscriptions_as_of):
+        want = sorted(map(tuple, report(spark, source).collect()), key=str)
+        assert sorted(map(tuple, report(spark, "/no/such/folder", stored=stored).collect()), key=str) == want != []

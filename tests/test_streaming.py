@@ -82,5 +82,5 @@ def test_history_breaks_ties_across_files_like_the_batch_job(spark):
     for i, amount in enumerate((1000, 2000)):
         frame(spark, schemas.SUBSCRIPTION_EXTRACTS, [row | {"amount_cents": amount}]).coalesce(1).write.parquet(f"{work}/landing/f{i}")
     jobs.merge_history(spark, f"{work}/landing/*", f"{work}/stream", f"{work}/ck").awaitTermination()
-    streamed = HistoryTable(spark, f"{work}/stream").read().select("subscription_amount").collect()
+    streamed = HistoryTable(spark, f"{work}/stream", "subscription_id").read().select("subscription_amount").collect()
     assert [r.subscription_amount for r in streamed] == [10.0]

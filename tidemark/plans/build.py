@@ -15,7 +15,9 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tidemark.functions import utc_date
 from tidemark.operators import analyses, finance, lookups, marketing, product, staging
 from tidemark.plans.store import write_table
 from tidemark.sources import Sources
@@ -215,7 +217,8 @@ class Models:
                 for name in level:
                     df = getattr(self, name)
                     plans[name] = transform(name, df) if transform is not None else df
-                futures = {name: pool.submit(write_table, df, folder_of(name)) for name, df in plans.items()}
+                plans = {name: with_day(name, df) for name, df in plans.items()}
+                futures = {name: pool.submit(write_table, df, folder_of(name), DAILY.get(name, (None,))[0]) for name, df in plans.items()}
                 for name, future in futures.items():
                     stored[name] = future.result()
                     self.__dict__[name] = stored[name]
@@ -250,6 +253,18 @@ MARTS = (
     "rpt_marketing_roi",
 )
 
+# Marts stored in one folder per day: the day's column and the time it comes from.
+DAILY = {"fct_events": ("event_date", "event_timestamp")}
+
+
+def with_day(name: str, df: DataFrame) -> DataFrame:
+    """A mart with the day column that it is stored by, if it is stored by day."""
+    if name not in DAILY:
+        return df
+    day, time = DAILY[name]
+    return df.withColumn(day, utc_date(F.col(time)))
+
+
 # Intermediates and marts grouped so that each depends only on earlier groups.
 BUILD_LEVELS = (
     (

@@ -22,7 +22,7 @@ from tidemark.functions import parse_iso_timestamp
 from tidemark.operators import history, identity, marketing, models, product, quality, reports, staging
 from tidemark.operators.quality import FreshnessPolicy, enforce_contract
 from tidemark.plans import contracts
-from tidemark.plans.build import BUILD_LEVELS, MARTS, BuildParameters, Models, utc_session
+from tidemark.plans.build import BUILD_LEVELS, DAILY, MARTS, BuildParameters, Models, utc_session, with_day
 from tidemark.plans.mrr import build_mrr_daily
 from tidemark.plans.store import HistoryTable, new_workspace, publish_table, write_table
 from tidemark.sources import Sources, read_source
@@ -61,9 +61,10 @@ def _require_key(df: DataFrame, column: str, table: str) -> None:
 
 def _publish(spark: SparkSession, df: DataFrame, name: str, warehouse: str | None = None) -> DataFrame:
     """Replace mart ``name`` below ``warehouse``; without one, store the table in a folder of this run."""
+    by = DAILY.get(name, (None,))[0]
     if warehouse:
-        return publish_table(df, warehouse, name, layer="marts")
-    return write_table(df, f"{new_workspace(spark, name)}/{name}")
+        return publish_table(with_day(name, df), warehouse, name, layer="marts", by=by)
+    return write_table(with_day(name, df), f"{new_workspace(spark, name)}/{name}", by)
 
 
 # ------------------------------------------------------------------ staging
@@ -241,8 +242,12 @@ def engagement_daily_build(spark: SparkSession, root: str, warehouse: str | None
 
 
 def events_log_build(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
-    """Publish the combined event log of product usage and tracked events."""
-    return _publish(spark, _models(spark, root).fct_events, "fct_events", warehouse)
+    """Publish the combined event log of product usage and tracked events, one folder per day.
+
+    The published table also has the day, ``event_date``: readers who filter by it read only those days.
+    """
+    events = _models(spark, root).fct_events
+    return _publish(spark, events, "fct_events", warehouse).select(events.columns)
 
 
 def users_dim_build(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
@@ -368,10 +373,14 @@ def won_deals_vs_mrr(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------------ history
 
 
+def pricing_history_table(spark: SparkSession, table_root: str) -> HistoryTable:
+    """The subscription pricing history stored at ``table_root``."""
+    return HistoryTable(spark, table_root, key="subscription_id")
+
+
 def merge_pricing_history(spark: SparkSession, extracts: DataFrame, table_root: str) -> DataFrame:
     """Merge captured subscription rows into the pricing history stored at ``table_root``; return all of it."""
-    table = HistoryTable(spark, table_root)
-    return table.write_merged(history.subscription_pricing_history(table.read_open(), extracts))
+    return pricing_history_table(spark, table_root).merge(extracts, "id", history.subscription_pricing_history)
 
 
 def subscription_pricing_history(spark: SparkSession, root: str, table_root: str | None = None) -> DataFrame:
@@ -382,42 +391,62 @@ def subscription_pricing_history(spark: SparkSession, root: str, table_root: str
 
 def user_plan_history(spark: SparkSession, root: str, table_root: str | None = None) -> DataFrame:
     """Take a snapshot of the staged users into the stored plan history and store it."""
-    m = _models(spark, root)
-    table = HistoryTable(spark, table_root or f"{new_workspace(spark, 'history')}/user_plan_history")
-    return table.write_merged(history.user_plan_history(table.read_open(), m.stg_users))
+    users = _models(spark, root).stg_users
+    table = HistoryTable(spark, table_root or f"{new_workspace(spark, 'history')}/user_plan_history", key="user_id")
+    return table.merge(users, "user_id", history.user_plan_history)
+
 
+def _pricing_history(spark: SparkSession, root: str, stored: str | None) -> DataFrame:
+    """The history stored at ``stored``; without one, what all captured rows below ``root`` give."""
+    if stored is None:
+        return subscription_pricing_history(spark, root)
+    found = pricing_history_table(utc_session(spark), stored).read()
+    if found is None:
+        raise ValueError(f"no pricing history is stored at {stored}")
+    return found
 
-def subscription_movements(spark: SparkSession, root: str) -> DataFrame:
-    return history.subscription_movements(subscription_pricing_history(spark, root))
 
+# Each report takes ``stored``, the folder of a history that ``merge_pricing_history`` keeps, and then reads nothing else.
 
-def expansion_by_plan(spark: SparkSession, root: str) -> DataFrame:
-    return history.expansion_by_plan(subscription_pricing_history(spark, root))
 
+def subscription_movements(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
+    return history.subscription_movements(_pricing_history(spark, root, stored))
 
-def mrr_history_daily(spark: SparkSession, root: str, params: BuildParameters | None = None) -> DataFrame:
+
+def expansion_by_plan(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
+    return history.expansion_by_plan(_pricing_history(spark, root, stored))
+
+
+def mrr_history_daily(
+    spark: SparkSession, root: str, params: BuildParameters | None = None, stored: str | None = None
+) -> DataFrame:
     """Daily MRR per product from the pricing history, with expansion and contraction filled."""
     p = params or BuildParameters()
-    ledger = history.mrr_ledger(subscription_pricing_history(spark, root))
+    ledger = history.mrr_ledger(_pricing_history(spark, root, stored))
     return history.mrr_history_daily(ledger, p.start_date, p.as_of)
 
 
-def net_revenue_retention(spark: SparkSession, root: str, params: BuildParameters | None = None) -> DataFrame:
+def net_revenue_retention(
+    spark: SparkSession, root: str, params: BuildParameters | None = None, stored: str | None = None
+) -> DataFrame:
     """Cohort MRR retention by month, from the pricing history."""
     p = params or BuildParameters()
-    ledger = history.mrr_ledger(subscription_pricing_history(spark, root))
+    ledger = history.mrr_ledger(_pricing_history(spark, root, stored))
     return history.net_revenue_retention(ledger, p.as_of)
 
 
-def trial_conversion_funnel(spark: SparkSession, root: str) -> DataFrame:
+def trial_conversion_funnel(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
     """Trial outcomes per product and trial-start month, from the pricing history."""
-    return history.trial_conversion_funnel(subscription_pricing_history(spark, root))
+    return history.trial_conversion_funnel(_pricing_history(spark, root, stored))
 
 
 def subscriptions_as_of(
-    spark: SparkSession, root: str, at: dt.datetime = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    spark: SparkSession,
+    root: str,
+    at: dt.datetime = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc),
+    stored: str | None = None,
 ) -> DataFrame:
-    return history.subscriptions_as_of(subscription_pricing_history(spark, root), at)
+    return history.subscriptions_as_of(_pricing_history(spark, root, stored), at)
 
 
 def identity_stitching(spark: SparkSession, root: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Daily MRR table runs: full build, incremental continuation, restatement, replay.
 
-The stored table lives in a ``VersionedTable``. An incremental run computes
+The stored table lies in one folder per month (``mrr_table``), and a run writes only
+the months it has new or changed days of. An incremental run computes
 movements only for days after the stored maximum (the event filter sits
 below the aggregate, so older events are pruned before the shuffle) and
 continues each product's running total from its stored closing balance, so
@@ -14,18 +15,23 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import cents
 from tidemark.operators import finance
 from tidemark.operators.quality import enforce_contract
 from tidemark.plans.contracts import FCT_MRR_DAILY
-from tidemark.plans.store import VersionedTable, new_workspace, write_table
+from tidemark.plans.store import PartitionedTable, new_workspace, write_table
 
 C = F.col
 
 
+def mrr_table(spark: SparkSession, root: str) -> PartitionedTable:
+    """The daily MRR table stored below ``root``, one folder per month."""
+    return PartitionedTable(spark, root, by="month", of=F.trunc("date_day", "month"))
+
+
 def upsert(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """Replace stored rows by batch rows with the same key and add the rest.
 
@@ -56,28 +62,35 @@ def build_mrr_daily(
 
 
 def _run(
-    table: VersionedTable,
+    table: PartitionedTable,
     changes: Callable[[dt.date, dt.date], DataFrame],
     start_date: dt.date,
     as_of: dt.date,
     loaded_at: dt.datetime,
 ) -> DataFrame:
     """Add the days after the stored ones; ``changes`` gives the movements from one day until before another."""
+    newest = max(table.parts(), default=None)
+    if newest is None:
+        return table.write(enforce_contract(finance.mrr_daily(changes(start_date, as_of), loaded_at), FCT_MRR_DAILY, "fct_mrr_daily"))
     stored = table.read()
-    last_day = stored.agg(F.max("date_day")).first()[0] if stored is not None else None
-    if last_day is None:
-        built = finance.mrr_daily(changes(start_date, as_of), loaded_at)
-        return table.write(enforce_contract(built, FCT_MRR_DAILY, "fct_mrr_daily"))
+    last_day = table.read(lambda month: month == newest).agg(F.max("date_day")).first()[0]
     first_new = max(last_day + dt.timedelta(days=1), start_date)
     if first_new >= as_of:
         return stored
     added = finance.mrr_daily(changes(first_new, as_of), loaded_at, opening=closing_balances(stored))
-    added = enforce_contract(added, FCT_MRR_DAILY, "fct_mrr_daily")
-    return table.write(upsert(stored, added, "mrr_daily_id"))
+    return _replace_from(table, first_new, enforce_contract(added, FCT_MRR_DAILY, "fct_mrr_daily"))
+
+
+def _replace_from(table: PartitionedTable, first: dt.date, days: DataFrame) -> DataFrame:
+    """Store ``days`` from ``first`` on; of ``first``'s month, the stored days before it stay."""
+    begun = table.read(lambda month: month == first.replace(day=1).isoformat())
+    if begun is not None:
+        days = upsert(begun.filter(C("date_day") < F.lit(first)), days, "mrr_daily_id")
+    return table.replace(days)
 
 
 def run_incremental(
-    table: VersionedTable,
+    table: PartitionedTable,
     events: DataFrame,
     subs: DataFrame,
     start_date: dt.date,
@@ -94,7 +107,7 @@ def run_incremental(
 
 
 def run_restatement(
-    table: VersionedTable,
+    table: PartitionedTable,
     events: DataFrame,
     subs: DataFrame,
     restate_from: dt.date,
@@ -109,11 +122,12 @@ def run_restatement(
     stored = table.read()
     if stored is None:
         raise ValueError("nothing stored to restate")
-    kept = stored.filter(C("date_day") < F.lit(restate_from))
     changes = finance.daily_mrr_changes(events, subs, restate_from, as_of)
     redone = finance.mrr_daily(changes, loaded_at, opening=closing_balances(stored, before=restate_from))
     redone = enforce_contract(redone, FCT_MRR_DAILY, "fct_mrr_daily")
-    return table.write(upsert(kept, redone, "mrr_daily_id"))
+    if max(table.parts()) >= as_of.isoformat():  # months that a shorter table must not keep
+        return table.write(upsert(stored.filter(C("date_day") < F.lit(restate_from)), redone, "mrr_daily_id"))
+    return _replace_from(table, restate_from, redone)
 
 
 def month_starts(first: dt.date, last: dt.date) -> list[dt.date]:
@@ -126,7 +140,7 @@ def month_starts(first: dt.date, last: dt.date) -> list[dt.date]:
 
 
 def run_monthly_replay(
-    table: VersionedTable,
+    table: PartitionedTable,
     events: DataFrame,
     subs: DataFrame,
     start_date: dt.date,

@@ -8,6 +8,11 @@ stored table stays readable until the new version is complete, a failed
 write leaves no committed folder behind, and the previous version is kept.
 A single writer per table is assumed.
 
+Tables that grow by parts keep the parts apart. A ``PartitionedTable`` writes only
+the days or months that changed, and a ``HistoryTable`` only the key buckets that
+a merge touches. Each write is one Spark job with one commit marker, so it counts
+as a whole or not at all; of each part the newest committed write is current.
+
 The workspace is the cluster's shared checkpoint folder, read from the
 session (``spark.checkpoint.dir``), so tables and checkpoints survive the loss
 of any executor.
@@ -18,12 +23,18 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 VERSION_PATTERN = re.compile(r"^v(\d{6})$")
-STEP_PATTERN = re.compile(r"^step=(\d+)$")
+STEP_PATTERN = re.compile(r"^step=(\d+)(-all)?$")
+
+
+#: How the folder of missing values is named.
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -95,14 +106,25 @@ class VersionedTable:
         used = [int(m.group(1)) for s in (fs.listStatus(p) if fs.exists(p) else []) if (m := VERSION_PATTERN.match(s.getPath().getName()))]
         return self._path((max(used) if used else 0) + 1)
 
-    def write(self, df: DataFrame) -> DataFrame:
+    def write(self, df: DataFrame, by: str | None = None) -> DataFrame:
         """Commit ``df`` as the next version and return it read back from storage."""
-        return write_table(df, self.next_path())
+        return write_table(df, self.next_path(), by)
+
 
+def write_table(df: DataFrame, path: str, by: str | None = None) -> DataFrame:
+    """Write ``df`` to a new folder and return it read back (cuts the lineage).
 
-def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to a new folder and return it read back (cuts the lineage)."""
-    df.write.mode("errorifexists").parquet(path)
+    With ``by``, each value of that column gets a folder, so that readers of a few
+    values skip all others. Spark balances the files by size: a large value's rows are
+    written by several tasks, small ones share a task.
+    """
+    if by is None:
+        df.write.mode("errorifexists").parquet(path)
+    else:
+        df.hint("rebalance", F.col(by)).write.mode("errorifexists").partitionBy(by).parquet(path)
+        fs, p = _fs(df.sparkSession, path)
+        if not any(s.isDirectory() for s in fs.listStatus(p)):
+            df.limit(0).write.mode("append").parquet(path)  # an empty table still has columns
     return df.sparkSession.read.parquet(path)
 
 
@@ -114,7 +136,13 @@ def schema_name(layer: str | None, env: str | None, default: str) -> str:
 
 
 def publish_table(
-    df: DataFrame, root: str, name: str, layer: str | None = None, env: str | None = None, default: str = "analytics"
+    df: DataFrame,
+    root: str,
+    name: str,
+    layer: str | None = None,
+    env: str | None = None,
+    default: str = "analytics",
+    by: str | None = None,
 ) -> DataFrame:
     """Replace table ``name`` in its namespace below ``root`` with ``df`` and return it as stored.
 
@@ -122,7 +150,7 @@ def publish_table(
     it is completely written, and readers of the previous version are unaffected.
     """
     table = VersionedTable(df.sparkSession, f"{root.rstrip('/')}/{schema_name(layer, env, default)}/{name}")
-    return table.write(df)
+    return table.write(df, by)
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
@@ -131,53 +159,163 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
-class HistoryTable:
-    """A type-2 history stored as one committed step per merge.
-
-    A step holds the versions that its merge closed and all versions that were
-    open after it, in two sub-folders of one write. Either all of it counts or,
-    if the write failed, none, so a merge can be retried with any other batch.
-    Closed versions never change; a merge therefore costs as much as the open
-    versions and the batch, not the whole history.
-
-    Layout below ``root``: ``step=<n>/open=false`` and ``step=<n>/open=true``.
-    """
+class Steps:
+    """Committed writes below ``root``, each split into folders by the values of some columns."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _steps(self) -> dict[int, tuple[str, bool]]:
-        """Folder of every step ever started, and whether it was committed with rows in it."""
-        fs, p = _fs(self.spark, self.root)
-        found = {}
-        for status in fs.listStatus(p) if fs.exists(p) else []:
-            if m := STEP_PATTERN.match(status.getPath().getName()):
-                names = {s.getPath().getName() for s in fs.listStatus(status.getPath())}
-                found[int(m.group(1))] = status.getPath().toString(), "_SUCCESS" in names and len(names) > 1
-        return found
-
-    def _read(self) -> tuple[DataFrame, int] | None:
-        steps = {n: path for n, (path, full) in self._steps().items() if full}
-        if not steps:
+    def _children(self, path: str) -> dict[str, str]:
+        fs, p = _fs(self.spark, path)
+        return {s.getPath().getName(): s.getPath().toString() for s in fs.listStatus(p)} if fs.exists(p) else {}
+
+    def _started(self) -> list[tuple[int, bool, str]]:
+        """Number of every write ever started, whether it replaced the whole table, and its folder."""
+        found = [(STEP_PATTERN.match(name), path) for name, path in self._children(self.root).items()]
+        return sorted((int(m[1]), bool(m[2]), path) for m, path in found if m)
+
+    def _committed(self) -> list[dict[str, str]]:
+        """Folders of each committed write that still matters, oldest write first."""
+        kept = []
+        for _, whole, path in reversed(self._started()):
+            folders = self._children(path)
+            if folders.pop("_SUCCESS", None):
+                kept.append({name: p for name, p in folders.items() if "=" in name})
+                if whole:
+                    break
+        return kept[::-1]
+
+    def _next(self, whole: bool = False) -> str:
+        return f"{self.root}/step={max([n for n, _, _ in self._started()], default=0) + 1}{'-all' if whole else ''}"
+
+    def _load(self, folders: list[str], schema: T.StructType | None = None) -> DataFrame:
+        reader = self.spark.read.option("basePath", self.root)
+        return (reader.schema(schema) if schema else reader).parquet(*folders)
+
+
+class PartitionedTable(Steps):
+    """A table stored by the values of one column, of which a write replaces only those it brings.
+
+    ``by`` is the column's name. It may be one of the table's own or, with ``of``, be
+    derived from others; a derived column is not part of what ``read`` returns. Columns
+    that only newer parts have read as NULL in older ones.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, by: str, of: Column | None = None):
+        super().__init__(spark, root)
+        self.by, self.of = by, of
+
+    def parts(self) -> dict[str, str]:
+        """Current folder of each value, by the value's text."""
+        current: dict[str, str] = {}
+        started = self._committed()
+        for folders in started:
+            current |= {name.partition("=")[2]: path for name, path in folders.items()}
+        return current
+
+    def read(self, only: Callable[[str], bool] | None = None) -> DataFrame | None:
+        """The table, or those parts whose value's text ``only`` holds for; None if nothing is stored there."""
+        parts = self.parts()
+        folders = [path for value, path in sorted(parts.items()) if only is None or only(value)]
+        if not folders:
             return None
-        rows = self.spark.read.option("basePath", self.root).parquet(*[steps[n] for n in sorted(steps)])
-        return rows, max(steps)
+        named = [path for value, path in parts.items() if value != NO_VALUE] or folders
+        newest = max(named, key=lambda path: int(STEP_PATTERN.match(path.split("/")[-2])[1]))
+        schema = self._load([newest]).drop("step").schema
+        table = self._load(folders, schema).select(schema.names)
+        return table.drop(self.by) if self.of is not None else table
+
+    def _store(self, rows: DataFrame, whole: bool) -> DataFrame:
+        keyed = rows if self.of is None else rows.withColumn(self.by, self.of)
+        # Spark splits the rows of a large part over several tasks and puts small parts together.
+        write_table(keyed, self._next(whole), self.by)
+        stored = self.read()
+        return rows.limit(0) if stored is None else stored.select(rows.columns + [c for c in stored.columns if c not in rows.columns])
+
+    def write(self, rows: DataFrame) -> DataFrame:
+        """Replace the whole table and return it as stored."""
+        return self._store(rows, whole=True)
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Replace the parts that ``rows`` has values of, leave all others, and return the whole table.
+
+        Columns new in ``rows`` come after the stored ones; stored columns that it lacks are NULL in it.
+        """
+        stored = self.read()
+        if stored is not None:
+            rows = stored.limit(0).unionByName(rows, allowMissingColumns=True)
+        return self._store(rows, whole=False)
+
+    def superseded(self) -> list[str]:
+        """Folders that no reader of the current table needs, for whoever cleans up the storage."""
+        current = set(self.parts().values())
+        written = [path for _, _, step in self._started() for name, path in self._children(step).items() if "=" in name]
+        return sorted(set(written) - current)
+
+
+class HistoryTable(Steps):
+    """A type-2 history whose open versions lie in buckets by key.
+
+    A merge reads and rewrites only the buckets that its batch has keys of, and adds
+    the versions that it closed; those never change. So it costs as much as the open
+    versions near the batch, not the whole history. All of a merge becomes visible in
+    one step or, if it failed, nothing, so it can be retried with any other batch.
+
+    ``key`` is the history's key column. ``buckets`` counts when the history is
+    started: choose it so that a bucket's open versions suit a task. It is kept in the
+    folders' names, and later merges go by them.
+
+    Layout below ``root``: ``step=<n>/open=true/bucket=<number>-of-<buckets>`` and
+    ``step=<n>/open=false/bucket=closed``.
+    """
 
-    def read_open(self) -> DataFrame | None:
-        """The open versions, one row per key; None before the first merge."""
-        found = self._read()
-        return found and found[0].filter(F.col("open") & (F.col("step") == found[1])).drop("step", "open")
+    def __init__(self, spark: SparkSession, root: str, key: str, buckets: int = 16):
+        super().__init__(spark, root)
+        self.key, self.buckets = key, buckets
+
+    def _layout(self) -> tuple[dict[int, str], list[str], int]:
+        """Current folder of each open bucket, all folders of closed versions, and the number of buckets."""
+        current, closed, buckets = {}, [], self.buckets
+        for folders in self._committed():
+            if "open=false" in folders:
+                closed.append(folders["open=false"])
+            for name, path in self._children(folders["open=true"]).items() if "open=true" in folders else ():
+                number, buckets = map(int, name.removeprefix("bucket=").split("-of-"))
+                current[number] = path
+        return current, closed, buckets
+
+    def read_open(self, only: set[int] | None = None) -> DataFrame | None:
+        """The open versions, one row per key, of all buckets or ``only`` some; None if there are none."""
+        folders = [path for number, path in sorted(self._layout()[0].items()) if only is None or number in only]
+        return self._load(folders).drop("step", "open", "bucket") if folders else None
 
     def read(self) -> DataFrame | None:
         """The whole history: all closed versions and the open ones; None before the first merge."""
-        found = self._read()
-        return found and found[0].filter(~F.col("open") | (F.col("step") == found[1])).drop("step", "open")
+        current, closed, _ = self._layout()
+        folders = closed + list(current.values())
+        return self._load(folders).drop("step", "open", "bucket") if folders else None
+
+    def merge(self, batch: DataFrame, batch_key: str, merged: Callable[[DataFrame | None, DataFrame], DataFrame]) -> DataFrame:
+        """Store what ``merged(open versions, batch)`` gives, and return the whole history.
+
+        ``merged`` gets the open versions of the buckets that ``batch_key`` leads to.
+        """
+        buckets = self._layout()[2]
+        kind = dict(batch.dtypes)[batch_key]
+        touched = batch.select(F.pmod(F.xxhash64(batch_key), F.lit(buckets)).cast("int").alias("bucket")).distinct().collect()
+        stored = self.read_open({r.bucket for r in touched})
+        if stored is not None and dict(stored.dtypes)[self.key] != kind:
+            raise ValueError(f"{batch_key} is {kind}, the history's {self.key} is {dict(stored.dtypes)[self.key]}")
+        return self.write_merged(merged(stored, batch))
 
     def write_merged(self, merged: DataFrame) -> DataFrame:
-        """Store the result of merging a batch into the open versions; return the whole history."""
-        step = max(self._steps(), default=0) + 1
-        path = f"{self.root}/step={step}"
-        merged.withColumn("open", F.col("valid_to").isNull()).write.mode("errorifexists").partitionBy("open").parquet(path)
+        """Store versions as they are after a merge, with all open ones of each bucket they touch; return the whole history."""
+        buckets = self._layout()[2]
+        number = F.pmod(F.xxhash64(self.key), F.lit(buckets)).cast("int")
+        is_open = F.col("valid_to").isNull()
+        bucket = F.when(is_open, F.concat(number.cast("string"), F.lit(f"-of-{buckets}"))).otherwise(F.lit("closed"))
+        placed = merged.repartition(number).withColumn("open", is_open).withColumn("bucket", bucket)
+        placed.write.mode("errorifexists").partitionBy("open", "bucket").parquet(self._next())
         stored = self.read()
         return merged if stored is None else stored

@@ -24,7 +24,8 @@ from tidemark.sources.schemas import CRM_ACCOUNTS, CRM_OPPORTUNITIES, SOURCES
 
 STAGED = ("stg_users", "stg_subscriptions", "stg_usage_events", "stg_billing_customers", "stg_charges", "stg_invoices", "stg_tracks", "stg_identifies")
 SEEDS = ("plan_catalog", "product_features", "utm_channels")
-HISTORIES = ("subscription_pricing_history", "user_plan_history")
+#: Key column of each history.
+HISTORIES = {"subscription_pricing_history": "subscription_id", "user_plan_history": "user_id"}
 
 
 class Warehouse:
@@ -43,8 +44,12 @@ class Warehouse:
         """A published relation; None if the table was never published."""
         if layer == "staging":
             return self.spark.table(f"{self.namespace(layer)}_{name}")
-        table = HistoryTable if layer == "snapshots" else VersionedTable
-        return table(self.spark, self._folder(layer, name)).read()
+        if layer == "snapshots":
+            return self._history(name).read()
+        return VersionedTable(self.spark, self._folder(layer, name)).read()
+
+    def _history(self, name: str) -> HistoryTable:
+        return HistoryTable(self.spark, self._folder("snapshots", name), HISTORIES[name])
 
     def publish(self, models: Models, extracts: DataFrame, seeds: str) -> None:
         """Publish all relations of ``models``.
@@ -69,9 +74,8 @@ class Warehouse:
             lambda name: VersionedTable(self.spark, self._folder("marts", name)).next_path() if name in MARTS else f"{workspace}/{name}",
             lambda name, df: enforce_contract(df, contracts.CONTRACTS[name], name) if name in contracts.CONTRACTS else df,
         )
-        for name, batch in zip(HISTORIES, (extracts, models.stg_users), strict=True):
-            table = HistoryTable(self.spark, self._folder("snapshots", name))
-            table.write_merged(getattr(history, name)(table.read_open(), batch))
+        self._history("subscription_pricing_history").merge(extracts, "id", history.subscription_pricing_history)
+        self._history("user_plan_history").merge(models.stg_users, "user_id", history.user_plan_history)
 
     def inventory(self) -> DataFrame:
         """Every published relation with its namespace, kind and number of rows, read back by name."""

@@ -35,8 +35,8 @@ C = F.col
 
 ENGAGEMENT_KEY = ("user_id", "product", "activity_date")
 
-#: Most files that one batch of usage events writes for a day.
-FILES_PER_DAY = 4
+#: Input tasks of a batch whose events of one day are written together.
+GATHERED = 8
 
 
 def _file_stream(spark: SparkSession, landing: str, schema, max_files: int | None) -> DataFrame:
@@ -62,12 +62,14 @@ def ingest_usage_events(
 ) -> StreamingQuery:
     """Append typed usage events to ``table``, one folder per UTC event day.
 
-    Each batch brings its days together first, a day's events in at most
-    ``FILES_PER_DAY`` parts, so it writes no more files than that per day.
+    Each batch brings a day's events together from ``GATHERED`` of its input tasks at a
+    time. So a small batch writes one file per day, and the events of a busy day in a
+    large batch are spread over as many tasks as their number needs.
     """
     events = staging.stg_usage_events(_file_stream(spark, landing, USAGE_EVENTS, max_files))
     typed = events.withColumn("event_date", utc_date(C("event_timestamp")))
-    gathered = typed.repartition("event_date", F.pmod(F.xxhash64("event_id"), F.lit(FILES_PER_DAY)))
+    typed = typed.withColumn("_part", F.floor(F.spark_partition_id() / GATHERED))
+    gathered = typed.repartition("event_date", "_part").drop("_part")
     writer = (
         gathered.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
@@ -221,12 +223,12 @@ def merge_history(
     extracts = _file_stream(spark, landing, SUBSCRIPTION_EXTRACTS, max_files).select(
         "*", C("_metadata.file_path").alias("_source_file"), C("_metadata.row_index").alias("_source_row")
     )
-    table = HistoryTable(spark, table_root)
+    table = HistoryTable(spark, table_root, key="subscription_id")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        table.write_merged(history.subscription_pricing_history(table.read_open(), batch))
+        table.merge(batch, "id", history.subscription_pricing_history)
 
     writer = extracts.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
     return _run(writer, available_now)
