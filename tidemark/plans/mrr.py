@@ -72,12 +72,11 @@ def _run(
     newest = max(table.parts(), default=None)
     if newest is None:
         return table.write(enforce_contract(finance.mrr_daily(changes(start_date, as_of), loaded_at), FCT_MRR_DAILY, "fct_mrr_daily"))
-    stored = table.read()
     last_day = table.read(lambda month: month == newest).agg(F.max("date_day")).first()[0]
     first_new = max(last_day + dt.timedelta(days=1), start_date)
     if first_new >= as_of:
-        return stored
-    added = finance.mrr_daily(changes(first_new, as_of), loaded_at, opening=closing_balances(stored))
+        return table.read()
+    added = finance.mrr_daily(changes(first_new, as_of), loaded_at, opening=closing_balances(table.read()))
     return _replace_from(table, first_new, enforce_contract(added, FCT_MRR_DAILY, "fct_mrr_daily"))
 
 

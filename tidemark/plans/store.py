@@ -121,13 +121,17 @@ def write_table(df: DataFrame, path: str, by: str | None = None) -> DataFrame:
     if by is None:
         df.write.mode("errorifexists").parquet(path)
     else:
-        df.hint("rebalance", F.col(by)).write.mode("errorifexists").partitionBy(by).parquet(path)
+        _write_parts(df, path, by)
         fs, p = _fs(df.sparkSession, path)
         if not any(s.isDirectory() for s in fs.listStatus(p)):
             df.limit(0).write.mode("append").parquet(path)  # an empty table still has columns
     return df.sparkSession.read.parquet(path)
 
 
+def _write_parts(df: DataFrame, path: str, by: str) -> None:
+    df.hint("rebalance", F.col(by)).write.mode("errorifexists").partitionBy(by).parquet(path)
+
+
 def schema_name(layer: str | None, env: str | None, default: str) -> str:
     """Namespace of a published table: ``<default>_<layer>`` in prod, ``<layer>`` elsewhere, ``<default>`` without a layer."""
     if not layer:
@@ -166,32 +170,34 @@ class Steps:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _children(self, path: str) -> dict[str, str]:
-        fs, p = _fs(self.spark, path)
-        return {s.getPath().getName(): s.getPath().toString() for s in fs.listStatus(p)} if fs.exists(p) else {}
+    def _found(self, pattern: str) -> list[str]:
+        """Paths below ``root`` that fit a pattern, relative to it."""
+        fs, p = _fs(self.spark, f"{self.root}/{pattern}")
+        depth = pattern.count("/") + 1
+        return sorted("/".join(s.getPath().toString().split("/")[-depth:]) for s in fs.globStatus(p) or ())
 
     def _started(self) -> list[tuple[int, bool, str]]:
-        """Number of every write ever started, whether it replaced the whole table, and its folder."""
-        found = [(STEP_PATTERN.match(name), path) for name, path in self._children(self.root).items()]
-        return sorted((int(m[1]), bool(m[2]), path) for m, path in found if m)
-
-    def _committed(self) -> list[dict[str, str]]:
-        """Folders of each committed write that still matters, oldest write first."""
-        kept = []
-        for _, whole, path in reversed(self._started()):
-            folders = self._children(path)
-            if folders.pop("_SUCCESS", None):
-                kept.append({name: p for name, p in folders.items() if "=" in name})
-                if whole:
-                    break
-        return kept[::-1]
+        """Number of every write ever started, whether it replaced the whole table, and its folder's name."""
+        found = [(STEP_PATTERN.match(name), name) for name in self._found("step=*")]
+        return sorted((int(m[1]), bool(m[2]), name) for m, name in found if m)
+
+    def _committed(self, folders: str) -> list[list[str]]:
+        """Folders of the given pattern in each committed write that still matters, oldest write first."""
+        done = {name.partition("/")[0] for name in self._found("step=*/_SUCCESS")}
+        steps = [(whole, name) for _, whole, name in self._started() if name in done]
+        whole = [i for i, (all_of_it, _) in enumerate(steps) if all_of_it]
+        kept: dict[str, list[str]] = {name: [] for _, name in steps[whole[-1] if whole else 0 :]}
+        for path in self._found(f"step=*/{folders}"):
+            if path.partition("/")[0] in kept:
+                kept[path.partition("/")[0]].append(path)
+        return list(kept.values())
 
     def _next(self, whole: bool = False) -> str:
-        return f"{self.root}/step={max([n for n, _, _ in self._started()], default=0) + 1}{'-all' if whole else ''}"
+        return f"step={max([n for n, _, _ in self._started()], default=0) + 1}{'-all' if whole else ''}"
 
     def _load(self, folders: list[str], schema: T.StructType | None = None) -> DataFrame:
         reader = self.spark.read.option("basePath", self.root)
-        return (reader.schema(schema) if schema else reader).parquet(*folders)
+        return (reader.schema(schema) if schema else reader).parquet(*[f"{self.root}/{folder}" for folder in folders])
 
 
 class PartitionedTable(Steps):
@@ -205,14 +211,11 @@ class PartitionedTable(Steps):
     def __init__(self, spark: SparkSession, root: str, by: str, of: Column | None = None):
         super().__init__(spark, root)
         self.by, self.of = by, of
+        self._written: dict[str, T.StructType] = {}  # columns of the writes of this object
 
     def parts(self) -> dict[str, str]:
         """Current folder of each value, by the value's text."""
-        current: dict[str, str] = {}
-        started = self._committed()
-        for folders in started:
-            current |= {name.partition("=")[2]: path for name, path in folders.items()}
-        return current
+        return {path.partition("=")[2].partition("=")[2]: path for folders in self._committed(f"{self.by}=*") for path in folders}
 
     def read(self, only: Callable[[str], bool] | None = None) -> DataFrame | None:
         """The table, or those parts whose value's text ``only`` holds for; None if nothing is stored there."""
@@ -221,17 +224,18 @@ class PartitionedTable(Steps):
         if not folders:
             return None
         named = [path for value, path in parts.items() if value != NO_VALUE] or folders
-        newest = max(named, key=lambda path: int(STEP_PATTERN.match(path.split("/")[-2])[1]))
-        schema = self._load([newest]).drop("step").schema
+        newest = max(named, key=lambda path: int(STEP_PATTERN.match(path.partition("/")[0])[1]))
+        schema = self._written.get(newest.partition("/")[0]) or self._load([newest]).drop("step").schema
         table = self._load(folders, schema).select(schema.names)
         return table.drop(self.by) if self.of is not None else table
 
     def _store(self, rows: DataFrame, whole: bool) -> DataFrame:
         keyed = rows if self.of is None else rows.withColumn(self.by, self.of)
-        # Spark splits the rows of a large part over several tasks and puts small parts together.
-        write_table(keyed, self._next(whole), self.by)
+        step = self._next(whole)
+        _write_parts(keyed, f"{self.root}/{step}", self.by)
+        self._written[step] = keyed.schema
         stored = self.read()
-        return rows.limit(0) if stored is None else stored.select(rows.columns + [c for c in stored.columns if c not in rows.columns])
+        return rows.limit(0) if stored is None else stored.select(rows.columns)
 
     def write(self, rows: DataFrame) -> DataFrame:
         """Replace the whole table and return it as stored."""
@@ -249,9 +253,8 @@ class PartitionedTable(Steps):
 
     def superseded(self) -> list[str]:
         """Folders that no reader of the current table needs, for whoever cleans up the storage."""
-        current = set(self.parts().values())
-        written = [path for _, _, step in self._started() for name, path in self._children(step).items() if "=" in name]
-        return sorted(set(written) - current)
+        unused = set(self._found(f"step=*/{self.by}=*")) - set(self.parts().values())
+        return sorted(f"{self.root}/{path}" for path in unused)
 
 
 class HistoryTable(Steps):
@@ -277,11 +280,12 @@ class HistoryTable(Steps):
     def _layout(self) -> tuple[dict[int, str], list[str], int]:
         """Current folder of each open bucket, all folders of closed versions, and the number of buckets."""
         current, closed, buckets = {}, [], self.buckets
-        for folders in self._committed():
-            if "open=false" in folders:
-                closed.append(folders["open=false"])
-            for name, path in self._children(folders["open=true"]).items() if "open=true" in folders else ():
-                number, buckets = map(int, name.removeprefix("bucket=").split("-of-"))
+        for path in (path for folders in self._committed("open=*/bucket=*") for path in folders):
+            bucket = path.rpartition("=")[2]
+            if bucket == "closed":
+                closed.append(path)
+            else:
+                number, buckets = map(int, bucket.split("-of-"))
                 current[number] = path
         return current, closed, buckets
 
@@ -316,6 +320,6 @@ class HistoryTable(Steps):
         is_open = F.col("valid_to").isNull()
         bucket = F.when(is_open, F.concat(number.cast("string"), F.lit(f"-of-{buckets}"))).otherwise(F.lit("closed"))
         placed = merged.repartition(number).withColumn("open", is_open).withColumn("bucket", bucket)
-        placed.write.mode("errorifexists").partitionBy("open", "bucket").parquet(self._next())
+        placed.write.mode("errorifexists").partitionBy("open", "bucket").parquet(f"{self.root}/{self._next()}")
         stored = self.read()
         return merged if stored is None else stored
