@@ -28,6 +28,11 @@ def test_second_run_replaces_tables_and_merges_histories(spark, data_dir):
     assert first[history] < second[history] == jobs.subscription_pricing_history(spark, root).count()
     assert len(VersionedTable(spark, f"{folder}/out/analytics_marts/fct_mrr_daily").versions()) == 2
     assert second["analytics_marts", "fct_mrr_daily", "table"] == jobs.mrr_daily_build(spark, root).count()
+    # A build that broke off after some tables changes nothing for readers, and old states can be listed.
+    VersionedTable(spark, f"{folder}/out/analytics_marts/dim_users").write(spark.range(1))
+    assert counts(warehouse) == second and warehouse.superseded() == []
+    unused = warehouse.superseded(keep=1)
+    assert len(unused) == 15 and all(path.endswith("v000001") for path in unused)
     # Lookups keep their values on the way through CSV, missing ones included.
     for name in SEEDS:
         stored, raw = warehouse.read("seeds", name), spark.read.parquet(f"{root}/{name}.parquet")

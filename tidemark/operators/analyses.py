@@ -29,7 +29,7 @@ def churn_cohorts(customers: DataFrame, engagement: DataFrame) -> DataFrame:
         .withColumn("months_since_signup", month_diff(C("signup_cohort"), C("activity_month")))
         .filter(C("months_since_signup") >= 0)
         .groupBy("signup_cohort", "months_since_signup")
-        .agg(F.count_distinct("user_id").alias("active_users"))
+        .agg(F.count("user_id").alias("active_users"))  # one row per user and month
     )
     joined = active.join(sizes, "signup_cohort", "inner")
     return joined.select(

@@ -26,12 +26,19 @@ def user_engagement_daily(usage: DataFrame) -> DataFrame:
 
     Re-delivered copies count as events again; a session spanning days or
     products counts in each; NULL durations count as 0.
+
+    Events are first folded by session and type inside each task, so that what has to
+    be told apart is counted over those few rows and not over all events.
     """
-    return usage.groupBy("user_id", "product", utc_date(C("event_timestamp")).alias("activity_date")).agg(
-        F.count(F.lit(1)).alias("event_count"),
+    day = utc_date(C("event_timestamp")).alias("activity_date")
+    folded = usage.groupBy("user_id", "product", day, "session_id", "event_type").agg(
+        F.count(F.lit(1)).alias("events"), F.sum("duration_seconds").alias("seconds")
+    )
+    return folded.groupBy("user_id", "product", "activity_date").agg(
+        F.sum("events").alias("event_count"),
         F.count_distinct("event_type").alias("distinct_event_types"),
         F.count_distinct("session_id").alias("session_count"),
-        F.sum(F.coalesce(C("duration_seconds"), F.lit(0))).cast("long").alias("total_duration_seconds"),
+        F.coalesce(F.sum("seconds"), F.lit(0)).cast("long").alias("total_duration_seconds"),
     )
 
 

@@ -317,12 +317,12 @@ def _text(value) -> str:
 
 
 def _key_sql(check: Check) -> str:
-    """The checked key of one row as text; NULL where a uniqueness check ignores the row."""
+    """The checked key of one row as bytes; NULL where a uniqueness check ignores the row."""
     if check.kind == "unique":
-        return f"CAST({_ident(check.columns[0])} AS STRING)"
-    # Composite keys group NULLs together, so every row has a key.
+        return f"CAST(CAST({_ident(check.columns[0])} AS STRING) AS BINARY)"
+    # Composite keys group NULLs together, so every row has a key. A digest of 16 bytes stands for it in the shuffle.
     parts = ", ".join(f"{_text(c)}, {_ident(c)}" for c in check.columns)
-    return f"to_json(named_struct({parts}))"
+    return f"unhex(md5(to_json(named_struct({parts}))))"
 
 
 def _failing_sql(check: Check) -> str:
@@ -353,7 +353,7 @@ def _relation_failures(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """
     facets = []
     for i, c in enumerate(checks):
-        key = _key_sql(c) if c.kind in ("unique", "unique_combination") else f"CASE WHEN {_failing_sql(c)} THEN '' END"
+        key = _key_sql(c) if c.kind in ("unique", "unique_combination") else f"CASE WHEN {_failing_sql(c)} THEN X'' END"
         facets.append(f"named_struct('check_no', {i}, 'key', {key})")
     fanned = df.selectExpr(f"inline(array({', '.join(facets)}))").filter("key IS NOT NULL")
     per_key = fanned.groupBy("check_no", "key").agg(F.count(F.lit(1)).alias("rows"))

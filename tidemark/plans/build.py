@@ -199,7 +199,7 @@ class Models:
         )
 
 
-    def materialize(self, levels, folder_of, transform=None, threads: int = 4) -> dict[str, DataFrame]:
+    def materialize(self, levels, folder_of, transform=None, threads: int = 4, by_day: bool = True) -> dict[str, DataFrame]:
         """Write relations level by level and use the stored copies from then on.
 
         ``levels`` is a sequence of groups of relation names; a relation may
@@ -208,7 +208,8 @@ class Models:
         relations of one level are written concurrently as separate Spark jobs.
         ``folder_of(name)`` gives the target folder and ``transform(name, df)``
         may adjust a relation before it is written (for example, enforce its
-        contract).
+        contract). Without ``by_day`` no relation gets a folder per day, which only
+        pays off for tables that others read.
         """
         stored: dict[str, DataFrame] = {}
         with ThreadPoolExecutor(max_workers=threads) as pool:
@@ -217,8 +218,9 @@ class Models:
                 for name in level:
                     df = getattr(self, name)
                     plans[name] = transform(name, df) if transform is not None else df
-                plans = {name: with_day(name, df) for name, df in plans.items()}
-                futures = {name: pool.submit(write_table, df, folder_of(name), DAILY.get(name, (None,))[0]) for name, df in plans.items()}
+                days = {name: DAILY[name][0] for name in plans if by_day and name in DAILY}
+                plans |= {name: with_day(name, plans[name]) for name in days}
+                futures = {name: pool.submit(write_table, df, folder_of(name), days.get(name)) for name, df in plans.items()}
                 for name, future in futures.items():
                     stored[name] = future.result()
                     self.__dict__[name] = stored[name]

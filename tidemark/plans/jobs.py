@@ -662,7 +662,7 @@ def quality_suite(spark: SparkSession, root: str) -> DataFrame:
     """
     m = _models(spark, root)
     workspace = new_workspace(spark, "checked")
-    m.materialize(BUILD_LEVELS, lambda name: f"{workspace}/{name}")
+    m.materialize(BUILD_LEVELS, lambda name: f"{workspace}/{name}", by_day=False)
     return quality.run_checks(spark, quality.declared_checks(), quality_relations(m))
 
 

@@ -88,23 +88,24 @@ class VersionedTable:
                 out.append(int(m.group(1)))
         return sorted(out)
 
-    def _path(self, version: int) -> str:
+    def path(self, version: int) -> str:
+        """Folder of a version."""
         return f"{self.root}/v{version:06d}"
 
     def current_path(self) -> str | None:
         v = self.versions()
-        return self._path(v[-1]) if v else None
+        return self.path(v[-1]) if v else None
 
-    def read(self) -> DataFrame | None:
-        """The latest committed state, or None when the table was never written."""
-        path = self.current_path()
+    def read(self, version: int | None = None) -> DataFrame | None:
+        """The latest committed state or that of a ``version``; None when the table was never written."""
+        path = self.current_path() if version is None else self.path(version)
         return self.spark.read.parquet(path) if path else None
 
     def next_path(self) -> str:
         """Folder for the next version, behind all versions ever started."""
         fs, p = _fs(self.spark, self.root)
         used = [int(m.group(1)) for s in (fs.listStatus(p) if fs.exists(p) else []) if (m := VERSION_PATTERN.match(s.getPath().getName()))]
-        return self._path((max(used) if used else 0) + 1)
+        return self.path((max(used) if used else 0) + 1)
 
     def write(self, df: DataFrame, by: str | None = None) -> DataFrame:
         """Commit ``df`` as the next version and return it read back from storage."""
@@ -164,7 +165,12 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
 
 
 class Steps:
-    """Committed writes below ``root``, each split into folders by the values of some columns."""
+    """Committed writes below ``root``, each split into folders by the values of some columns.
+
+    With ``until`` set to the number of a write, reads see the table as it was after it.
+    """
+
+    until: int | None = None
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -181,10 +187,14 @@ class Steps:
         found = [(STEP_PATTERN.match(name), name) for name in self._found("step=*")]
         return sorted((int(m[1]), bool(m[2]), name) for m, name in found if m)
 
+    def last(self) -> int:
+        """Number of the newest committed write; 0 before the first."""
+        return max((int(STEP_PATTERN.match(path.partition("/")[0])[1]) for path in self._found("step=*/_SUCCESS")), default=0)
+
     def _committed(self, folders: str) -> list[list[str]]:
         """Folders of the given pattern in each committed write that still matters, oldest write first."""
         done = {name.partition("/")[0] for name in self._found("step=*/_SUCCESS")}
-        steps = [(whole, name) for _, whole, name in self._started() if name in done]
+        steps = [(whole, name) for n, whole, name in self._started() if name in done and (self.until is None or n <= self.until)]
         whole = [i for i, (all_of_it, _) in enumerate(steps) if all_of_it]
         kept: dict[str, list[str]] = {name: [] for _, name in steps[whole[-1] if whole else 0 :]}
         for path in self._found(f"step=*/{folders}"):

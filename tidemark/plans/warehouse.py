@@ -3,8 +3,9 @@
 Each layer is a namespace: ``staging`` (views), ``seeds`` (lookups), ``marts``
 and ``snapshots`` (histories). In production the default namespace comes first
 (``analytics_marts``). A run replaces views, lookups and marts and merges new
-versions into the histories; whoever reads a table while it is replaced still
-gets the version before.
+versions into the histories. Its last step is to list the stored state of each table
+as one build. Readers go by the newest list, so they never see tables of two builds
+together, nor anything of a build that failed.
 """
 
 from __future__ import annotations
@@ -44,9 +45,33 @@ class Warehouse:
         """A published relation; None if the table was never published."""
         if layer == "staging":
             return self.spark.table(f"{self.namespace(layer)}_{name}")
+        state = self._build().get((layer, name))
+        if state is None:
+            return None
         if layer == "snapshots":
-            return self._history(name).read()
-        return VersionedTable(self.spark, self._folder(layer, name)).read()
+            history = self._history(name)
+            history.until = state
+            return history.read()
+        return VersionedTable(self.spark, self._folder(layer, name)).read(state)
+
+    def _builds(self) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.root}/builds")
+
+    def _build(self, number: int | None = None) -> dict[tuple[str, str], int]:
+        """Version of each table, or last merge of each history, in a build; the newest one by default."""
+        build = self._builds().read(number)
+        return {(r.layer, r.table): r.state for r in build.collect()} if build is not None else {}
+
+    def superseded(self, keep: int = 2) -> list[str]:
+        """Folders of lookups and marts that none of the last ``keep`` builds needs, for whoever cleans up the storage."""
+        kept = [self._build(n) for n in self._builds().versions()[-keep:]]
+        unused = []
+        for layer, names in (("seeds", SEEDS), ("marts", MARTS)):
+            for name in names:
+                table, needed = VersionedTable(self.spark, self._folder(layer, name)), {build.get((layer, name)) for build in kept}
+                newest = max((n for n in needed if n), default=0)  # later ones may belong to a build in progress
+                unused += [table.path(n) for n in table.versions() if n not in needed and n < newest]
+        return unused
 
     def _history(self, name: str) -> HistoryTable:
         return HistoryTable(self.spark, self._folder("snapshots", name), HISTORIES[name])
@@ -76,6 +101,10 @@ class Warehouse:
         )
         self._history("subscription_pricing_history").merge(extracts, "id", history.subscription_pricing_history)
         self._history("user_plan_history").merge(models.stg_users, "user_id", history.user_plan_history)
+        state = [("snapshots", name, self._history(name).last()) for name in HISTORIES]
+        for layer, names in (("seeds", SEEDS), ("marts", MARTS)):
+            state += [(layer, name, VersionedTable(self.spark, self._folder(layer, name)).versions()[-1]) for name in names]
+        self._builds().write(self.spark.createDataFrame(state, "layer string, table string, state long").coalesce(1))
 
     def inventory(self) -> DataFrame:
         """Every published relation with its namespace, kind and number of rows, read back by name."""
