@@ -231,6 +231,31 @@ def test_accounts_with_letters_and_short_dates():
                 assert pseudonyms.Pseudonyms(b"k", back=True).replace(new) == (text, found)
 
 
+def test_one_pseudonym_however_a_value_is_written():
+    # Made-up personal data.
+    groups = [
+        ["664-555-8578", "+16645558578", "6645558578", "+1 (664) 555-8578", "1-664-555-8578", "664.555.8578", "(664)555-8578"],
+        ["123-45-6789", "123 45 6789"],
+        ["4088495698897153", "4088 4956 9889 7153", "4088-4956-9889-7153"],
+    ]
+    p = pseudonyms.Pseudonyms(b"k")
+    for group in groups:
+        new = {re.sub(r"\D", "", p.replace(f"is {value}, ok")[0])[-10:] for value in group}
+        assert len(new) == 1 and not new & {re.sub(r"\D", "", value)[-10:] for value in group}
+        for value in group:
+            moved, found = p.replace(f"is {value}, ok")
+            assert len(found) == 1 and pseudonyms.Pseudonyms(b"k", back=True).replace(moved) == (f"is {value}, ok", found)
+    for day, written in {(1985, 5, 3): ["1985-05-03", "3/5/1985", "03/05/1985", "3.05.1985", "3-5-1985"], (1999, 12, 25): ["1999-12-25", "25.12.1999", "12/25/1999"],
+                         (2001, 11, 10): ["2001-11-10", "10/11/2001"], (1980, 2, 29): ["1980-02-29", "2/29/1980", "02/29/1980", "29.2.1980"]}.items():
+        moved = set()
+        for value in written:
+            new, found = p.replace(value)
+            assert found == {"date": 1} and len(new) == len(value) and pseudonyms.Pseudonyms(b"k", back=True).replace(new) == (value, found)
+            a, b, c = map(int, re.split(r"[-/.]", new))
+            moved.add((a, b, c) if a > 99 else (c, a, b) if b > 12 else (c, b, a))
+        assert len(moved) == 1 and day not in moved
+
+
 def test_feistel_is_a_permutation():
     p = pseudonyms.Permutation(b"k")
     for size in (1, 2, 7, 100, 997):

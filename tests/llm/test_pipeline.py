@@ -55,6 +55,17 @@ def test_each_stage_drops_what_it_should_and_nothing_else(spark, folder):
     assert set(taken) <= {*clean, 41, None} and abs(sum(taken.values()) - docs.count() * 120) < 130
 
 
+def test_an_id_with_several_texts_loses_none_of_its_own(spark, folder):
+    leak = prose(70) + " " + PASSAGE
+    rows = [(1, prose(1)), (2, prose(1)), (2, prose(2)), (3, leak), (3, prose(3)), (None, prose(4)), (None, leak), (5, prose(4))]
+    docs = spark.createDataFrame([(*r, "web", "a") for r in rows], "doc_id long, text string, source string, `a.b``c` string")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, folder)
+        assert docs.columns[-1] == "a.b`c"
+    assert {(r.doc_id, r.text) for r in docs.collect()} == {(1, prose(1)), (2, prose(2)), (3, prose(3)), (5, prose(4))}
+    assert corpus_pipeline.mixture_stage(spark, docs, folder).count() == 4
+
+
 def test_whole_run(spark, folder):
     mixed = corpus_pipeline.run(spark, folder)
     assert mixed.count() == len(set(ids(mixed))) > 10

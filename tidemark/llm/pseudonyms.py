@@ -101,13 +101,13 @@ def _foreign_phone(m: re.Match, move) -> str | None:
 
 
 def _social_security(m: re.Match, move) -> str | None:
-    area, group, serial = (int(x) for x in m[0].split("-"))
+    area, group, serial = (int(x) for x in re.split("[ -]", m[0]))
     areas = [n for n in range(1, 900) if n != 666]
     if area not in areas or not group or not serial:
         return None
     moved = move((areas.index(area) * 99 + group - 1) * 9999 + serial - 1, len(areas) * 99 * 9999)
     area, rest = divmod(moved, 99 * 9999)
-    return f"{areas[area]:03d}-{rest // 9999 + 1:02d}-{rest % 9999 + 1:04d}"
+    return _fill(m[0], f"{areas[area]:03d}{rest // 9999 + 1:02d}{rest % 9999 + 1:04d}")
 
 
 #: Length of an account number with its country and check digits.
@@ -159,28 +159,22 @@ FIRST_DAY = date(1900, 1, 1)
 DAYS = (date(2100, 1, 1) - FIRST_DAY).days
 
 
-def _layout(part: str) -> str:
-    """Whether a day or month has one digit, a leading zero, or two digits without one."""
-    return "9" if len(part) == 1 else "09" if part[0] == "0" else "99"
+def _widths(day: date) -> tuple[int, bool]:
+    """What the ways to write a day depend on: one-digit, possible as a month, or neither; and a one-digit month."""
+    return (day.day > 9) + (day.day > 12), day.month > 9
 
 
 @lru_cache
-def _days_written(month_first: bool, layout: tuple[str, str] | None) -> list[int]:
-    """Numbers of the days that can be written in a layout and are read in the same order again."""
-    found = []
-    for n in range(DAYS):
-        day = FIRST_DAY + timedelta(n)
-        parts = (day.month, day.day) if month_first else (day.day, day.month)
-        fits = layout is None or all((part > 9) == (form == "99") for part, form in zip(parts, layout, strict=True))
-        if fits and (day.day > 12 or not month_first):
-            found.append(n)
-    return found
+def _days_like(widths: tuple[int, bool]) -> list[int]:
+    """Numbers of all days that can be written in the same ways."""
+    return [n for n in range(DAYS) if _widths(FIRST_DAY + timedelta(n)) == widths]
 
 
 def _date(m: re.Match, move) -> str | None:
     """Calendar dates of 1900 to 2099; where day and month could be either, the day is taken to come first.
 
-    A date with a one-digit day or month moves among those that have as many digits.
+    A date moves among those that can be written in the same ways, so it has one
+    pseudonym however it is written.
     """
     iso = m["y"] is not None
     year, month, day = (int(m[g]) for g in (("y", "m", "d") if iso else ("y2", "m2", "d2")))
@@ -188,19 +182,17 @@ def _date(m: re.Match, move) -> str | None:
     if month_first:
         month, day = day, month
     try:
-        number = (date(year, month, day) - FIRST_DAY).days
+        value = date(year, month, day)
     except ValueError:
         return None
-    if not 0 <= number < DAYS:
+    if not FIRST_DAY.year <= year < FIRST_DAY.year + 200:
         return None
+    days = _days_like(_widths(value))
+    moved = FIRST_DAY + timedelta(days[move(bisect_left(days, (value - FIRST_DAY).days), len(days))])
     if iso:
-        return (FIRST_DAY + timedelta(move(number, DAYS))).isoformat()
-    first, second, sep = m["d2"], m["m2"], m["sep"]
-    padded = len(first) == len(second) == 2
-    days = _days_written(month_first, None if padded else (_layout(first), _layout(second)))
-    moved = FIRST_DAY + timedelta(days[move(bisect_left(days, number), len(days))])
+        return moved.isoformat()
     parts = (moved.month, moved.day) if month_first else (moved.day, moved.month)
-    return f"{parts[0]:0{len(first)}d}{sep}{parts[1]:0{len(second)}d}{sep}{moved.year}"
+    return f"{parts[0]:0{len(m['d2'])}d}{m['sep']}{parts[1]:0{len(m['m2'])}d}{m['sep']}{moved.year}"
 
 
 CLASSES = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
@@ -243,7 +235,7 @@ def _credential(m: re.Match, move) -> str:
 
 #: No phone number, social security number, date or address starts here, judged by layout alone, which pseudonyms keep.
 NO_OTHER = (
-    r"(?!(?:1[ .-])?[2-9]\d\d[ .-][2-9]\d\d[ .-]\d{4}(?!\d)|\d{3}-\d\d-\d{4}(?![\d-])|\d{4}-\d\d-\d\d(?![\d-])"
+    r"(?!(?:1[ .-])?[2-9]\d\d[ .-]?[2-9]\d\d[ .-]?\d{4}(?!\d)|\d{3}[ -]\d\d[ -]\d{4}(?![\d-])|\d{4}-\d\d-\d\d(?![\d-])"
     r"|\d{1,2}(?:/\d{1,2}/|\.\d{1,2}\.|-\d{1,2}-)\d{4}(?!\d)|(?:\d{1,3}\.){3}\d)"
 )
 #: Kinds in order of precedence: pattern and handler. All repeats are bounded or take all they can
@@ -255,7 +247,7 @@ KINDS: dict[str, tuple[str, Handler]] = {
         _credential,
     ),
     "iban": (r"\b(?P<country>[A-Z]{2})(?P<check>\d\d)(?P<account>(?: ?[A-Z0-9]){11,30})", _iban),
-    "social_security": (r"(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-])", _social_security),
+    "social_security": (r"(?<![\d-])\d{3}(?P<gap>[ -])\d\d(?P=gap)\d{4}(?![\d-])", _social_security),
     "date": (
         r"(?<![\d-])(?P<y>\d{4})-(?P<m>\d\d)-(?P<d>\d\d)(?![\d-])"
         r"|(?<![\d./])(?P<d2>\d{1,2})(?P<sep>[./]|(?<!-\d)(?<!-\d\d)-)(?P<m2>\d{1,2})(?P=sep)(?P<y2>\d{4})(?!\d)",
@@ -263,7 +255,7 @@ KINDS: dict[str, tuple[str, Handler]] = {
     ),
     "address": (r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)", _address),
     "phone": (
-        r"(?<![\d+])(?P<lead>(?:\+?1[ .-]?)?)\(?(?P<area>[2-9]\d\d)(?:\) ?|[ .-])(?P<exchange>[2-9]\d\d)[ .-](?P<line>\d{4})(?!\d)",
+        r"(?<![\d+])(?P<lead>(?:\+?1[ .-]?)?)\(?(?P<area>[2-9]\d\d)(?:\) ?|[ .-]?)(?P<exchange>[2-9]\d\d)[ .-]?(?P<line>\d{4})(?!\d)",
         _phone,
     ),
     "foreign_phone": (r"\+\d(?:[ ().-]{0,2}\d){8,14}(?!\d)", _foreign_phone),
@@ -322,4 +314,6 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text", back: bool = Fal
             columns[at] = pa.array([t for t, _ in done], pa.string())
             yield pa.RecordBatch.from_arrays(columns, names)
 
-    return docs.mapInArrow(run, docs.withColumn("replaced", F.lit(None).cast("map<string,int>")).schema)
+    schema = docs.withColumn("replaced", F.lit(None).cast("map<string,int>")).schema
+    plain = docs.toDF(*[f"c{i}" for i in range(len(docs.columns))])  # names may hold any characters
+    return plain.mapInArrow(run, schema)

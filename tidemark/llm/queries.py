@@ -6,6 +6,9 @@ and its neighbours, and returns one row per document or page.
 
 from __future__ import annotations
 
+import logging
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +29,8 @@ from tidemark.llm import (
 )
 
 C = F.col
+log = logging.getLogger(__name__)
+KEY_SETTING = "spark.tidemark.pseudonym.key"
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -33,8 +38,18 @@ def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    """The secret of the pseudonyms, from the session's ``spark.tidemark.pseudonym.key``."""
-    return spark.conf.get("spark.tidemark.pseudonym.key", "tidemark")
+    """The secret of the pseudonyms, from the session's ``spark.tidemark.pseudonym.key``.
+
+    A session without one gets a random secret, which stays the same until it ends:
+    values are linked across its tables, but not to those of other runs, and nobody can
+    restore them later.
+    """
+    key = spark.conf.get(KEY_SETTING, None)
+    if not key:
+        log.warning("%s is not set: pseudonyms of this session use a random key", KEY_SETTING)
+        key = secrets.token_hex(32)
+        spark.conf.set(KEY_SETTING, key)
+    return key
 
 
 def word_count(text: str = "text"):
