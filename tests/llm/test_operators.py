@@ -270,6 +270,34 @@ def test_repeated_passages(docs):
     assert rows_of(got) == sorted(brute_force.passages(made_up()), key=repr)
 
 
+def test_repeated_passages_of_crowded_anchors(spark):
+    rng = random.Random(12)
+    common = "".join(rng.choices("abcdefgh ", k=70))
+    texts = ["".join(rng.choices("xyz ", k=rng.randint(0, 40))) + common[rng.randint(0, 9) :] + rng.choice("xyz") * 30 for _ in range(200)]
+    rows = [*enumerate(texts + ["-" * 100_000, "+" + "-" * 3000 + "+", "=" * 49, "ab" * 900])]
+    rng.shuffle(rows)
+    stretches = [substring_dedup.Anchors(50).stretches(t.encode()) for t in ("-" * 100_000, "ab" * 900)]
+    assert stretches[0].shape[1] < 100_000 / 30 and stretches[1].shape[1] < 1800 / 30
+
+    want = {r[0]: r for r in brute_force.passages(rows)}
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        df = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+        found = substring_dedup.remove_repeated_passages(df, crowd=3).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    got = {r.doc_id: (r.doc_id, r.n_bytes, sum(s.length for s in r.removed), len(r.removed), r.kept_sha256) for r in found}
+    assert got == want
+
+
+def test_one_id_with_two_texts_loses_no_passage(spark):
+    rng = random.Random(4)
+    a, b, c = ("".join(rng.choices("abcdefgh ", k=120)) for _ in range(3))
+    rows = [(1, a), (2, b + a), (2, c), (2, c), (2, ""), (3, c + "!"), (None, a)]
+    found = substring_dedup.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.kept.decode()) for r in found) == sorted([(1, a), (2, b), (2, c), (2, c), (2, ""), (3, "!"), (0, a)])
+
+
 def test_repeated_passages_in_parts(docs, monkeypatch):
     monkeypatch.setattr(substring_dedup, "PART", 100)
     anchors = substring_dedup.Anchors(50)

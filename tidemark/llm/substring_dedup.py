@@ -9,16 +9,24 @@ the inside of a repeated passage. What is left, mostly the edges of passages,
 is compared by sorting suffixes: a multikey quicksort orders them by their
 first bytes, and blind tries, which look only at the bytes where suffixes part,
 order the groups that still agree.
+
+Common passages do not pile up in one task. Each task first settles the
+stretches of its own documents and passes on only the first of equal ones. An
+anchor that still has too many different stretches is taken apart: its strings
+travel by a hash of all their bytes instead of the anchor's.
+
+A place in a text is one number, ``at``: the first start in the upper 32 bits,
+the number of starts in the lower.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from hashlib import sha256
+from hashlib import blake2b, sha256
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.text import text_bytes
@@ -28,8 +36,12 @@ C = F.col
 GRAM = 16
 #: Bytes handled by one numpy operation; longer texts are handled in parts.
 PART = 1 << 20
+#: Bytes of text whose stretches are settled together before they are shuffled.
+SLICE = 16 << 20
 #: Suffixes sorted at once, unless a single anchor has more.
 SUFFIXES = 1 << 20
+#: Different stretches of one anchor beyond which its strings are compared one by one.
+CROWD = 1 << 15
 #: Words of eight bytes by which the quicksort orders suffixes before the tries take over.
 SHALLOW = 2
 ODD = 0x9E3779B97F4A7C15
@@ -46,6 +58,15 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
+def _runs(*keys: np.ndarray) -> np.ndarray:
+    """Where a new combination of ``keys`` starts."""
+    changed = np.zeros(len(keys[0]), bool)
+    changed[:1] = True
+    for k in keys:
+        changed[1:] |= k[1:] != k[:-1]
+    return np.flatnonzero(changed)
+
+
 class Anchors:
     """Cuts texts into stretches of string starts that share an anchor."""
 
@@ -71,68 +92,111 @@ class Anchors:
         rest = self.window - reach
         low = np.minimum(low[: len(low) - rest], low[rest:]) if rest else low
         anchor = (low & np.uint64(0xFFFFFF)).astype(np.int64)
-        first = np.flatnonzero(np.concatenate([[True], anchor[1:] != anchor[:-1]]))
+        first = _runs(anchor)
+        # In runs of one character the anchor moves with every byte but looks the same: such stretches are joined.
+        alike = _runs(grams[anchor[first]])
+        within = first - np.repeat(first[alike], np.diff(np.append(alike, len(first))))
+        first = first[_runs(grams[anchor[first]], within // self.window)]
         count = np.diff(np.append(first, len(anchor)))
         digest = (sums[first + count + self.length - 1] - sums[first]) * self.down[first]
         digest = _mixed(digest + count.astype(np.uint64) * np.uint64(ODD))
         return np.stack([grams[anchor[first]], digest, (first + offset).astype(np.uint64), count.astype(np.uint64)])
 
 
+def _slices(batch: pa.RecordBatch) -> Iterator[tuple[int, list[bytes]]]:
+    """The texts of a batch, about ``SLICE`` bytes at a time, with the row each slice starts at."""
+    start, size, texts = 0, 0, []
+    for text in text_bytes(batch.column("text")):
+        texts.append(text)
+        size += len(text)
+        if size >= SLICE:
+            yield start, texts
+            start, size, texts = start + len(texts), 0, []
+    if texts:
+        yield start, texts
+
+
 def _cut(length: int):
+    """Stretches of all texts; those that a smaller document of the same slice has too come joined, as ``repeated``."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         anchors = Anchors(length)
         for batch in batches:
-            rows = [anchors.stretches(t) for t in text_bytes(batch.column(1))]
-            owner = np.repeat(np.arange(len(rows)), [r.shape[1] for r in rows])
-            h, digest, first, count = np.concatenate(rows, axis=1).view(np.int64) if rows else np.zeros((4, 0), np.int64)
-            for lo in range(0, len(h), 1 << 16):
-                part = slice(lo, lo + (1 << 16))
-                columns = [pa.array(h[part]), pa.array(digest[part]), batch.column(0).take(pa.array(owner[part]))]
-                yield pa.RecordBatch.from_arrays([*columns, pa.array(first[part] * 256 + count[part])], ["anchor", "digest", "doc_id", "at"])
+            ids, versions = batch.column("doc_id").to_numpy(), batch.column("version").to_numpy()
+            for row, texts in _slices(batch):
+                rows = [anchors.stretches(t) for t in texts]
+                owner = np.repeat(np.arange(row, row + len(rows)), [r.shape[1] for r in rows])
+                anchor, digest, first, count = np.concatenate(rows, axis=1).view(np.int64)
+                order = np.argsort(digest)
+                start = _runs(digest[order])
+                if not len(start):
+                    continue
+                least = np.empty(len(order), np.int64)
+                least[order] = np.repeat(np.minimum.reduceat(ids[owner[order]], start), np.diff(np.append(start, len(order))))
+                repeated = ids[owner] > least
+                # Neighbouring repeated stretches become one, which travels by its document.
+                lead = _runs(owner, repeated)
+                lead = lead[repeated[lead]]
+                total = np.concatenate([[0], np.cumsum(np.where(repeated, count, 0))])
+                count[lead] = np.diff(np.append(total[lead], total[-1]))
+                anchor[lead] = ids[owner[lead]]
+                chosen = np.sort(np.concatenate([np.flatnonzero(~repeated), lead]))
+                for lo in range(0, len(chosen), 1 << 16):
+                    at = chosen[lo : lo + (1 << 16)]
+                    columns = [anchor[at], digest[at], ids[owner[at]], versions[owner[at]], first[at] << 32 | count[at], repeated[at]]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(c) for c in columns], ["anchor", "digest", "doc_id", "version", "at", "repeated"]
+                    )
 
     return run
 
 
-def _runs(*keys: np.ndarray) -> np.ndarray:
-    """Where a new combination of ``keys`` starts."""
-    changed = np.zeros(len(keys[0]), bool)
-    changed[:1] = True
-    for k in keys:
-        changed[1:] |= k[1:] != k[:-1]
-    return np.flatnonzero(changed)
-
-
-def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _settle(limit: int):
     """Stretches in order of anchor, digest and document: which are repeated as a whole, which need a closer look.
 
-    Of the rows of one anchor only the first of each digest are held.
+    Of the rows of one anchor only the first of each digest are held. Those of an
+    anchor with more than ``limit`` are passed on as ``crowded``.
     """
 
-    def flagged(rows: np.ndarray, whole: bool) -> pa.RecordBatch:
-        columns = [pa.array(rows[2]), pa.array(rows[0]), pa.array(rows[3]), pa.array(np.full(rows.shape[1], whole))]
-        return pa.RecordBatch.from_arrays(columns, ["doc_id", "anchor", "at", "whole"])
+    def flagged(rows: np.ndarray, repeated: bool, crowded: np.ndarray | bool = False) -> pa.RecordBatch:
+        n = rows.shape[1]
+        columns = [rows[2], rows[3], rows[0], rows[4], np.full(n, repeated), np.broadcast_to(crowded, n)]
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc_id", "version", "anchor", "at", "repeated", "crowded"])
 
-    def unsettled(held: np.ndarray) -> np.ndarray:
+    def unsettled(held: np.ndarray, crowd: int | None) -> pa.RecordBatch:
         start = _runs(held[0])
         size = np.diff(np.append(start, held.shape[1]))
-        apart = np.minimum.reduceat(held[2], start) < np.maximum.reduceat(held[2], start)
-        return held[:, np.repeat(apart, size)]
-
-    held = np.zeros((4, 0), np.int64)
-    for batch in batches:
-        held = np.concatenate([held, np.stack([c.to_numpy() for c in batch.columns])], axis=1)
-        if not held.shape[1]:
-            continue
-        start = _runs(held[0], held[1])
-        later = held[2] > np.repeat(held[2][start], np.diff(np.append(start, held.shape[1])))
-        yield flagged(held[:, later], True)
-        held = held[:, ~later]
-        done = np.searchsorted(held[0], held[0][-1])
-        if done:
-            yield flagged(unsettled(held[:, :done]), False)
-            held = held[:, done:]
-    if held.shape[1]:
-        yield flagged(unsettled(held), False)
+        crowded = held[0] == crowd if crowd is not None else np.zeros(held.shape[1], bool)
+        apart = np.repeat(np.minimum.reduceat(held[2], start) < np.maximum.reduceat(held[2], start), size) | crowded
+        return flagged(held[:, apart], False, crowded[apart])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, crowd = np.zeros((5, 0), np.int64), None
+        for batch in batches:
+            rows = np.stack([batch.column(i).to_numpy() for i in range(5)])
+            known = batch.column("repeated").to_numpy(zero_copy_only=False)
+            yield flagged(rows[:, known], True)
+            held = np.concatenate([held, rows[:, ~known]], axis=1)
+            if not held.shape[1]:
+                continue
+            start = _runs(held[0], held[1])
+            later = held[2] > np.repeat(held[2][start], np.diff(np.append(start, held.shape[1])))
+            yield flagged(held[:, later], True)
+            held = held[:, ~later]
+            done = np.searchsorted(held[0], held[0][-1])
+            if done:
+                yield unsettled(held[:, :done], crowd)
+                held = held[:, done:]
+            if held.shape[1] > limit:
+                crowd = held[0][0]
+                # More rows of the last digest may follow, so its first document stays.
+                last = _runs(held[1])[-1]
+                yield unsettled(np.delete(held, last, axis=1), crowd)
+                held = held[:, last : last + 1]
+        if held.shape[1]:
+            yield unsettled(held, crowd)
+
+    return run
 
 
 def equal_suffixes(words: np.ndarray) -> np.ndarray:
@@ -176,7 +240,10 @@ def equal_suffixes(words: np.ndarray) -> np.ndarray:
 def _compare(length: int):
     """Starts whose string also starts in a smaller document, from the bytes of stretches with the same anchor."""
 
-    def repeated(docs: np.ndarray, firsts: np.ndarray, texts: list[bytes]) -> pa.RecordBatch:
+    def marks(docs: np.ndarray, versions: np.ndarray, starts: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(docs), pa.array(versions), pa.array(starts << 32 | 1)], ["doc_id", "version", "at"])
+
+    def repeated(docs: np.ndarray, versions: np.ndarray, firsts: np.ndarray, texts: list[bytes]) -> pa.RecordBatch:
         sizes = np.array([len(t) for t in texts])
         counts = sizes - length + 1
         data = np.frombuffer(b"".join(texts) + bytes(length + 8), np.uint8).astype(np.uint64)
@@ -188,46 +255,64 @@ def _compare(length: int):
         words = np.stack([eight[place + i] for i in range(0, length, 8)], axis=1)
         if length % 8:
             words[:, -1] &= np.uint64(2**64 - 2 ** (64 - 8 * (length % 8)))
-        label, owner = equal_suffixes(words), np.repeat(docs, counts)
+        label, row = equal_suffixes(words), np.repeat(np.arange(len(docs)), counts)
+        owner = docs[row]
         order = np.lexsort((owner, label))
         start = _runs(label[order])
         least = np.repeat(owner[order][start], np.diff(np.append(start, len(order))))
         hit = order[owner[order] > least]
-        starts = np.repeat(firsts, counts)[hit] + offset[hit]
-        return pa.RecordBatch.from_arrays([pa.array(owner[hit]), pa.array(starts * 256 + 1)], ["doc_id", "at"])
+        return marks(owner[hit], versions[row[hit]], firsts[row[hit]] + offset[hit])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        anchor, doc, first, texts = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64), []
+        held, texts = np.zeros((4, 0), np.int64), []
         for batch in batches:
-            anchor = np.concatenate([anchor, batch.column(0).to_numpy()])
-            doc = np.concatenate([doc, batch.column(1).to_numpy()])
-            first = np.concatenate([first, batch.column(2).to_numpy()])
-            texts += batch.column(3).to_pylist()
-            done = int(np.searchsorted(anchor, anchor[-1])) if len(anchor) else 0
+            rows = np.stack([batch.column(i).to_numpy() for i in range(4)])
+            known = batch.column("bytes").is_null().to_numpy(zero_copy_only=False)
+            yield marks(*rows[1:, known])
+            held = np.concatenate([held, rows[:, ~known]], axis=1)
+            texts += batch.column("bytes").drop_null().to_pylist()
+            done = int(np.searchsorted(held[0], held[0][-1])) if texts else 0
             if done and done * (length - GRAM) // 2 > SUFFIXES:
-                yield repeated(doc[:done], first[:done], texts[:done])
-                anchor, doc, first, texts = anchor[done:], doc[done:], first[done:], texts[done:]
+                yield repeated(*held[1:, :done], texts[:done])
+                held, texts = held[:, done:], texts[done:]
         if texts:
-            yield repeated(doc, first, texts)
+            yield repeated(*held[1:], texts)
 
     return run
 
 
 def _excerpts(length: int):
-    """The bytes of those stretches that need a closer look."""
+    """The bytes of those stretches that need a closer look.
+
+    Stretches of crowded anchors come string by string. Where a smaller document
+    of the batch has the same string, it is known to be repeated and comes without bytes.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            anchors, owners, firsts, parts = [], [], [], []
-            for i, text in enumerate(text_bytes(batch.column(1))):
-                for s in batch.column(2)[i].as_py():
-                    first, count = divmod(s["at"], 256)
-                    anchors.append(s["anchor"])
-                    owners.append(i)
-                    firsts.append(first)
-                    parts.append(text[first : first + count + length - 1])
-            columns = [pa.array(anchors, pa.int64()), batch.column(0).take(pa.array(owners, pa.int64())), pa.array(firsts, pa.int64())]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(parts, pa.binary())], ["anchor", "doc_id", "first", "bytes"])
+            ids, versions = batch.column("doc_id").to_pylist(), batch.column("version").to_pylist()
+            rows, crowded, least = [], [], {}
+            for i, text in enumerate(text_bytes(batch.column("text"))):
+                for s in batch.column("stretches")[i].as_py():
+                    first, count = divmod(s["at"], 1 << 32)
+                    if not s["crowded"]:
+                        rows.append((s["anchor"], ids[i], versions[i], first, text[first : first + count + length - 1]))
+                        continue
+                    for start in range(first, first + count):
+                        string = text[start : start + length]
+                        least[string] = min(ids[i], least.get(string, ids[i]))
+                        crowded.append((ids[i], versions[i], start, string))
+            for doc, version, start, string in crowded:
+                if doc > least[string]:
+                    rows.append((doc, doc, version, start, None))
+                else:
+                    key = int.from_bytes(blake2b(string, digest_size=8).digest(), "big", signed=True)
+                    rows.append((key, doc, version, start, string))
+            columns = zip(*rows, strict=True) if rows else [[]] * 5
+            kinds = [pa.int64()] * 4 + [pa.binary()]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["anchor", "doc_id", "version", "first", "bytes"]
+            )
 
     return run
 
@@ -235,60 +320,72 @@ def _excerpts(length: int):
 def _remove(length: int):
     span = pa.struct([("start", pa.int64()), ("length", pa.int64())])
 
+    def spans(at: np.ndarray) -> list[tuple[int, int]]:
+        """First and end of each maximal run of bytes covered by the strings that start at ``at``."""
+        at = np.sort(at)
+        first, end = at >> 32, np.maximum.accumulate((at >> 32) + (at & 0xFFFFFFFF) + length - 1)
+        opens = np.flatnonzero(np.concatenate([[True], first[1:] > end[:-1]]))
+        return list(zip(first[opens].tolist(), end[np.append(opens[1:], len(at)) - 1].tolist(), strict=True))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kept, removed = [], []
-            for i, text in enumerate(text_bytes(batch.column(1))):
-                at = batch.column(2)[i].values
-                if at is None or not len(at):
-                    kept.append(text)
-                    removed.append([])
-                    continue
-                at = np.asarray(at)
-                edge = np.zeros(len(text) + 1, np.int64)
-                np.add.at(edge, at // 256, 1)
-                np.add.at(edge, at // 256 + at % 256 + length - 1, -1)
-                gone = np.cumsum(edge)[:-1] > 0
-                kept.append(np.frombuffer(text, np.uint8)[~gone].tobytes())
-                ends = np.flatnonzero(np.diff(np.concatenate([[0], gone, [0]]))).reshape(-1, 2)
-                removed.append([{"start": int(a), "length": int(b - a)} for a, b in ends])
-            sizes = [len(t) for t in text_bytes(batch.column(1))]
+            sizes, kept, removed = [], [], []
+            for i, text in enumerate(text_bytes(batch.column("text"))):
+                at = batch.column("marks")[i].values
+                gone = spans(at.to_numpy()) if at is not None and len(at) else []
+                edges = [0, *(x for s in gone for x in s), len(text)]
+                sizes.append(len(text))
+                kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)))
+                removed.append([{"start": a, "length": b - a} for a, b in gone])
             digests = [sha256(k).hexdigest() for k in kept]
-            columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(kept, pa.binary()), pa.array(digests), pa.array(removed, pa.list_(span))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_bytes", "kept", "kept_sha256", "removed"])
+            columns = [pa.array(sizes, pa.int64()), pa.array(kept, pa.binary()), pa.array(digests, pa.string()), pa.array(removed, pa.list_(span))]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "n_bytes", "kept", "kept_sha256", "removed"])
 
     return run
 
 
-def remove_repeated_passages(docs: DataFrame, length: int = 50, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def _version(docs: DataFrame) -> Column:
+    """Tells apart different texts of one id; a constant, which costs no room in the shuffles, where no id has several."""
+    text = F.xxhash64("text")
+    several = docs.groupBy("doc_id").agg(F.min(text).alias("low"), F.max(text).alias("high")).filter(C("low") < C("high"))
+    return F.lit(0).cast("long") if several.isEmpty() else text
+
+
+def remove_repeated_passages(
+    docs: DataFrame, length: int = 50, doc_id: str = "doc_id", text: str = "text", crowd: int = CROWD
+) -> DataFrame:
     """Documents without the bytes inside any ``length``-byte string that also starts in a smaller document.
 
     Columns: ``doc_id``, ``n_bytes``, ``kept`` (remaining bytes; a cut can fall
     inside a character), ``kept_sha256`` and ``removed`` (start and length of
     each removed run). All strings are judged on the texts as given. Ids are
     whole numbers. A NULL text is empty; rows with a NULL id are returned
-    unchanged and remove nothing elsewhere; rows that repeat an id count as one document.
+    unchanged and remove nothing elsewhere. Rows with the same id, whether their
+    texts are equal or not, remove nothing from each other. ``crowd`` bounds the
+    memory that one common anchor takes; it changes no result.
     """
     spark = docs.sparkSession
     source = docs.select(C(doc_id).cast("long").alias("doc_id"), C(text).alias("text"))
+    source = source.select("doc_id", _version(source.filter(C("doc_id").isNotNull())).alias("version"), "text")
     named = source.filter(C("doc_id").isNotNull())
-    stretches = named.mapInArrow(_cut(length), "anchor long, digest long, doc_id long, at long")
     flags = (
-        stretches.repartition("anchor")
+        named.mapInArrow(_cut(length), "anchor long, digest long, doc_id long, version long, at long, repeated boolean")
+        .repartition("anchor")
         .sortWithinPartitions("anchor", "digest", "doc_id")
-        .mapInArrow(_settle, "doc_id long, anchor long, at long, whole boolean")
+        .mapInArrow(_settle(crowd), "doc_id long, version long, anchor long, at long, repeated boolean, crowded boolean")
     )
     flags = write_table(flags, new_workspace(spark, "passage-flags"))
-    unclear = flags.filter(~C("whole")).groupBy("doc_id").agg(F.collect_set(F.struct("anchor", "at")).alias("stretches"))
+    unclear = flags.filter(~C("repeated")).groupBy("doc_id", "version")
+    unclear = unclear.agg(F.collect_set(F.struct("anchor", "at", "crowded")).alias("stretches"))
     starts = (
-        named.join(unclear, "doc_id")
-        .mapInArrow(_excerpts(length), "anchor long, doc_id long, first long, bytes binary")
+        named.join(unclear, ["doc_id", "version"])
+        .mapInArrow(_excerpts(length), "anchor long, doc_id long, version long, first long, bytes binary")
         .repartition("anchor")
         .sortWithinPartitions("anchor")
-        .mapInArrow(_compare(length), "doc_id long, at long")
+        .mapInArrow(_compare(length), "doc_id long, version long, at long")
     )
-    marks = flags.filter("whole").select("doc_id", "at").unionByName(starts)
-    marks = marks.groupBy("doc_id").agg(F.collect_list("at").alias("marks"))
-    return source.join(marks, "doc_id", "left").mapInArrow(
+    marks = flags.filter("repeated").select("doc_id", "version", "at").unionByName(starts)
+    marks = marks.groupBy("doc_id", "version").agg(F.collect_set("at").alias("marks"))
+    return source.join(marks, ["doc_id", "version"], "left").mapInArrow(
         _remove(length), "doc_id long, n_bytes long, kept binary, kept_sha256 string, removed array<struct<start:long,length:long>>"
     )
