@@ -15,8 +15,8 @@ stretches of its own documents and passes on only the first of equal ones. An
 anchor that still has too many different stretches is taken apart: its strings
 travel by a hash of all their bytes instead of the anchor's.
 
-A place in a text is one number, ``at``: the first start in the upper 32 bits,
-the number of starts in the lower.
+A place in a text is one number, ``at``: the number of starts in the lowest 16
+bits, the first start above them.
 """
 
 from __future__ import annotations
@@ -67,6 +67,13 @@ def _runs(*keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changed)
 
 
+def _joined(first: np.ndarray, span: int, *keys: np.ndarray) -> np.ndarray:
+    """Where a new combination of ``keys`` starts, or more than ``span`` starts have passed."""
+    alike = _runs(*keys)
+    within = first - np.repeat(first[alike], np.diff(np.append(alike, len(first))))
+    return _runs(*keys, within // span)
+
+
 class Anchors:
     """Cuts texts into stretches of string starts that share an anchor."""
 
@@ -94,9 +101,7 @@ class Anchors:
         anchor = (low & np.uint64(0xFFFFFF)).astype(np.int64)
         first = _runs(anchor)
         # In runs of one character the anchor moves with every byte but looks the same: such stretches are joined.
-        alike = _runs(grams[anchor[first]])
-        within = first - np.repeat(first[alike], np.diff(np.append(alike, len(first))))
-        first = first[_runs(grams[anchor[first]], within // self.window)]
+        first = first[_joined(first, self.window, grams[anchor[first]])]
         count = np.diff(np.append(first, len(anchor)))
         digest = (sums[first + count + self.length - 1] - sums[first]) * self.down[first]
         digest = _mixed(digest + count.astype(np.uint64) * np.uint64(ODD))
@@ -135,15 +140,15 @@ def _cut(length: int):
                 least[order] = np.repeat(np.minimum.reduceat(ids[owner[order]], start), np.diff(np.append(start, len(order))))
                 repeated = ids[owner] > least
                 # Neighbouring repeated stretches become one, which travels by its document.
-                lead = _runs(owner, repeated)
+                lead = _joined(first, 1 << 15, owner, repeated)
                 lead = lead[repeated[lead]]
                 total = np.concatenate([[0], np.cumsum(np.where(repeated, count, 0))])
                 count[lead] = np.diff(np.append(total[lead], total[-1]))
-                anchor[lead] = ids[owner[lead]]
+                anchor[lead], digest[lead] = ids[owner[lead]], 0
                 chosen = np.sort(np.concatenate([np.flatnonzero(~repeated), lead]))
                 for lo in range(0, len(chosen), 1 << 16):
                     at = chosen[lo : lo + (1 << 16)]
-                    columns = [anchor[at], digest[at], ids[owner[at]], versions[owner[at]], first[at] << 32 | count[at], repeated[at]]
+                    columns = [anchor[at], digest[at], ids[owner[at]], versions[owner[at]], first[at] << 16 | count[at], repeated[at]]
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(c) for c in columns], ["anchor", "digest", "doc_id", "version", "at", "repeated"]
                     )
@@ -241,7 +246,7 @@ def _compare(length: int):
     """Starts whose string also starts in a smaller document, from the bytes of stretches with the same anchor."""
 
     def marks(docs: np.ndarray, versions: np.ndarray, starts: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(docs), pa.array(versions), pa.array(starts << 32 | 1)], ["doc_id", "version", "at"])
+        return pa.RecordBatch.from_arrays([pa.array(docs), pa.array(versions), pa.array(starts << 16 | 1)], ["doc_id", "version", "at"])
 
     def repeated(docs: np.ndarray, versions: np.ndarray, firsts: np.ndarray, texts: list[bytes]) -> pa.RecordBatch:
         sizes = np.array([len(t) for t in texts])
@@ -294,7 +299,7 @@ def _excerpts(length: int):
             rows, crowded, least = [], [], {}
             for i, text in enumerate(text_bytes(batch.column("text"))):
                 for s in batch.column("stretches")[i].as_py():
-                    first, count = divmod(s["at"], 1 << 32)
+                    first, count = divmod(s["at"], 1 << 16)
                     if not s["crowded"]:
                         rows.append((s["anchor"], ids[i], versions[i], first, text[first : first + count + length - 1]))
                         continue
@@ -323,7 +328,7 @@ def _remove(length: int):
     def spans(at: np.ndarray) -> list[tuple[int, int]]:
         """First and end of each maximal run of bytes covered by the strings that start at ``at``."""
         at = np.sort(at)
-        first, end = at >> 32, np.maximum.accumulate((at >> 32) + (at & 0xFFFFFFFF) + length - 1)
+        first, end = at >> 16, np.maximum.accumulate((at >> 16) + (at & 0xFFFF) + length - 1)
         opens = np.flatnonzero(np.concatenate([[True], first[1:] > end[:-1]]))
         return list(zip(first[opens].tolist(), end[np.append(opens[1:], len(at)) - 1].tolist(), strict=True))
 
