@@ -148,6 +148,16 @@ def test_benchmark_overlap(spark, docs):
     assert found[shuffled].n_hit == 0 and found[shuffled].near_items == [1]
 
 
+@pytest.mark.parametrize("words", [2_000_000, 5])
+def test_benchmark_item_without_an_id(spark, monkeypatch, words):
+    monkeypatch.setattr(decontamination, "QUERY_WORDS", words)
+    passage = "one two three four five six seven eight nine ten"
+    docs = spark.createDataFrame([(1, f"so {passage} eleven"), (2, "a short item"), (3, None)], "doc_id long, text string")
+    items = spark.createDataFrame([(None, passage), (None, None), (7, "short item")], "item_id long, text string")
+    found = decontamination.search(decontamination.build_index(docs), items).collect()
+    assert {r.doc_id: (r.n_hit, r["items"]) for r in found} == {1: (10, []), 2: (2, [7]), 3: (0, [])}
+
+
 def test_benchmark_in_several_passes(spark, docs, monkeypatch):
     items = spark.createDataFrame(ITEMS, "item_id long, text string")
     index = decontamination.build_index(docs)

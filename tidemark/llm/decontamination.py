@@ -93,7 +93,7 @@ class Windows:
                 window = tuple(codes[i : min(i + length, end)].tolist())
                 if at.setdefault(window, len(at)) == len(self.items):
                     self.items.append([])
-                if item not in self.items[at[window]]:
+                if item is not None and item not in self.items[at[window]]:
                     self.items[at[window]].append(item)
         self.lengths = np.array([len(w) for w in at], np.int64)
         self.codes = np.full((len(at), length), -1)
@@ -127,11 +127,12 @@ def search(index: DataFrame, items: DataFrame, length: int = 10, slack: int = 15
     and last word of each run of those), ``items`` (ids with an exact
     occurrence) and ``near_items`` (ids with a window whose words all stand
     within ``slack`` words of its rarest one, in any order). An item that comes
-    several times counts once. NULL texts match nothing.
+    several times counts once. The words of an item without an id are hit like
+    any other's, but it is in neither list. NULL texts match nothing.
     """
     spark = index.sparkSession
     kind = dict(index.dtypes)["doc_ids"][len("array<") : -1]
-    named = items.select(C(item_id).alias("item_id"), C(text).alias("text")).filter(C("item_id").isNotNull())
+    named = items.select(C(item_id).alias("item_id"), C(text).alias("text"))
     total = named.agg(F.sum(F.length("text"))).first()[0] or 0
     passes = max(1, -(-total // (5 * QUERY_WORDS)))
     id_kind = dict(named.dtypes)["item_id"]
@@ -142,7 +143,7 @@ def search(index: DataFrame, items: DataFrame, length: int = 10, slack: int = 15
     keyed = index.withColumn("shard", F.monotonically_increasing_id())
     found = None
     for k in range(passes):
-        part = named.filter(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == k)
+        part = named.filter(F.pmod(F.xxhash64("item_id", F.when(C("item_id").isNull(), C("text"))), F.lit(passes)) == k)
         windows = spark.sparkContext.broadcast(Windows([tuple(r) for r in part.toLocalIterator()], length))
         hits = keyed.mapInArrow(_searcher(windows, slack, pa.int64() if id_kind == "bigint" else pa.string()), schema)
         found = hits if found is None else found.unionByName(hits)
