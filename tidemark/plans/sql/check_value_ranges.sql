@@ -1,102 +1,20 @@
 -- check_value_ranges: expected result, stated in DuckDB SQL over the raw tables.
 WITH
-stg_users AS (
-    SELECT
-        id AS user_id,
-        lower(trim(email, ' ' || chr(160))) AS email,
-        lower(trim(first_name, ' ' || chr(160))) AS first_name,
-        lower(trim(last_name, ' ' || chr(160))) AS last_name,
-        coalesce(lower(trim(first_name, ' ' || chr(160))), '') || ' ' || coalesce(lower(trim(last_name, ' ' || chr(160))), '') AS full_name,
-        lower(users.account_status) AS account_status,
-        account_tier, company_name, company_size, industry, country_code, signup_source,
-        utm_source, utm_medium, utm_campaign, referral_code,
-        uses_cloud_sync, uses_team_chat, uses_data_hub,
-        TRY_CAST(created_at AS TIMESTAMP) AS created_at,
-        TRY_CAST(updated_at AS TIMESTAMP) AS updated_at,
-        TRY_CAST(last_login_at AS TIMESTAMP) AS last_login_at,
-        TRY_CAST(trial_started_at AS TIMESTAMP) AS trial_started_at,
-        TRY_CAST(trial_ended_at AS TIMESTAMP) AS trial_ended_at,
-        timezone('UTC', loaded_at) AS loaded_at,
-        users.account_status = 'active' AS is_active_user,
-        coalesce(is_test_user, false) AS is_test_user,
-        coalesce(is_internal_user, false) AS is_internal_user
-    FROM users
-    WHERE deleted_at IS NULL AND NOT coalesce(is_test_user, false)
-),
-stg_billing_customers AS (
-    SELECT id AS customer_id, lower(trim(email, ' ' || chr(160))) AS email, name AS customer_name, description AS company_name,
-           currency, default_payment_method, timezone('UTC', to_timestamp(created)) AS created_at,
-           livemode AS is_live, delinquent AS is_delinquent, CAST(metadata_user_id AS BIGINT) AS user_id,
-           timezone('UTC', loaded_at) AS loaded_at
-    FROM billing_customers
-),
-stg_subscriptions AS (
-    SELECT
-        id AS subscription_id, user_id, plan_id, product, plan_name, billing_period,
-        round(CAST(amount_cents AS DOUBLE) / 100 * 100) / 100 AS subscription_amount,
-        round(CAST(discount_cents AS DOUBLE) / 100 * 100) / 100 AS discount_amount,
-        lower(status) AS subscription_status,
-        quantity,
-        TRY_CAST(trial_start_date AS TIMESTAMP) AS trial_start_date,
-        TRY_CAST(trial_end_date AS TIMESTAMP) AS trial_end_date,
-        TRY_CAST(current_period_start AS TIMESTAMP) AS current_period_start,
-        TRY_CAST(current_period_end AS TIMESTAMP) AS current_period_end,
-        cancel_at_period_end,
-        TRY_CAST(canceled_at AS TIMESTAMP) AS canceled_at,
-        TRY_CAST(ended_at AS TIMESTAMP) AS ended_at,
-        stripe_subscription_id, promo_code, payment_method,
-        TRY_CAST(created_at AS TIMESTAMP) AS created_at,
-        TRY_CAST(updated_at AS TIMESTAMP) AS updated_at,
-        timezone('UTC', loaded_at) AS loaded_at,
-        CASE WHEN billing_period = 'annual' THEN round((round(CAST(amount_cents AS DOUBLE) / 100 * 100) / 100) / 12 * 100) / 100 ELSE round(CAST(amount_cents AS DOUBLE) / 100 * 100) / 100 END AS monthly_amount,
-        lower(status) IN ('active', 'trial', 'past_due') AS is_active,
-        lower(status) = 'trial' AS is_trial,
-        lower(status) = 'canceled' AS is_canceled
+amounts AS (
+    SELECT id AS subscription_id, user_id, lower(status) IN ('active', 'trial', 'past_due') AS is_active,
+           CASE WHEN billing_period = 'annual' THEN round(CAST(amount_cents AS DOUBLE) / 12) ELSE CAST(amount_cents AS DOUBLE) END AS monthly_c
     FROM subscriptions
     WHERE deleted_at IS NULL
 ),
-dim_customers AS (
-    SELECT md5(concat_ws('-', coalesce(CAST(u.user_id AS VARCHAR), '_dbt_utils_surrogate_key_null_'))) AS customer_key,
-           u.user_id, u.email, u.first_name, u.last_name, u.full_name, u.account_status, u.account_tier,
-           u.company_name, u.company_size, u.industry, u.country_code, u.signup_source,
-           u.utm_source, u.utm_medium, u.utm_campaign,
-           b.customer_id AS stripe_customer_id, b.is_delinquent AS is_stripe_delinquent,
-           CAST(coalesce(t.total_subscriptions, 0) AS BIGINT) AS total_subscriptions,
-           CAST(coalesce(t.active_subscriptions, 0) AS BIGINT) AS active_subscriptions,
-           CAST(coalesce(t.current_mrr_c, 0) AS DOUBLE) / 100 AS current_mrr,
-           t.first_subscription_at, t.last_subscription_at, u.created_at, u.last_login_at, u.is_active_user
-    FROM stg_users AS u
-    LEFT JOIN (SELECT user_id, customer_id, is_delinquent FROM stg_billing_customers WHERE user_id IS NOT NULL) AS b
-      ON b.user_id = u.user_id
-    LEFT JOIN (
-        SELECT user_id, count(*) AS total_subscriptions, count(*) FILTER (WHERE is_active) AS active_subscriptions,
-               sum(CASE WHEN is_active THEN CAST(round((monthly_amount) * 100) AS BIGINT) END) AS current_mrr_c,
-               min(created_at) AS first_subscription_at, max(created_at) AS last_subscription_at
-        FROM stg_subscriptions WHERE user_id IS NOT NULL GROUP BY 1
-    ) AS t ON t.user_id = u.user_id
-),
-dim_subscriptions AS (
-    SELECT md5(concat_ws('-', coalesce(CAST(s.subscription_id AS VARCHAR), '_dbt_utils_surrogate_key_null_'))) AS subscription_key,
-           s.subscription_id, s.user_id, s.product, s.plan_name, s.billing_period, s.subscription_amount,
-           s.discount_amount, s.monthly_amount, s.subscription_status,
-           CASE WHEN s.ended_at IS NOT NULL THEN 'churned'
-                WHEN s.canceled_at IS NOT NULL THEN 'canceled'
-                WHEN s.subscription_status = 'trial' AND coalesce(CAST(s.trial_end_date AS DATE), DATE '1900-01-01') >= DATE '2026-01-01' THEN 'trial'
-                WHEN s.subscription_status = 'trial' THEN 'expired_trial'
-                ELSE s.subscription_status END AS derived_status,
-           s.quantity, s.stripe_subscription_id, s.promo_code, s.payment_method, s.trial_start_date, s.trial_end_date,
-           s.current_period_start, s.current_period_end, s.canceled_at, s.ended_at, s.created_at,
-           s.is_active, s.is_trial, s.is_canceled,
-           p.max_users AS plan_max_users, p.storage_gb AS plan_storage_gb, p.support_tier AS plan_support_tier
-    FROM stg_subscriptions AS s
-    LEFT JOIN (
-        SELECT product, plan_name, billing_period, arg_min(max_users, plan_id) AS max_users,
-               arg_min(storage_gb, plan_id) AS storage_gb, arg_min(support_tier, plan_id) AS support_tier
-        FROM plan_catalog GROUP BY 1, 2, 3
-    ) AS p ON p.product = s.product AND p.plan_name = s.plan_name AND p.billing_period = s.billing_period
+customers AS (
+    SELECT u.id AS user_id, coalesce(t.mrr_c, 0) / 100 AS current_mrr
+    FROM users AS u
+    LEFT JOIN (SELECT CAST(metadata_user_id AS BIGINT) AS user_id FROM billing_customers) AS b ON b.user_id = u.id
+    LEFT JOIN (SELECT user_id, sum(monthly_c) FILTER (WHERE is_active) AS mrr_c FROM amounts GROUP BY 1) AS t ON t.user_id = u.id
+    WHERE u.deleted_at IS NULL AND NOT coalesce(u.is_test_user, false)
 )
-SELECT 'dim_customers' AS table_name, user_id AS row_id, current_mrr AS value FROM dim_customers
-WHERE current_mrr IS NOT NULL AND NOT (current_mrr BETWEEN 0 AND 100000)
+SELECT 'dim_customers' AS table_name, user_id AS row_id, current_mrr AS value FROM customers
+WHERE NOT (current_mrr BETWEEN 0 AND 100000)
 UNION ALL
-SELECT 'dim_subscriptions', subscription_id, monthly_amount FROM dim_subscriptions
-WHERE monthly_amount IS NOT NULL AND NOT (monthly_amount BETWEEN 0 AND 5000)
+SELECT 'dim_subscriptions', subscription_id, monthly_c / 100 FROM amounts
+WHERE NOT (monthly_c / 100 BETWEEN 0 AND 5000)
