@@ -298,7 +298,7 @@ def _excerpts(length: int):
             ids, versions = batch.column("doc_id").to_pylist(), batch.column("version").to_pylist()
             rows, crowded, least = [], [], {}
             for i, text in enumerate(text_bytes(batch.column("text"))):
-                for s in batch.column("stretches")[i].as_py():
+                for s in batch.column("stretches")[i].as_py() or ():
                     first, count = divmod(s["at"], 1 << 16)
                     if not s["crowded"]:
                         rows.append((s["anchor"], ids[i], versions[i], first, text[first : first + count + length - 1]))
@@ -382,8 +382,10 @@ def remove_repeated_passages(
     flags = write_table(flags, new_workspace(spark, "passage-flags"))
     unclear = flags.filter(~C("repeated")).groupBy("doc_id", "version")
     unclear = unclear.agg(F.collect_set(F.struct("anchor", "at", "crowded")).alias("stretches"))
+    # Both joins keep all documents, so that Spark shuffles the texts once and reads them twice.
     starts = (
-        named.join(unclear, ["doc_id", "version"])
+        source.join(unclear, ["doc_id", "version"], "left")
+        .select("doc_id", "version", F.when(C("stretches").isNotNull(), C("text")).alias("text"), "stretches")
         .mapInArrow(_excerpts(length), "anchor long, doc_id long, version long, first long, bytes binary")
         .repartition("anchor")
         .sortWithinPartitions("anchor")
