@@ -11,6 +11,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -167,6 +168,14 @@ def test_benchmark_in_several_passes(spark, docs, monkeypatch):
     assert rows_of(once) == rows_of(decontamination.search(index, items).select("doc_id", "n_hit", "spans", F.array_sort("items")))
 
 
+def test_index_is_written_and_read_a_few_shards_at_a_time(spark):
+    docs = spark.range(0, 8, 1, 1).select(C("id").alias("doc_id"), F.repeat(F.lit("word "), 1_000_000).alias("text"))
+    files = [pq.ParquetFile(f.removeprefix("file://")).metadata for f in decontamination.build_index(docs).inputFiles()]
+    groups = [m.row_group(i) for m in files for i in range(m.num_row_groups)]
+    assert sum(g.num_rows for g in groups) == 8
+    assert max(g.total_byte_size for g in groups) < 2 * decontamination.GROUP_BYTES
+
+
 def test_mixture_meets_its_targets(docs):
     size = F.size(F.split("text", " "))
     got = mixing.mix(docs.withColumn("source", F.when(C("doc_id") < 30, "big").otherwise(C("source"))), size, F.lit(1)).collect()

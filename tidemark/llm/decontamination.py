@@ -25,6 +25,8 @@ from tidemark.plans.store import new_workspace, write_table
 C = F.col
 #: Texts of about this many bytes share a shard; a longer text has one of its own.
 SHARD_BYTES = 4 << 20
+#: Bytes of postings that a task holds at once when it writes or reads the index, unless a single shard has more.
+GROUP_BYTES = 8 << 20
 #: Benchmark words that are searched for at once; more are searched in further passes over the index.
 QUERY_WORDS = 2_000_000
 
@@ -74,7 +76,7 @@ def build_index(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
 
     source = docs.select(C(doc_id).alias("doc_id"), C(text).alias("text"))
     schema = f"doc_ids array<{dict(source.dtypes)['doc_id']}>, n_words array<long>, words array<string>, ends array<int>, places array<int>"
-    return write_table(source.mapInArrow(run, schema), new_workspace(docs.sparkSession, "positional-index"))
+    return write_table(source.mapInArrow(run, schema), new_workspace(docs.sparkSession, "positional-index"), row_group=GROUP_BYTES)
 
 
 class Windows:

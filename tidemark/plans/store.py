@@ -112,15 +112,20 @@ class VersionedTable:
         return write_table(df, self.next_path(), by)
 
 
-def write_table(df: DataFrame, path: str, by: str | None = None) -> DataFrame:
+def write_table(df: DataFrame, path: str, by: str | None = None, row_group: int | None = None) -> DataFrame:
     """Write ``df`` to a new folder and return it read back (cuts the lineage).
 
     With ``by``, each value of that column gets a folder, so that readers of a few
     values skip all others. Spark balances the files by size: a large value's rows are
     written by several tasks, small ones share a task.
+
+    Writers and readers hold up to a row group in memory, and writers look at its size only
+    every hundred rows. Tables whose rows take megabytes set ``row_group``: a group then ends
+    at the first row that brings it to so many bytes.
     """
     if by is None:
-        df.write.mode("errorifexists").parquet(path)
+        sized = {} if row_group is None else {"parquet.block.size": row_group, "parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 1}
+        df.write.mode("errorifexists").options(**sized).parquet(path)
     else:
         _write_parts(df, path, by)
         fs, p = _fs(df.sparkSession, path)
