@@ -6,6 +6,7 @@ import math
 import random
 import re
 import sys
+import tracemalloc
 from collections import Counter
 from pathlib import Path
 
@@ -176,6 +177,17 @@ def test_index_is_written_and_read_a_few_shards_at_a_time(spark):
     assert max(g.total_byte_size for g in groups) < 2 * decontamination.GROUP_BYTES
 
 
+def test_suffixes_are_sorted_without_copies_of_their_bytes():
+    words = np.zeros((200_000, 7), np.uint64)
+    words[:, 6] = np.arange(len(words)) // 2
+    tracemalloc.start()
+    label = substring_dedup.equal_suffixes(words)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (label[::2] == label[1::2]).all() and len(set(label.tolist())) == len(words) // 2
+    assert peak < 2.5 * words.nbytes
+
+
 def test_mixture_meets_its_targets(docs):
     size = F.size(F.split("text", " "))
     got = mixing.mix(docs.withColumn("source", F.when(C("doc_id") < 30, "big").otherwise(C("source"))), size, F.lit(1)).collect()

@@ -26,6 +26,7 @@ from hashlib import blake2b, sha256
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,14 +37,16 @@ C = F.col
 GRAM = 16
 #: Bytes handled by one numpy operation; longer texts are handled in parts.
 PART = 1 << 20
-#: Bytes of text whose stretches are settled together before they are shuffled.
+#: Bytes of text that a task handles together; stretches are settled among them before they are shuffled.
 SLICE = 16 << 20
 #: Suffixes sorted at once, unless a single anchor has more.
-SUFFIXES = 1 << 20
+SUFFIXES = 1 << 18
 #: Different stretches of one anchor beyond which its strings are compared one by one.
 CROWD = 1 << 15
 #: Words of eight bytes by which the quicksort orders suffixes before the tries take over.
 SHALLOW = 2
+#: Suffixes whose bytes are compared by one numpy operation.
+COMPARED = 1 << 15
 ODD = 0x9E3779B97F4A7C15
 
 
@@ -108,17 +111,14 @@ class Anchors:
         return np.stack([grams[anchor[first]], digest, (first + offset).astype(np.uint64), count.astype(np.uint64)])
 
 
-def _slices(batch: pa.RecordBatch) -> Iterator[tuple[int, list[bytes]]]:
-    """The texts of a batch, about ``SLICE`` bytes at a time, with the row each slice starts at."""
-    start, size, texts = 0, 0, []
-    for text in text_bytes(batch.column("text")):
-        texts.append(text)
-        size += len(text)
-        if size >= SLICE:
-            yield start, texts
-            start, size, texts = start + len(texts), 0, []
-    if texts:
-        yield start, texts
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in slices of about ``SLICE`` bytes of text; a longer text has one of its own."""
+    for batch in batches:
+        sizes = np.asarray(pc.fill_null(pc.binary_length(batch.column("text")), 0)).astype(np.int64)
+        cuts = [0, *(np.flatnonzero(np.diff(np.cumsum(sizes) // SLICE)) + 1), len(batch)]
+        for lo, hi in zip(cuts, cuts[1:], strict=False):
+            if hi > lo:
+                yield batch.slice(lo, hi - lo)
 
 
 def _cut(length: int):
@@ -126,32 +126,32 @@ def _cut(length: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         anchors = Anchors(length)
-        for batch in batches:
+        for batch in _slices(batches):
             ids, versions = batch.column("doc_id").to_numpy(), batch.column("version").to_numpy()
-            for row, texts in _slices(batch):
-                rows = [anchors.stretches(t) for t in texts]
-                owner = np.repeat(np.arange(row, row + len(rows)), [r.shape[1] for r in rows])
-                anchor, digest, first, count = np.concatenate(rows, axis=1).view(np.int64)
-                order = np.argsort(digest)
-                start = _runs(digest[order])
-                if not len(start):
-                    continue
-                least = np.empty(len(order), np.int64)
-                least[order] = np.repeat(np.minimum.reduceat(ids[owner[order]], start), np.diff(np.append(start, len(order))))
-                repeated = ids[owner] > least
-                # Neighbouring repeated stretches become one, which travels by its document.
-                lead = _joined(first, 1 << 15, owner, repeated)
-                lead = lead[repeated[lead]]
-                total = np.concatenate([[0], np.cumsum(np.where(repeated, count, 0))])
-                count[lead] = np.diff(np.append(total[lead], total[-1]))
-                anchor[lead], digest[lead] = ids[owner[lead]], 0
-                chosen = np.sort(np.concatenate([np.flatnonzero(~repeated), lead]))
-                for lo in range(0, len(chosen), 1 << 16):
-                    at = chosen[lo : lo + (1 << 16)]
-                    columns = [anchor[at], digest[at], ids[owner[at]], versions[owner[at]], first[at] << 16 | count[at], repeated[at]]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(c) for c in columns], ["anchor", "digest", "doc_id", "version", "at", "repeated"]
-                    )
+            rows = [anchors.stretches(t) for t in text_bytes(batch.column("text"))]
+            owner = np.repeat(np.arange(len(rows)), [r.shape[1] for r in rows])
+            anchor, digest, first, count = np.concatenate(rows, axis=1).view(np.int64)
+            del rows
+            order = np.argsort(digest)
+            start = _runs(digest[order])
+            if not len(start):
+                continue
+            least = np.empty(len(order), np.int64)
+            least[order] = np.repeat(np.minimum.reduceat(ids[owner[order]], start), np.diff(np.append(start, len(order))))
+            repeated = ids[owner] > least
+            # Neighbouring repeated stretches become one, which travels by its document.
+            lead = _joined(first, 1 << 15, owner, repeated)
+            lead = lead[repeated[lead]]
+            total = np.concatenate([[0], np.cumsum(np.where(repeated, count, 0))])
+            count[lead] = np.diff(np.append(total[lead], total[-1]))
+            anchor[lead], digest[lead] = ids[owner[lead]], 0
+            chosen = np.sort(np.concatenate([np.flatnonzero(~repeated), lead]))
+            for lo in range(0, len(chosen), 1 << 16):
+                at = chosen[lo : lo + (1 << 16)]
+                columns = [anchor[at], digest[at], ids[owner[at]], versions[owner[at]], first[at] << 16 | count[at], repeated[at]]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c) for c in columns], ["anchor", "digest", "doc_id", "version", "at", "repeated"]
+                )
 
     return run
 
@@ -229,9 +229,12 @@ def equal_suffixes(words: np.ndarray) -> np.ndarray:
     while len(rows):
         start = _runs(label[rows])
         size = np.diff(np.append(start, len(rows)))
-        differ = words[rows] ^ words[np.repeat(rows[start], size)]
-        at = (differ != 0).argmax(axis=1)
-        value = differ[np.arange(len(rows)), at]
+        first, at, value = np.repeat(rows[start], size), np.empty(len(rows), np.int64), np.empty(len(rows), np.uint64)
+        for lo in range(0, len(rows), COMPARED):
+            part = slice(lo, lo + COMPARED)
+            differ = words[rows[part]] ^ words[first[part]]
+            at[part] = (differ != 0).argmax(axis=1)
+            value[part] = differ[np.arange(len(differ)), at[part]]
         zeros = sum((value < np.uint64(1 << 64 - 8 * i)).astype(np.int64) for i in range(1, 8))
         byte = np.where(value == 0, 8 * words.shape[1], 8 * at + zeros)
         # Each trie node branches where its suffixes first part; equal suffixes never do.
@@ -290,11 +293,11 @@ def _excerpts(length: int):
     """The bytes of those stretches that need a closer look.
 
     Stretches of crowded anchors come string by string. Where a smaller document
-    of the batch has the same string, it is known to be repeated and comes without bytes.
+    of the slice has the same string, it is known to be repeated and comes without bytes.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             ids, versions = batch.column("doc_id").to_pylist(), batch.column("version").to_pylist()
             rows, crowded, least = [], [], {}
             for i, text in enumerate(text_bytes(batch.column("text"))):
@@ -333,7 +336,7 @@ def _remove(length: int):
         return list(zip(first[opens].tolist(), end[np.append(opens[1:], len(at)) - 1].tolist(), strict=True))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             sizes, kept, removed = [], [], []
             for i, text in enumerate(text_bytes(batch.column("text"))):
                 at = batch.column("marks")[i].values
