@@ -121,10 +121,12 @@ def write_table(df: DataFrame, path: str, by: str | None = None, row_group: int
 
     Writers and readers hold up to a row group in memory, and writers look at its size only
     every hundred rows. Tables whose rows take megabytes set ``row_group``: a group then ends
-    at the first row that brings it to so many bytes.
+    at the first row that brings it to so many bytes. Such a table has no dictionaries, which
+    every group would build anew.
     """
     if by is None:
-        sized = {} if row_group is None else {"parquet.block.size": row_group, "parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 1}
+        sized = {"parquet.block.size": row_group, "parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 1}
+        sized = {} if row_group is None else sized | {"parquet.enable.dictionary": False}
         df.write.mode("errorifexists").options(**sized).parquet(path)
     else:
         _write_parts(df, path, by)
