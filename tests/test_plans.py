@@ -58,6 +58,11 @@ def test_results_do_not_depend_on_partition_count(spark, data_dir):
     assert a == b
 
 
+def test_engagement_is_counted_in_two_shuffles(spark, data_dir):
+    plan = _plan(jobs._models(spark, f"{data_dir}/sf0.01").user_engagement_daily)
+    assert plan.count("Exchange hashpartitioning") == 2 and "Expand" not in plan
+
+
 def test_no_cartesian_products(spark, data_dir):
     m = jobs._models(spark, f"{data_dir}/sf0.01")
     for df in (m.daily_mrr_changes, m.fct_mrr_daily, m.usage_cohorts, m.churn_cohorts, m.ltv_features):

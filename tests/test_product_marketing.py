@@ -42,6 +42,24 @@ def test_engagement_counts_copies_and_distinct_sessions(spark):
     assert [(x.event_count, x.distinct_event_types, x.session_count, x.total_duration_seconds) for x in r] == [(3, 2, 2, 10)]
 
 
+def test_engagement_tells_missing_values_from_others_and_types_from_sessions(spark):
+    usage = _usage(spark, [
+        {"id": 1, "user_id": 1, "event_timestamp": "2024-01-01T01:00:00", "session_id": "page_view", "duration_seconds": 5},
+        {"id": 2, "user_id": 1, "event_timestamp": "2024-01-01T02:00:00", "session_id": None, "event_type": None, "duration_seconds": 7},
+        {"id": 3, "user_id": None, "product": None, "event_timestamp": None, "session_id": None},
+    ])
+    rows = {r.user_id: tuple(r)[3:] for r in product.user_engagement_daily(usage).collect()}
+    assert rows == {1: (2, 1, 1, 12), None: (1, 1, 0, 0)}
+
+
+def test_cohorts_count_a_repeated_user_once_and_their_events_per_copy(spark):
+    users = _users(spark, [{"id": 1}, {"id": 1}, {"id": 2}, {"id": 1, "created_at": "2024-01-15T00:00:00"}])
+    usage = _usage(spark, [{"id": i, "user_id": u, "product": p, "event_timestamp": "2024-03-01T00:00:00"} for i, (u, p) in
+                           enumerate([(1, "cloudsync"), (1, "datahub"), (2, "cloudsync")])])
+    rows = product.usage_cohorts(users, product.user_engagement_daily(usage)).orderBy("signup_cohort").collect()
+    assert [(r.cohort_size, r.active_users, r.total_events) for r in rows] == [(1, 1, 2), (3, 2, 5)]
+
+
 def test_adoption_rate_not_capped_and_null_without_flagged_users(spark):
     users = _users(spark, [{"id": 1, "uses_cloud_sync": True}, {"id": 2, "uses_cloud_sync": False}])
     usage = _usage(spark, [

@@ -28,6 +28,8 @@ def test_second_run_replaces_tables_and_merges_histories(spark, data_dir):
     assert first[history] < second[history] == jobs.subscription_pricing_history(spark, root).count()
     assert len(VersionedTable(spark, f"{folder}/out/analytics_marts/fct_mrr_daily").versions()) == 2
     assert second["analytics_marts", "fct_mrr_daily", "table"] == jobs.mrr_daily_build(spark, root).count()
+    engagement, stored = jobs.user_engagement_daily(spark, root), warehouse.read("marts", "fct_user_engagement_daily")
+    assert sorted(map(tuple, stored.select(engagement.columns).collect())) == sorted(map(tuple, engagement.collect()))
     # A build that broke off after some tables changes nothing for readers, and old states can be listed.
     VersionedTable(spark, f"{folder}/out/analytics_marts/dim_users").write(spark.range(1))
     assert counts(warehouse) == second and warehouse.superseded() == []

@@ -9,7 +9,7 @@ rows on one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions import month_diff, month_start, round_half_away, surrogate_key, utc_date
@@ -26,18 +26,41 @@ def user_engagement_daily(usage: DataFrame) -> DataFrame:
 
     Re-delivered copies count as events again; a session spanning days or
     products counts in each; NULL durations count as 0.
+    """
+    return count_engagement(
+        usage.select(
+            "user_id",
+            "product",
+            utc_date(C("event_timestamp")).alias("activity_date"),
+            "event_type",
+            "session_id",
+            F.lit(1).cast("long").alias("event_count"),
+            C("duration_seconds").alias("total_duration_seconds"),
+        )
+    )
+
 
-    Events are first folded by session and type inside each task, so that what has to
-    be told apart is counted over those few rows and not over all events.
+def count_engagement(activity: DataFrame) -> DataFrame:
+    """Engagement per user, product and ``activity_date`` of events, or of folds that hold several events each.
+
+    Each row is fanned out to its event type, which carries the sums, and to its
+    session. Equal ones are folded inside each task first and then counted, so two
+    kinds of distinct values take no more shuffles than one.
     """
-    day = utc_date(C("event_timestamp")).alias("activity_date")
-    folded = usage.groupBy("user_id", "product", day, "session_id", "event_type").agg(
-        F.count(F.lit(1)).alias("events"), F.sum("duration_seconds").alias("seconds")
+    key = ("user_id", "product", "activity_date")
+
+    def part(is_session: bool, value: str, events: Column, seconds: Column) -> Column:
+        return F.struct(F.lit(is_session).alias("is_session"), C(value).alias("value"), events.alias("events"), seconds.alias("seconds"))
+
+    none = F.lit(None).cast("long")
+    parts = F.array(part(False, "event_type", C("event_count"), C("total_duration_seconds")), part(True, "session_id", none, none))
+    folded = activity.select(*key, F.inline(parts)).groupBy(*key, "is_session", "value").agg(
+        F.sum("events").alias("events"), F.sum("seconds").alias("seconds")
     )
-    return folded.groupBy("user_id", "product", "activity_date").agg(
+    return folded.groupBy(*key).agg(
         F.sum("events").alias("event_count"),
-        F.count_distinct("event_type").alias("distinct_event_types"),
-        F.count_distinct("session_id").alias("session_count"),
+        F.count_if(~C("is_session") & C("value").isNotNull()).alias("distinct_event_types"),
+        F.count_if(C("is_session") & C("value").isNotNull()).alias("session_count"),
         F.coalesce(F.sum("seconds"), F.lit(0)).cast("long").alias("total_duration_seconds"),
     )
 
@@ -122,14 +145,15 @@ def usage_cohorts(users: DataFrame, engagement: DataFrame) -> DataFrame:
     """
     cohorts = signup_cohorts(users)
     sizes = cohorts.groupBy("signup_cohort").agg(F.count(F.lit(1)).alias("cohort_size"))
-    # Products are not needed here: fold a user's day to one row before joining users.
+    # One row per user and cohort meets one per user and day, so each joined row is another active user.
+    members = cohorts.groupBy("user_id", "signup_cohort").agg(F.count(F.lit(1)).alias("copies"))
     user_days = engagement.groupBy("user_id", "activity_date").agg(F.sum("event_count").alias("events"))
     active = (
-        user_days.join(cohorts, "user_id", "inner")
+        user_days.join(members, "user_id", "inner")
         .withColumn("months_since_signup", month_diff(C("signup_cohort"), C("activity_date")))
         .filter(C("months_since_signup") >= 0)
         .groupBy("signup_cohort", "activity_date", "months_since_signup")
-        .agg(F.count_distinct("user_id").alias("active_users"), F.sum("events").cast("long").alias("total_events"))
+        .agg(F.count(F.lit(1)).alias("active_users"), F.sum(C("events") * C("copies")).cast("long").alias("total_events"))
     )
     joined = active.join(sizes, "signup_cohort", "inner")
     return joined.select(

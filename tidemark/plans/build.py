@@ -224,6 +224,8 @@ class Models:
                 for name, future in futures.items():
                     stored[name] = future.result()
                     self.__dict__[name] = stored[name]
+                    if name in HOLDS:
+                        self.__dict__[HOLDS[name]] = stored[name].select(getattr(self, HOLDS[name]).columns)
         return stored
 
 
@@ -255,6 +257,9 @@ MARTS = (
     "rpt_marketing_roi",
 )
 
+# Marts that hold every row and column of an intermediate, which is read from there and not stored again.
+HOLDS = {"fct_user_engagement_daily": "user_engagement_daily"}
+
 # Marts stored in one folder per day: the day's column and the time it comes from.
 DAILY = {"fct_events": ("event_date", "event_timestamp")}
 
@@ -271,7 +276,7 @@ def with_day(name: str, df: DataFrame) -> DataFrame:
 BUILD_LEVELS = (
     (
         "subscription_events",
-        "user_engagement_daily",
+        "fct_user_engagement_daily",
         "user_feature_usage",
         "user_acquisition_channels",
         "revenue_attribution",
@@ -285,7 +290,6 @@ BUILD_LEVELS = (
         "daily_mrr_changes",
         "fct_subscription_events",
         "usage_cohorts",
-        "fct_user_engagement_daily",
         "dim_users",
         "rpt_feature_adoption",
         "campaign_attribution",

@@ -27,13 +27,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions import utc_date
 from tidemark.operators import history, staging
-from tidemark.operators.product import count_active_users
+from tidemark.operators.product import count_active_users, count_engagement
 from tidemark.plans.store import HistoryTable, _fs
 from tidemark.sources.schemas import SUBSCRIPTION_EXTRACTS, TRACK_EVENTS, USAGE_EVENTS
 
 C = F.col
 
-ENGAGEMENT_KEY = ("user_id", "product", "activity_date")
 
 #: Input tasks of a batch whose events of one day are written together.
 GATHERED = 8
@@ -173,12 +172,7 @@ def engagement_daily(
 
 def read_engagement(spark: SparkSession, table: str) -> DataFrame:
     """Per user, product and day: events, distinct event types and sessions, and duration of all events so far."""
-    return _read_folds(spark, table, ENGAGEMENT_FOLD).groupBy(*ENGAGEMENT_KEY).agg(
-        F.sum("event_count").alias("event_count"),
-        F.count_distinct("event_type").alias("distinct_event_types"),
-        F.count_distinct("session_id").alias("session_count"),
-        F.sum("total_duration_seconds").alias("total_duration_seconds"),
-    )
+    return count_engagement(_read_folds(spark, table, ENGAGEMENT_FOLD))
 
 
 def compact_engagement(spark: SparkSession, table: str) -> None:
